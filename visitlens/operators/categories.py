@@ -82,21 +82,22 @@ def cumulative_share(counts: DataFrame, share: str = "0.9") -> DataFrame:
 
     ``counts`` has ``value`` and ``n`` for one column. ``major`` marks the
     prefix whose running count stays within ``share`` of the total, compared
-    exactly in decimal arithmetic; the value that crosses the bound is out.
+    exactly as integers (``running_n * den <= total * num`` for the share
+    ``num / den``); the value that crosses the bound is out.
     The window spans one column's distinct values, which the vocabulary
     bounds, not the rows.
     """
     order = Window.orderBy(F.col("n").desc(), F.col("value").asc())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = F.sum("n").over(Window.partitionBy())
-    bound = F.lit(Decimal(share)).cast("decimal(38,18)")
+    num, den = Decimal(share).as_integer_ratio()
     return (
         counts.select("value", "n")
         .withColumn("rank", F.row_number().over(order).cast("int"))
         .withColumn("running_n", F.sum("n").over(running).cast("bigint"))
         .withColumn("_total", total)
         .withColumn("running_share", F.col("running_n") / F.col("_total"))
-        .withColumn("major", F.col("running_n").cast("decimal(38,0)") <= F.col("_total") * bound)
+        .withColumn("major", F.col("running_n") * F.lit(den) <= F.col("_total") * F.lit(num))
         .drop("_total")
     )
 

@@ -1,19 +1 @@
 """Composite jobs: feature tables, training, scoring and reports."""
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    """The DuckDB statement that states what the job ``name`` returns.
-
-    The statements read the tables ``sessions``, ``hits``, ``new_sessions``
-    and ``new_hits`` as views; tests compare each job with its statement.
-    """
-    return resources.files("visitlens.plans").joinpath("sql", f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    folder = resources.files("visitlens.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
