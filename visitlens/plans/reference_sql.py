@@ -441,3 +441,61 @@ SQL["column_quality_report"] = "\nUNION ALL ".join(
 def reference_sql(name: str) -> str:
     """The DuckDB statement for the job ``name``."""
     return SQL[name].strip()
+
+
+_NUMERIC = (
+    "visit_number", "visit_hour", "visit_date_month", "visit_date_dayofweek", "visit_date_day",
+    "is_car_page", "hit_range", "n_unique_cars",
+)
+
+SQL["feature_roles"] = "SELECT * FROM (VALUES " + ", ".join(
+    [f"('{c}', 'numeric', {i})" for i, c in enumerate(_NUMERIC)]
+    + [f"('{c}', 'categorical', {len(_NUMERIC) + i})" for i, c in enumerate(_CATEGORICAL)]
+) + ") AS t(feature, role, position)"
+
+_NUMERIC_LONG = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {c}::DOUBLE AS value, target FROM training" for c in _NUMERIC
+)
+
+SQL["robust_scale"] = f"""WITH {TRAINING_CTE},
+long AS ({_NUMERIC_LONG}),
+q AS (SELECT feature, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.25) AS q25,
+             quantile_cont(value, 0.75) AS q75 FROM long WHERE value IS NOT NULL GROUP BY feature)
+SELECT feature, median::DOUBLE AS median, q25::DOUBLE AS q25, q75::DOUBLE AS q75,
+       (CASE WHEN q75 - q25 = 0 THEN 1.0 ELSE q75 - q25 END)::DOUBLE AS scale
+FROM q"""
+
+SQL["class_weights"] = f"""WITH {TRAINING_CTE},
+c AS (SELECT target, count(*) AS rows FROM training GROUP BY target)
+SELECT target::INTEGER AS target, rows::BIGINT AS rows,
+       (sum(rows) OVER () / (2.0 * rows))::DOUBLE AS balanced_weight,
+       (max(rows) OVER () / rows::DOUBLE)::DOUBLE AS largest_class_weight
+FROM c"""
+
+# Brute force: every (positive, negative) pair of non-null values, ties worth one half.
+SQL["feature_auc"] = f"""WITH {TRAINING_CTE},
+long AS ({_NUMERIC_LONG}),
+p AS (SELECT feature, value FROM long WHERE value IS NOT NULL AND target = 1),
+n AS (SELECT feature, value FROM long WHERE value IS NOT NULL AND target = 0),
+class_counts AS (
+  SELECT feature, count(*) FILTER (WHERE target = 1) AS positives, count(*) FILTER (WHERE target = 0) AS negatives
+  FROM long WHERE value IS NOT NULL GROUP BY feature),
+pairs AS (
+  SELECT p.feature, sum(CASE WHEN p.value > n.value THEN 1.0 WHEN p.value = n.value THEN 0.5 ELSE 0.0 END) AS credit
+  FROM p JOIN n USING (feature) GROUP BY p.feature)
+SELECT c.feature, c.positives::BIGINT AS positives, c.negatives::BIGINT AS negatives,
+       (CASE WHEN c.positives > 0 AND c.negatives > 0 THEN pairs.credit / (c.positives * c.negatives) END)::DOUBLE AS auc
+FROM class_counts c LEFT JOIN pairs USING (feature)"""
+
+_CAT_LONG_TRAIN = " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS value FROM training" for c in _CATEGORICAL)
+_CAT_LONG_SCORE = " UNION ALL ".join(
+    f"SELECT session_id, '{c}' AS feature, {c} AS value FROM scoring" for c in _CATEGORICAL
+)
+
+SQL["one_hot_indicators"] = f"""WITH {SCORING_CTE},
+cats AS (
+  SELECT feature, value, (row_number() OVER (PARTITION BY feature ORDER BY value ASC NULLS LAST) - 1)::INTEGER AS slot
+  FROM (SELECT DISTINCT feature, value FROM ({_CAT_LONG_TRAIN}))),
+vals AS ({_CAT_LONG_SCORE})
+SELECT v.session_id, v.feature, v.value, c.slot
+FROM vals v LEFT JOIN cats c ON v.feature = c.feature AND v.value IS NOT DISTINCT FROM c.value"""
