@@ -1,0 +1,68 @@
+"""Approximate top-k with a bounded count error, from mergeable frequency summaries.
+
+Each task condenses its rows into a Misra-Gries summary of at most ``m``
+counters per column: the partition's counts minus the (m+1)-th largest, so
+every kept count underestimates the true one by at most (rows seen)/(m+1).
+Summaries are merged by a plain ``groupBy().sum()``, so the total
+underestimate of any value is at most N/(m+1) for N counted rows, while the
+shuffle carries at most ``m`` rows per column per task, whatever the number
+of distinct values. ``m = ceil(1 / error)`` bounds the error by ``error * N``.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator, Mapping
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from visitlens.operators.categories import top_k_values
+
+# Ship this module's task functions by value, so Python workers run them
+# even where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SUMMARY_SCHEMA = "column_name string, value string, n bigint"
+
+
+def _prune(counts: pd.Series, m: int) -> pd.Series:
+    if len(counts) <= m:
+        return counts
+    cut = counts.nlargest(m + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def frequency_summaries(pairs: DataFrame, counters: int) -> DataFrame:
+    """Per task, a Misra-Gries summary of ``(column_name, value)`` pairs."""
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary: dict[str, pd.Series] = {}
+        for pdf in batches:
+            for col, grp in pdf.groupby("column_name", sort=False):
+                vc = grp["value"].value_counts()
+                s = summary.get(col)
+                s = vc if s is None else s.add(vc, fill_value=0)
+                summary[col] = _prune(s, counters)
+        for col, s in summary.items():
+            yield pd.DataFrame(
+                {"column_name": col, "value": s.index.astype(object), "n": s.to_numpy().astype("int64")}
+            )
+
+    return pairs.select("column_name", "value").mapInPandas(summarise, SUMMARY_SCHEMA)
+
+
+def approx_value_counts(pairs: DataFrame, error: float = 0.0005) -> DataFrame:
+    """Estimated count of frequent values per column; each underestimates by at most ``error * N``."""
+    counters = math.ceil(1.0 / error)
+    summaries = frequency_summaries(pairs, counters)
+    return summaries.groupBy("column_name", "value").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def approx_top_k_values(pairs: DataFrame, k: Mapping[str, int], error: float = 0.0005) -> DataFrame:
+    """Top-k per column from the estimated counts, ties by value ascending."""
+    return top_k_values(approx_value_counts(pairs, error), k)

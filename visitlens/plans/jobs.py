@@ -228,6 +228,15 @@ def top_k_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.top_k_values(counts, {c: CFG.top_k(c) for c in columns})
 
 
+def approx_top_k_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-k lists from bounded-size frequency summaries (count error at most 0.05%)."""
+    from visitlens.operators.approx import approx_top_k_values as approx_top_k
+
+    columns = [c for c in CFG.list_columns if c != "geo_city"]
+    pairs = C.counted_values(_t(spark, data_dir)["sessions"], columns, CFG)
+    return approx_top_k(pairs, {c: CFG.top_k(c) for c in columns}, 0.0005)
+
+
 def city_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = C.value_counts(_t(spark, data_dir)["sessions"], ["geo_city"], CFG)
     ranked = C.cumulative_share(counts, CFG.city_share)

@@ -499,3 +499,10 @@ cats AS (
 vals AS ({_CAT_LONG_SCORE})
 SELECT v.session_id, v.feature, v.value, c.slot
 FROM vals v LEFT JOIN cats c ON v.feature = c.feature AND v.value IS NOT DISTINCT FROM c.value"""
+
+SQL["streaming_session_rollup"] = SQL["session_rollup"]
+
+SQL["streaming_conversions_by_source"] = f"""WITH {LABELS_CTE}
+SELECT coalesce(s.utm_source, '(none)') AS utm_source, count(*)::BIGINT AS sessions,
+       sum(l.target)::BIGINT AS conversions
+FROM sessions s JOIN labels l USING (session_id) GROUP BY 1"""
