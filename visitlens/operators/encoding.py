@@ -189,11 +189,13 @@ def encoder_stages(
         ExactRobustScaler(inputCols=numeric),
         null_token_filler(categorical),
         CategoryIndexer(inputCols=[f"{c}{FILLED_SUFFIX}" for c in categorical]),
+        # The indexer's metadata already lists the slot of unseen values last;
+        # dropping the last slot encodes them as all zeros.
         OneHotEncoder(
             inputCols=[f"{c}{INDEX_SUFFIX}" for c in categorical],
             outputCols=[f"{c}{ONE_HOT_SUFFIX}" for c in categorical],
             dropLast=True,
-            handleInvalid="keep",
+            handleInvalid="error",
         ),
         VectorAssembler(
             inputCols=[f"{c}{SCALED_SUFFIX}" for c in numeric] + [f"{c}{ONE_HOT_SUFFIX}" for c in categorical],

@@ -506,3 +506,27 @@ SQL["streaming_conversions_by_source"] = f"""WITH {LABELS_CTE}
 SELECT coalesce(s.utm_source, '(none)') AS utm_source, count(*)::BIGINT AS sessions,
        sum(l.target)::BIGINT AS conversions
 FROM sessions s JOIN labels l USING (session_id) GROUP BY 1"""
+
+_NUM_STATS = ", ".join(
+    f"min({c})::DOUBLE AS {c}_min, quantile_cont({c}, 0.5)::DOUBLE AS {c}_med, "
+    f"(CASE WHEN quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25) = 0 THEN 1.0 "
+    f"ELSE quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25) END)::DOUBLE AS {c}_scale"
+    for c in _NUMERIC
+)
+_CAT_LISTS = ", ".join(
+    f"(SELECT list(v ORDER BY v ASC NULLS LAST) FROM (SELECT DISTINCT {c} AS v FROM training)) AS {c}_cats"
+    for c in _CATEGORICAL
+)
+_NUM_VECTOR = "[" + ", ".join(
+    f"(coalesce(s.{c}::DOUBLE, st.{c}_min) - st.{c}_med) / st.{c}_scale" for c in _NUMERIC
+) + "]::DOUBLE[]"
+_CAT_VECTORS = ", ".join(
+    f"list_transform(ct.{c}_cats, lambda x: CASE WHEN x IS NOT DISTINCT FROM s.{c} THEN 1.0 ELSE 0.0 END)::DOUBLE[]"
+    for c in _CATEGORICAL
+)
+
+SQL["assembled_features"] = f"""WITH {SCORING_CTE},
+stats AS (SELECT {_NUM_STATS} FROM training),
+cats AS (SELECT {_CAT_LISTS})
+SELECT s.session_id, list_concat({_NUM_VECTOR}, {_CAT_VECTORS}) AS features
+FROM scoring s, stats st, cats ct"""
