@@ -202,5 +202,4 @@ def score_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = TR.predictions(bundle.model, scoring)
     out = f"{work_dir(spark, 'predictions')}/csv"
     scores.write.mode("overwrite").option("header", True).csv(out)
-    schema = "session_id string, client_id string, Prediction int, Probability_of_1 double"
-    return spark.read.schema(schema).option("header", True).csv(out)
+    return spark.read.schema(TR.PREDICTION_SCHEMA).option("header", True).csv(out)

@@ -37,6 +37,7 @@ log = logging.getLogger(__name__)
 
 CANDIDATES = ("logistic_regression", "boosted_trees")
 WEIGHT = "_weight"
+PREDICTION_SCHEMA = "session_id string, client_id string, Prediction int, Probability_of_1 double"
 PROBABILITY = "probability_of_one"
 
 
