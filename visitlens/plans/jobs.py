@@ -402,6 +402,20 @@ def conversion_rate_by_feature_value(spark: SparkSession, data_dir: str) -> Data
     return RP.conversion_rate_by_feature_value(table)
 
 
+def conversion_by_visit_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do returning visitors convert more? Conversion by visit-count band."""
+    t = _t(spark, data_dir)
+    labels = R.session_label(t["hits"], CFG)
+    return RP.conversion_by_visit_number(t["sessions"].join(labels, "session_id", "inner"))
+
+
+def daily_conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits with hits, conversions and conversion rate per visit date."""
+    t = _t(spark, data_dir)
+    labels = R.session_label(t["hits"], CFG)
+    return RP.daily_conversion_trend(t["sessions"].join(labels, "session_id", "inner"), CFG)
+
+
 def approx_distinct_clients_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients per raw traffic source (relative error about 1%)."""
     sessions = _t(spark, data_dir)["sessions"]

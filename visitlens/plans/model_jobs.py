@@ -28,28 +28,36 @@ log = logging.getLogger(__name__)
 TRAIN = TR.TrainingConfig()
 
 
-def _stored_training_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FT.FeatureState]:
-    """The training table written to the shared folder and read back, cached for reuse."""
-    table, state = learn_feature_state(spark, data_dir)
-    out = work_dir(spark, "training")
-    table.write.mode("overwrite").parquet(f"{out}/table")
-    return spark.read.parquet(f"{out}/table").cache(), state
-
-
 def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, cached for iterative learners.
+
+    The rows are spread over one partition per core of the cluster first:
+    after the rollup's shuffle adaptive execution may have coalesced a small
+    table into a few partitions, which would leave most cores idle during
+    every iteration of a learner.
+    """
     spark = df.sparkSession
     out = f"{work_dir(spark, name)}/table"
-    df.write.mode("overwrite").parquet(out)
+    df.repartition(spark.sparkContext.defaultParallelism).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).cache()
 
 
+def _stored_training_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FT.FeatureState]:
+    """The training table written to the shared folder and read back."""
+    table, state = learn_feature_state(spark, data_dir)
+    return _stored(table, "training"), state
+
+
 # ---------------------------------------------------------------- encoding
 
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model feature of the training table routed to scaling or one-hot encoding."""
-    table, _ = learn_feature_state(spark, data_dir)
-    rows = E.feature_roles(table.schema)
+    """Each model feature of the training table routed to scaling or one-hot encoding.
+
+    Only the table's schema is needed, which the plan gives without a job.
+    """
+    t = tables(spark, data_dir)
+    rows = E.feature_roles(FT.training_schema(t["sessions"], t["hits"], CFG))
     return spark.createDataFrame(rows, "feature string, role string, position int")
 
 

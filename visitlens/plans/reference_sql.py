@@ -530,3 +530,16 @@ stats AS (SELECT {_NUM_STATS} FROM training),
 cats AS (SELECT {_CAT_LISTS})
 SELECT s.session_id, list_concat({_NUM_VECTOR}, {_CAT_VECTORS}) AS features
 FROM scoring s, stats st, cats ct"""
+
+SQL["conversion_by_visit_number"] = f"""WITH {LABELS_CTE}
+SELECT CASE WHEN visit_number BETWEEN 1 AND 1 THEN '1' WHEN visit_number BETWEEN 2 AND 3 THEN '2-3'
+            WHEN visit_number BETWEEN 4 AND 10 THEN '4-10' WHEN visit_number BETWEEN 11 AND 30 THEN '11-30'
+            WHEN visit_number > 30 THEN '>30' END AS visit_band,
+       count(*)::BIGINT AS sessions, sum(l.target)::BIGINT AS conversions,
+       sum(l.target)::DOUBLE / count(*) AS conversion_rate
+FROM sessions s JOIN labels l USING (session_id) GROUP BY 1"""
+
+SQL["daily_conversion_trend"] = f"""WITH {LABELS_CTE}
+SELECT {VISIT_DAY} AS visit_day, count(*)::BIGINT AS sessions, sum(l.target)::BIGINT AS conversions,
+       sum(l.target)::DOUBLE / count(*) AS conversion_rate
+FROM sessions s JOIN labels l USING (session_id) GROUP BY 1"""

@@ -87,3 +87,29 @@ def vocabulary_coverage(
     return shares(sessions, "train_fallback_share").join(
         shares(new_sessions, "new_fallback_share"), "column_name"
     )
+
+
+# Visit-count bands: first visit, 2-3, 4-10, 11-30, then more.
+VISIT_BANDS = ((1, 1, "1"), (2, 3, "2-3"), (4, 10, "4-10"), (11, 30, "11-30"))
+
+
+def visit_band(col="visit_number"):
+    c = F.col(col) if isinstance(col, str) else col
+    expr = None
+    for lo, hi, name in VISIT_BANDS:
+        cond = (c >= lo) & (c <= hi)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr.when(c > VISIT_BANDS[-1][1], F.lit(f">{VISIT_BANDS[-1][1]}"))
+
+
+def conversion_by_visit_number(labelled: DataFrame) -> DataFrame:
+    """Conversion of labelled visits by the visitor's visit-count band (null band kept)."""
+    return conversion_rate(labelled.select(visit_band().alias("visit_band"), "target"), ["visit_band"])
+
+
+def daily_conversion_trend(labelled: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """Labelled visits, conversions and rate per parsed visit date (null date kept)."""
+    from visitlens.functions.expressions import parse_visit_date
+
+    day = parse_visit_date("visit_date", cfg.date_format).alias("visit_day")
+    return conversion_rate(labelled.select(day, "target"), ["visit_day"])

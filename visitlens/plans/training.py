@@ -47,6 +47,7 @@ class TrainingConfig:
 
     logistic_c: float = 1.0
     logistic_max_iter: int = 100
+    logistic_tol: float = 1e-6
     tree_depth: int = 6
     tree_count: int = 20
     tree_step: float = 0.1
@@ -68,7 +69,7 @@ def make_classifier(name: str, weight_total: float, cfg: TrainingConfig = Traini
             elasticNetParam=0.0,
             standardization=False,
             maxIter=cfg.logistic_max_iter,
-            tol=1e-8,
+            tol=cfg.logistic_tol,
         )
     if name == "boosted_trees":
         return GBTClassifier(
