@@ -65,3 +65,12 @@ def test_feature_roles_order():
                            T.StructField("target", T.IntegerType())])
     assert E.feature_roles(schema) == [("visit_number", "numeric", 0), ("hit_range", "numeric", 1),
                                        ("brand", "categorical", 2)]
+
+
+def test_class_weight_modes_share_ratio(spark):
+    df = spark.createDataFrame([(0,)] * 90 + [(1,)] * 10, "target int")
+    for mode, expected_total in (("balanced", 100.0), ("largest_class", 180.0)):
+        expr, total = M.class_weight_column(df, "target", mode)
+        w = {r["target"]: r["w"] for r in df.select("target", expr.alias("w")).distinct().collect()}
+        assert w[1] / w[0] == pytest.approx(9.0)
+        assert total == pytest.approx(expected_total)

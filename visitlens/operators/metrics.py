@@ -21,18 +21,35 @@ def class_weights(df: DataFrame, label: str = "target") -> DataFrame:
     )
 
 
-def balanced_weight_column(df: DataFrame, label: str = "target") -> Column:
-    """An expression giving each row ``total / (2 * rows of its class)``.
+def class_weight_column(df: DataFrame, label: str = "target", mode: str = "balanced") -> tuple[Column, float]:
+    """A per-row weight expression and the weights' total over ``df``.
 
-    Counts the classes of ``df`` (one small aggregate reaching the driver).
+    ``balanced`` gives ``total / (2 * rows of the class)``; ``largest_class``
+    gives ``rows of the largest class / rows of the class``. Both have the
+    same ratio between classes. Counts the classes of ``df`` (one small
+    aggregate reaching the driver).
     """
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count("*").alias("n")).collect()}
-    total = sum(counts.values())
-    expr = None
+    if not counts:
+        return F.lit(1.0), 0.0
+    total, largest = sum(counts.values()), max(counts.values())
+    weights = {}
     for value, n in counts.items():
-        w = F.lit(total / (2.0 * n))
-        expr = F.when(F.col(label) == value, w) if expr is None else expr.when(F.col(label) == value, w)
-    return expr.otherwise(F.lit(1.0)) if expr is not None else F.lit(1.0)
+        if mode == "balanced":
+            weights[value] = total / (2.0 * n)
+        elif mode == "largest_class":
+            weights[value] = largest / float(n)
+        else:
+            raise ValueError(f"unknown class weighting {mode!r}")
+    expr = None
+    for value, w in weights.items():
+        expr = F.when(F.col(label) == value, F.lit(w)) if expr is None else expr.when(F.col(label) == value, F.lit(w))
+    return expr.otherwise(F.lit(1.0)), sum(counts[v] * w for v, w in weights.items())
+
+
+def balanced_weight_column(df: DataFrame, label: str = "target") -> Column:
+    """Each row's balanced class weight, ``total / (2 * rows of its class)``."""
+    return class_weight_column(df, label, "balanced")[0]
 
 
 def exact_auc(df: DataFrame, score: str, label: str = "target") -> float | None:

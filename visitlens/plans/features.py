@@ -231,6 +231,25 @@ def training_schema(sessions: DataFrame, hits: DataFrame, cfg: FeatureConfig = F
     return labelled_features(sessions, hits, {}, cfg).schema
 
 
+def learn_state(
+    sessions: DataFrame, hits: DataFrame, cfg: FeatureConfig = FeatureConfig()
+) -> FeatureState:
+    """The feature state alone, without building the training table.
+
+    The thresholds need only visit number and hit range of the labelled
+    visits, so hits are reduced to their hit-number spread (no path parsing)
+    before the join.
+    """
+    from visitlens.operators.rollup import session_hit_range
+
+    lists = learn_lists(sessions, cfg)
+    bounds = sessions.select("session_id", "visit_number").join(
+        session_hit_range(hits), "session_id", "inner"
+    )
+    t = learn_thresholds(bounds, cfg)
+    return FeatureState(lists, t["visit_number"], t["hit_range"])
+
+
 def require_rows(table: DataFrame) -> DataFrame:
     """Fail with a clear error when the training table is empty."""
     if table.isEmpty():

@@ -367,11 +367,11 @@ def export_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of new visits from the saved state: learn, save, load, replay."""
-    _, state = learn_feature_state(spark, data_dir)
+    t = _t(spark, data_dir)
+    state = FT.learn_state(t["sessions"], t["hits"], CFG)
     path = f"{work_dir(spark, 'state')}/feature_state"
     state.save(spark, path)
     loaded = FT.FeatureState.load(spark, path)
-    t = _t(spark, data_dir)
     return FT.build_scoring_table(t["new_sessions"], t["new_hits"], loaded, CFG)
 
 

@@ -4,7 +4,10 @@ A candidate is the encoder stages plus an MLlib classifier, fitted as one
 ``Pipeline`` so that every fit (each fold, the hold-out split, the final
 refit) learns its own scaling statistics and category slots from its own
 training rows. Rows are weighted by ``total / (2 * rows of their class)``,
-recomputed for each fit; evaluation is never weighted.
+recomputed for each fit (``largest_class``, ``rows of the largest class /
+rows of the class``, is the other choice; the ratio is the same); evaluation
+is never weighted. Scores describe finished visits: the hit features cover
+the whole visit, the converting hit included.
 
 Candidates:
 
@@ -31,7 +34,7 @@ from pyspark.sql import types as T
 
 from visitlens.config import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from visitlens.operators.encoding import encoder_stages
-from visitlens.operators.metrics import balanced_weight_column, exact_auc
+from visitlens.operators.metrics import class_weight_column, exact_auc
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +57,7 @@ class TrainingConfig:
     seed: int = 42
     folds: int = 4
     parallel_fits: int = 4
+    class_weighting: str = "balanced"
     model_name: str = "Target action prediction model"
     author: str = "visitlens"
     version: int = 1
@@ -87,10 +91,8 @@ def make_classifier(name: str, weight_total: float, cfg: TrainingConfig = Traini
 
 def fit_candidate(train: DataFrame, name: str, cfg: TrainingConfig = TrainingConfig()) -> PipelineModel:
     """Fit encoders, class weights and the classifier on ``train``."""
-    weighted = train.withColumn(WEIGHT, balanced_weight_column(train, LABEL)).withColumn(
-        LABEL, F.col(LABEL).cast("double")
-    )
-    weight_total = float(train.count())  # balanced weights sum to the row count
+    weight, weight_total = class_weight_column(train, LABEL, cfg.class_weighting)
+    weighted = train.withColumn(WEIGHT, weight).withColumn(LABEL, F.col(LABEL).cast("double"))
     stages = encoder_stages(NUMERIC_FEATURES, CATEGORICAL_FEATURES) + [
         make_classifier(name, weight_total, cfg)
     ]
