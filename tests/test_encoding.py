@@ -74,3 +74,10 @@ def test_class_weight_modes_share_ratio(spark):
         w = {r["target"]: r["w"] for r in df.select("target", expr.alias("w")).distinct().collect()}
         assert w[1] / w[0] == pytest.approx(9.0)
         assert total == pytest.approx(expected_total)
+
+
+def test_category_cap_keeps_most_frequent(spark):
+    train = spark.createDataFrame([(1.0, v) for v in ["a"] * 3 + ["b"] * 2 + ["c"]], "n double, c string")
+    model = E.encoder_pipeline(["n"], ["c"], max_categories=2).fit(train)
+    vecs = [r[0][1:] for r in model.transform(train.distinct().orderBy("c")).select(vector_to_array("features")).collect()]
+    assert vecs == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]

@@ -125,14 +125,27 @@ class ExactRobustScaler(Estimator, _ColumnsParams):
         return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
-def training_categories(dataset: DataFrame, columns: Sequence[str]) -> dict[str, list[str | None]]:
+def training_categories(
+    dataset: DataFrame, columns: Sequence[str], max_categories: int | None = None
+) -> dict[str, list[str | None]]:
     """Distinct values of each column, ascending in binary order, null last.
 
-    One distinct-aggregation job over the unpivoted columns; only the
-    category lists reach the driver.
+    One aggregation job over the unpivoted columns; only the category lists
+    reach the driver. With ``max_categories`` only that many most frequent
+    values per column are kept (ties by value), which bounds the vector
+    width for open-ended text such as car models; the rest encode as unseen.
     """
     long = dataset.select(*columns).unpivot([], list(columns), "feature", "value")
-    rows = long.distinct().collect()
+    if max_categories is None:
+        rows = long.distinct().collect()
+    else:
+        counted = long.groupBy("feature", "value").agg(F.count("*").alias("n"))
+        order = Window.partitionBy("feature").orderBy(F.col("n").desc(), F.col("value").asc_nulls_last())
+        rows = (
+            counted.withColumn("_rank", F.row_number().over(order))
+            .where(F.col("_rank") <= max_categories)
+            .collect()
+        )
     cats: dict[str, list] = {c: [] for c in columns}
     for r in rows:
         cats[r["feature"]].append(r["value"])
@@ -140,6 +153,13 @@ def training_categories(dataset: DataFrame, columns: Sequence[str]) -> dict[str,
 
 
 class CategoryIndexer(Estimator, _ColumnsParams):
+    maxCategories = Param(
+        Params._dummy(),
+        "maxCategories",
+        "most frequent categories kept per column; 0 keeps all",
+        typeConverter=TypeConverters.toInt,
+    )
+
     """Indexes categorical columns by sorted training categories, null last.
 
     The fitted stage is a ``PipelineModel`` of one ``StringIndexerModel`` per
@@ -150,13 +170,15 @@ class CategoryIndexer(Estimator, _ColumnsParams):
     """
 
     @keyword_only
-    def __init__(self, *, inputCols: list[str] | None = None):
+    def __init__(self, *, inputCols: list[str] | None = None, maxCategories: int = 0):
         super().__init__()
+        self._setDefault(maxCategories=0)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         cols = self.getInputCols()
-        cats = training_categories(dataset, cols)
+        limit = self.getOrDefault(self.maxCategories) or None
+        cats = training_categories(dataset, cols, limit)
         indexers = []
         for c in cols:
             labels = sorted(cats[c], key=lambda v: (v == NULL_TOKEN, v))
@@ -182,13 +204,20 @@ def encoder_stages(
     numeric: Sequence[str] = NUMERIC_FEATURES,
     categorical: Sequence[str] = CATEGORICAL_FEATURES,
     output: str = "features",
+    max_categories: int = 0,
 ) -> list:
-    """Unfitted stages that turn the feature columns into one vector column."""
+    """Unfitted stages that turn the feature columns into one vector column.
+
+    ``max_categories`` (0 = all) caps the one-hot slots of each categorical
+    feature at its most frequent training values.
+    """
     numeric, categorical = list(numeric), list(categorical)
     return [
         ExactRobustScaler(inputCols=numeric),
         null_token_filler(categorical),
-        CategoryIndexer(inputCols=[f"{c}{FILLED_SUFFIX}" for c in categorical]),
+        CategoryIndexer(
+            inputCols=[f"{c}{FILLED_SUFFIX}" for c in categorical], maxCategories=max_categories
+        ),
         # The indexer's metadata already lists the slot of unseen values last;
         # dropping the last slot encodes them as all zeros.
         OneHotEncoder(
@@ -208,8 +237,9 @@ def encoder_pipeline(
     numeric: Sequence[str] = NUMERIC_FEATURES,
     categorical: Sequence[str] = CATEGORICAL_FEATURES,
     output: str = "features",
+    max_categories: int = 0,
 ) -> Pipeline:
-    return Pipeline(stages=encoder_stages(numeric, categorical, output))
+    return Pipeline(stages=encoder_stages(numeric, categorical, output, max_categories))
 
 
 def robust_scale_table(df: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:

@@ -160,10 +160,23 @@ def train_and_save(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     return summary, path
 
 
+def _code_fingerprint() -> str:
+    """Identity of the library code and learner settings that produce a model."""
+    import pathlib
+
+    import visitlens
+
+    digest = hashlib.sha1(repr(TRAIN).encode())
+    for src in sorted(pathlib.Path(visitlens.__file__).parent.rglob("*.py")):
+        digest.update(src.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Registry folder of the model for these training logs and this code."""
     base = data_dir.rstrip("/")
     key = _fingerprint(spark, [f"{base}/sessions.parquet", f"{base}/hits.parquet"])
-    return stable_dir(spark, f"models/{key}")
+    return stable_dir(spark, f"models/{key}-{_code_fingerprint()}")
 
 
 def _has_bundle(spark: SparkSession, path: str) -> bool:

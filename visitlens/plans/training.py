@@ -58,6 +58,8 @@ class TrainingConfig:
     folds: int = 4
     parallel_fits: int = 4
     class_weighting: str = "balanced"
+    # Most frequent categories one-hot encoded per feature; 0 keeps every training value.
+    max_categories: int = 0
     model_name: str = "Target action prediction model"
     author: str = "visitlens"
     version: int = 1
@@ -93,7 +95,7 @@ def fit_candidate(train: DataFrame, name: str, cfg: TrainingConfig = TrainingCon
     """Fit encoders, class weights and the classifier on ``train``."""
     weight, weight_total = class_weight_column(train, LABEL, cfg.class_weighting)
     weighted = train.withColumn(WEIGHT, weight).withColumn(LABEL, F.col(LABEL).cast("double"))
-    stages = encoder_stages(NUMERIC_FEATURES, CATEGORICAL_FEATURES) + [
+    stages = encoder_stages(NUMERIC_FEATURES, CATEGORICAL_FEATURES, max_categories=cfg.max_categories) + [
         make_classifier(name, weight_total, cfg)
     ]
     return Pipeline(stages=stages).fit(weighted)
@@ -242,7 +244,10 @@ def train_conversion_model(
     """
     cv = cross_validate(folded, CANDIDATES, cfg)
     summary = summarize(cv).cache()
-    best = summary.where("selected").collect()[0]
+    selected = summary.where("selected").collect()
+    if not selected:
+        raise ValueError("no candidate has a cross-validated ROC-AUC: a class is missing from the folds")
+    best = selected[0]
     model = fit_candidate(table, best["candidate"], cfg)
     card = {
         "name": cfg.model_name,
