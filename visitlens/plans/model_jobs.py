@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +29,26 @@ log = logging.getLogger(__name__)
 TRAIN = TR.TrainingConfig()
 
 
+ROWS_PER_PARTITION = 100_000
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back, cached for iterative learners.
 
-    The rows are spread over one partition per core of the cluster first:
-    after the rollup's shuffle adaptive execution may have coalesced a small
-    table into a few partitions, which would leave most cores idle during
-    every iteration of a learner.
+    Learners run one job per iteration, so the partition count is sized by
+    the data: about ``ROWS_PER_PARTITION`` rows each, at most one per core of
+    the cluster. Small tables then pay little per-task overhead per
+    iteration, and large ones use every core.
     """
     spark = df.sparkSession
     out = f"{work_dir(spark, name)}/table"
-    df.repartition(spark.sparkContext.defaultParallelism).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).cache()
+    df.write.mode("overwrite").parquet(out)
+    stored = spark.read.parquet(out)
+    rows = stored.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PARTITION)))
+    if stored.rdd.getNumPartitions() != parts:
+        stored = stored.repartition(parts)
+    return stored.cache()
 
 
 def _stored_training_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FT.FeatureState]:
