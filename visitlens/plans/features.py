@@ -197,44 +197,10 @@ def labelled_features(
     )
 
 
-def build_training_table(
-    sessions: DataFrame,
-    hits: DataFrame,
-    cfg: FeatureConfig = FeatureConfig(),
-    lists: dict[str, list[str]] | None = None,
-    cut_lineage: bool = True,
-) -> tuple[DataFrame, FeatureState]:
-    """The labelled training table and the feature state learned on the way.
-
-    Lists are learned on all visit rows; thresholds after the inner join with
-    the hit rollup and before any filter. The joined table is checkpointed to
-    the shared checkpoint folder so that learning the thresholds and
-    producing the rows do not each repeat the shuffle of the hits.
-    """
-    if lists is None:
-        lists = learn_lists(sessions, cfg)
-    labelled = labelled_features(sessions, hits, lists, cfg)
-    if cut_lineage:
-        from visitlens.storage import checkpoint_root
-
-        checkpoint_root(sessions.sparkSession)
-        labelled = labelled.checkpoint(eager=True)
-    thresholds = learn_thresholds(labelled, cfg)
-    state = FeatureState(lists, thresholds["visit_number"], thresholds["hit_range"])
-    if state.visit_number_threshold is None or state.hit_range_threshold is None:
-        raise NoTrainingRowsError("no labelled visit has a visit number and a hit range")
-    return drop_outliers(labelled, state.thresholds), state
-
-
-def training_schema(sessions: DataFrame, hits: DataFrame, cfg: FeatureConfig = FeatureConfig()):
-    """Schema of the training table, derived from the plan without running a job."""
-    return labelled_features(sessions, hits, {}, cfg).schema
-
-
 def learn_state(
     sessions: DataFrame, hits: DataFrame, cfg: FeatureConfig = FeatureConfig()
 ) -> FeatureState:
-    """The feature state alone, without building the training table.
+    """The feature state: seven category lists and two outlier thresholds.
 
     The thresholds need only visit number and hit range of the labelled
     visits, so hits are reduced to their hit-number spread (no path parsing)
@@ -250,6 +216,29 @@ def learn_state(
     return FeatureState(lists, t["visit_number"], t["hit_range"])
 
 
+def build_training_table(
+    sessions: DataFrame,
+    hits: DataFrame,
+    cfg: FeatureConfig = FeatureConfig(),
+    state: FeatureState | None = None,
+) -> tuple[DataFrame, FeatureState]:
+    """The labelled training table and the feature state learned on the way.
+
+    Lists are learned on all visit rows; thresholds on the visits with hits
+    (the inner join) before any filter. The thresholds need only the visit
+    number and the hit-number spread, so they come from a narrow pass over
+    two hit columns; the returned table is then a single lazy plan (one
+    rollup shuffle of the hits, one join) filtered by the learned bounds,
+    with nothing materialised in between.
+    """
+    if state is None:
+        state = learn_state(sessions, hits, cfg)
+    if state.visit_number_threshold is None or state.hit_range_threshold is None:
+        raise NoTrainingRowsError("no labelled visit has a visit number and a hit range")
+    labelled = labelled_features(sessions, hits, state.lists, cfg)
+    return drop_outliers(labelled, state.thresholds), state
+
+
 def require_rows(table: DataFrame) -> DataFrame:
     """Fail with a clear error when the training table is empty."""
     if table.isEmpty():
