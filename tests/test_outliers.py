@@ -27,3 +27,20 @@ def test_empty_training_table_fails_clearly(spark):
     df = spark.createDataFrame([(5, 5)], "visit_number bigint, hit_range bigint")
     with pytest.raises(O.NoTrainingRowsError):
         require_rows(O.drop_outliers(df, {"visit_number": 5.0, "hit_range": 5.0}))
+
+
+def test_feature_state_round_trip_and_six_key_file(spark, tmp_path):
+    import json
+
+    from visitlens.plans.features import FeatureState
+
+    state = FeatureState(
+        {"utm_source": ["a", "(none)"], "utm_medium": ["banner"], "utm_campaign": [], "utm_adcontent": ["x"],
+         "device_brand": ["Apple", "(not set)"], "geo_country": ["Rúsia"], "geo_city": ["Gráur"]},
+        30.0, 84.0,
+    )
+    state.save(spark, str(tmp_path / "saved"))
+    assert FeatureState.load(spark, str(tmp_path / "saved")) == state
+    single = tmp_path / "state.json"
+    single.write_text(json.dumps(state.to_record(), indent=2))
+    assert FeatureState.load(spark, str(single)) == state

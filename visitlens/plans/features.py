@@ -74,9 +74,14 @@ BUCKETED = {
     "geo_city_new": "geo_city",
 }
 
+# Saved feature state: one JSON object with these six keys (campaign lists by
+# column, the brand, country and city lists, and the two thresholds).
 STATE_SCHEMA = T.StructType(
     [
-        T.StructField("lists", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+        T.StructField("top_15_ad_features", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+        T.StructField("device_brand_top", T.ArrayType(T.StringType())),
+        T.StructField("top_country", T.ArrayType(T.StringType())),
+        T.StructField("major_cities", T.ArrayType(T.StringType())),
         T.StructField("visit_number_threshold", T.DoubleType()),
         T.StructField("hit_range_threshold", T.DoubleType()),
     ]
@@ -95,28 +100,43 @@ class FeatureState:
     def thresholds(self) -> dict[str, float]:
         return {"visit_number": self.visit_number_threshold, "hit_range": self.hit_range_threshold}
 
+    def to_record(self) -> dict:
+        """The state as the six-key record that is saved."""
+        return {
+            "top_15_ad_features": {c: list(self.lists.get(c, [])) for c in CAMPAIGN_COLUMNS},
+            "device_brand_top": list(self.lists.get("device_brand", [])),
+            "top_country": list(self.lists.get("geo_country", [])),
+            "major_cities": list(self.lists.get("geo_city", [])),
+            "visit_number_threshold": self.visit_number_threshold,
+            "hit_range_threshold": self.hit_range_threshold,
+        }
+
+    @classmethod
+    def from_record(cls, rec: dict) -> "FeatureState":
+        lists = {c: list(v or []) for c, v in (rec.get("top_15_ad_features") or {}).items()}
+        lists["device_brand"] = list(rec.get("device_brand_top") or [])
+        lists["geo_country"] = list(rec.get("top_country") or [])
+        lists["geo_city"] = list(rec.get("major_cities") or [])
+        return cls(lists, rec.get("visit_number_threshold"), rec.get("hit_range_threshold"))
+
     def to_json(self) -> str:
-        return json.dumps(
-            {
-                "lists": self.lists,
-                "visit_number_threshold": self.visit_number_threshold,
-                "hit_range_threshold": self.hit_range_threshold,
-            }
-        )
+        return json.dumps(self.to_record())
+
+    @classmethod
+    def from_json(cls, text: str) -> "FeatureState":
+        return cls.from_record(json.loads(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the state as one JSON row, replacing an earlier save at ``path``."""
-        row = (self.lists, self.visit_number_threshold, self.hit_range_threshold)
+        rec = self.to_record()
+        row = tuple(rec[f.name] for f in STATE_SCHEMA.fields)
         spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureState":
-        row = spark.read.schema(STATE_SCHEMA).json(path).collect()[0]
-        return cls(
-            lists={k: list(v) for k, v in (row["lists"] or {}).items()},
-            visit_number_threshold=row["visit_number_threshold"],
-            hit_range_threshold=row["hit_range_threshold"],
-        )
+        """Read a saved state; a single JSON file with the six keys reads too."""
+        row = spark.read.schema(STATE_SCHEMA).option("multiLine", True).json(path).collect()[0]
+        return cls.from_record(row.asDict(recursive=True))
 
 
 def campaign_columns(sessions: DataFrame, lists: dict[str, list[str]], cfg: FeatureConfig) -> dict:

@@ -226,7 +226,7 @@ def score_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bundle = ensure_bundle(spark, data_dir)
     log.info("model %s, stored ROC-AUC %s", bundle.card["type"], bundle.card["roc_auc"])
-    state = FT.FeatureState(**__import__("json").loads(bundle.state_json))
+    state = FT.FeatureState.from_json(bundle.state_json)
     t = tables(spark, data_dir)
     scoring = FT.build_scoring_table(t["new_sessions"], t["new_hits"], state, CFG)
     scores = TR.predictions(bundle.model, scoring)
