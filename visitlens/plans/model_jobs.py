@@ -233,3 +233,50 @@ def score_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{work_dir(spark, 'predictions')}/csv"
     scores.write.mode("overwrite").option("header", True).csv(out)
     return spark.read.schema(TR.PREDICTION_SCHEMA).option("header", True).csv(out)
+
+
+# ---------------------------------------------------------------- file-based jobs
+
+
+def train_from_files(
+    spark: SparkSession,
+    sessions_path: str,
+    hits_path: str,
+    bundle_path: str,
+    cfg: TR.TrainingConfig = TRAIN,
+    features: FT.FeatureConfig = CFG,
+) -> DataFrame:
+    """Train on visit and hit logs (CSV or parquet) and save the bundle at ``bundle_path``.
+
+    Returns the per-candidate cross-validation summary.
+    """
+    from visitlens.sources.readers import read_hits, read_sessions
+
+    sessions, hits = read_sessions(spark, sessions_path), read_hits(spark, hits_path)
+    table, state = FT.build_training_table(sessions, hits, features)
+    folded = _stored(S.stratified_folds(FT.require_rows(table), cfg.folds, LABEL, cfg.seed), "folds")
+    summary, bundle = TR.train_conversion_model(folded.drop("fold"), folded, state.to_json(), cfg)
+    bundle.save(spark, bundle_path)
+    return summary
+
+
+def score_files(
+    spark: SparkSession,
+    sessions_path: str,
+    hits_path: str,
+    bundle_path: str,
+    output_path: str,
+    features: FT.FeatureConfig = CFG,
+) -> DataFrame:
+    """Score visit and hit logs with a saved bundle; overwrite ``output_path`` with a CSV.
+
+    Returns the scores read back from the CSV.
+    """
+    from visitlens.sources.readers import read_hits, read_sessions
+
+    bundle = TR.ModelBundle.load(spark, bundle_path)
+    log.info("model %s, stored ROC-AUC %s", bundle.card["type"], bundle.card["roc_auc"])
+    state = FT.FeatureState.from_json(bundle.state_json)
+    scoring = FT.build_scoring_table(read_sessions(spark, sessions_path), read_hits(spark, hits_path), state, features)
+    TR.predictions(bundle.model, scoring).write.mode("overwrite").option("header", True).csv(output_path)
+    return spark.read.schema(TR.PREDICTION_SCHEMA).option("header", True).csv(output_path)

@@ -44,6 +44,23 @@ def conform(df: DataFrame, schema: T.StructType, tokens=()) -> DataFrame:
     return df.select(*out)
 
 
+def detect_format(spark: SparkSession, path: str) -> str:
+    """``csv`` for a ``.csv`` file or a folder of them, else ``parquet``."""
+    clean = path.rstrip("/")
+    if clean.endswith(".csv") or clean.endswith(".csv.gz"):
+        return "csv"
+    if clean.endswith(".parquet"):
+        return "parquet"
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(clean)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isDirectory(folder):
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        if any(n.endswith(".csv") or n.endswith(".csv.gz") for n in names):
+            return "csv"
+    return "parquet"
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -58,7 +75,7 @@ def read_table(
     ``tokens`` lists the text values read as null; it defaults to the usual
     missing-value tokens for CSV and to none for other formats.
     """
-    fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
+    fmt = fmt or detect_format(spark, path)
     if tokens is None:
         tokens = MISSING_TOKENS if fmt == "csv" else ()
     if fmt == "csv":
