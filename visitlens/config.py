@@ -98,7 +98,7 @@ LABEL = "target"
 
 @dataclass(frozen=True)
 class FeatureConfig:
-    """Parameters of feature extraction; the defaults reproduce the published job."""
+    """Parameters of feature extraction; every job takes its defaults from here."""
 
     goal_actions: tuple[str, ...] = GOAL_ACTIONS
     car_page_pattern: str = CAR_PAGE_PATTERN

@@ -438,7 +438,7 @@ SQL["column_quality_report"] = "\nUNION ALL ".join(
 )
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The DuckDB statement for the job ``name``."""
     return SQL[name].strip()
 

@@ -46,7 +46,7 @@ PROBABILITY = "probability_of_one"
 
 @dataclass(frozen=True)
 class TrainingConfig:
-    """Learner settings; defaults follow the published job where MLlib allows."""
+    """Learner settings."""
 
     logistic_c: float = 1.0
     logistic_max_iter: int = 100
