@@ -102,22 +102,27 @@ def ordered_item_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit labelled 1 when any of its hits is a goal action."""
     return R.session_label(_t(spark, data_dir)["hits"], CFG)
 
 
 def session_saw_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit marked 1 when any of its hits is a car page."""
     return R.session_saw_item(_t(spark, data_dir)["hits"], CFG)
 
 
 def session_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct cars each visit with a car page looked at."""
     return R.session_distinct_items(_t(spark, data_dir)["hits"], CFG)
 
 
 def session_hit_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of hit numbers per visit (largest minus smallest), not a hit count."""
     return R.session_hit_range(_t(spark, data_dir)["hits"])
 
 
 def session_last_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand and model of each visit's last car-page hit."""
     return R.session_last_item(_t(spark, data_dir)["hits"], CFG)
 
 
@@ -127,6 +132,7 @@ def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, visiting sessions and converting sessions per car brand and model."""
     return R.item_popularity(_t(spark, data_dir)["hits"], CFG)
 
 
@@ -146,16 +152,19 @@ def session_features_with_defaults(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def sessions_without_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits with no hit: left out of training, scored with null hit features."""
     t = _t(spark, data_dir)
     return Q.sessions_without_hits(t["sessions"], t["hits"])
 
 
 def orphan_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits that cannot be attached to a visit (null id or unknown visit), per id."""
     t = _t(spark, data_dir)
     return Q.orphan_hits(t["sessions"], t["hits"])
 
 
 def duplicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit ids on more than one row, and how many different rows they have."""
     return Q.duplicate_sessions(_t(spark, data_dir)["sessions"])
 
 
@@ -214,10 +223,12 @@ def clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each value of the seven list columns of the visits."""
     return C.value_counts(_t(spark, data_dir)["sessions"], CFG.list_columns, CFG)
 
 
 def category_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value's share of the counted rows of its column."""
     return C.value_shares(C.value_counts(_t(spark, data_dir)["sessions"], CFG.list_columns, CFG))
 
 
@@ -238,6 +249,7 @@ def approx_top_k_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities by frequency with running share; the major ones cover up to 90%."""
     counts = C.value_counts(_t(spark, data_dir)["sessions"], ["geo_city"], CFG)
     ranked = C.cumulative_share(counts, CFG.city_share)
     return ranked.select(
@@ -246,6 +258,7 @@ def city_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_campaign_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign fields with null replaced by '(none)'."""
     sessions = _t(spark, data_dir)["sessions"]
     return C.fill_campaign_nulls(sessions.select("session_id", *CAMPAIGN_COLUMNS), CFG)
 
@@ -263,12 +276,14 @@ def campaign_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device category and browser, bucketed brand, inferred OS and resolution class."""
     t = _t(spark, data_dir)
     cols = FT.device_columns(_lists(t), CFG)
     return t["sessions"].select("session_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def geo_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country bucketed to the top 10 and city to the major cities; the rest 'other'."""
     t = _t(spark, data_dir)
     cols = FT.geo_columns(_lists(t), CFG)
     return t["sessions"].select("session_id", *[c.alias(n) for n, c in cols.items()])
@@ -288,6 +303,7 @@ def apply_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of training and new visits whose value falls outside each learned list."""
     t = _t(spark, data_dir)
     return RP.vocabulary_coverage(t["sessions"], t["new_sessions"], _lists(t), CFG)
 
@@ -296,6 +312,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_device_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating system, filled from brand and category where missing."""
     sessions = _t(spark, data_dir)["sessions"]
     return sessions.select(
         "session_id",
@@ -306,6 +323,7 @@ def infer_device_os(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolution_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen resolution classed as low, medium, high or unknown by pixel count."""
     sessions = _t(spark, data_dir)["sessions"]
     return sessions.select(
         "session_id",
@@ -317,11 +335,13 @@ def resolution_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour of the visit from its time text; malformed text gives null."""
     sessions = _t(spark, data_dir)["sessions"]
     return sessions.select("session_id", "visit_time", X.visit_hour("visit_time").alias("visit_hour"))
 
 
 def parse_visit_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit date parsed strictly; malformed or impossible dates give null."""
     sessions = _t(spark, data_dir)["sessions"]
     return sessions.select(
         "session_id", "visit_date", X.parse_visit_date("visit_date", CFG.date_format).alias("visit_day")
@@ -329,6 +349,7 @@ def parse_visit_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour, month, weekday (Monday 0) and day of month of each visit."""
     sessions = _t(spark, data_dir)["sessions"]
     cols = FT.date_columns(CFG)
     return sessions.select("session_id", *[c.alias(n) for n, c in cols.items()])
@@ -391,6 +412,7 @@ def conversion_by_source_and_item_view(spark: SparkSession, data_dir: str) -> Da
 
 
 def conversion_by_hour_and_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate of labelled visits by hour of day and weekday."""
     t = _t(spark, data_dir)
     labels = R.session_label(t["hits"], CFG)
     labelled = t["sessions"].join(labels, "session_id", "inner")
@@ -398,6 +420,7 @@ def conversion_by_hour_and_weekday(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def conversion_rate_by_feature_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate for every value of each categorical training feature."""
     table, _ = learn_feature_state(spark, data_dir)
     return RP.conversion_rate_by_feature_value(table)
 

@@ -99,16 +99,19 @@ def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row weights balancing the two classes of the training table, both conventions."""
     table, _ = learn_feature_state(spark, data_dir)
     return M.class_weights(table, LABEL)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training row assigned to one of four folds, stratified by label."""
     table, _ = learn_feature_state(spark, data_dir)
     return S.stratified_folds(table, TRAIN.folds, LABEL, TRAIN.seed).select("session_id", "target", "fold")
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded, stratified 70/30 split of the training rows."""
     table, _ = learn_feature_state(spark, data_dir)
     return S.stratified_holdout(table, "0.3", LABEL, TRAIN.seed).select("session_id", "target", "is_test")
 
@@ -123,22 +126,26 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced L2 logistic regression fitted on the training table, with its scores."""
     table, _ = _stored_training_table(spark, data_dir)
     return TR.fit_and_score(table, "logistic_regression", TRAIN)
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced gradient-boosted trees of depth 6 fitted on the training table, with scores."""
     table, _ = _stored_training_table(spark, data_dir)
     return TR.fit_and_score(table, "boosted_trees", TRAIN)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ROC-AUC per fold for each candidate, encoders refitted inside each fold."""
     table, _ = learn_feature_state(spark, data_dir)
     folded = _stored(S.stratified_folds(table, TRAIN.folds, LABEL, TRAIN.seed), "folds")
     return TR.cross_validate(folded, TR.CANDIDATES, TRAIN)
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate fitted on the 70% part of a stratified split and scored on the rest."""
     table, _ = learn_feature_state(spark, data_dir)
     split = _stored(S.stratified_holdout(table, "0.3", LABEL, TRAIN.seed), "holdout")
     return TR.holdout_evaluation(split, TR.CANDIDATES, TRAIN)
