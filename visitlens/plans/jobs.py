@@ -359,23 +359,23 @@ def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_feature_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FT.FeatureState]:
-    """Training table and the state learned on the way (lists and thresholds)."""
+    """Training table (a lazy plan) and the state learned on the way (lists and thresholds)."""
     t = _t(spark, data_dir)
-    table, state = FT.build_training_table(t["sessions"], t["hits"], CFG)
-    return FT.require_rows(table), state
+    return FT.build_training_table(t["sessions"], t["hits"], CFG)
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table, write it and its feature state, and return it.
 
     The rows are read back from the written table, so later actions on the
-    result start from storage instead of re-running the rollup.
+    result start from storage instead of re-running the rollup. An empty
+    table fails with a clear error after the write, which costs no extra pass.
     """
     table, state = learn_feature_state(spark, data_dir)
     out = work_dir(spark, "training")
     state.save(spark, f"{out}/feature_state")
     table.write.mode("overwrite").parquet(f"{out}/table")
-    return spark.read.parquet(f"{out}/table")
+    return FT.require_rows(spark.read.parquet(f"{out}/table"))
 
 
 def export_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +383,7 @@ def export_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _ = learn_feature_state(spark, data_dir)
     out = stable_dir(spark, "exports/training_features")
     table.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return FT.require_rows(spark.read.parquet(out))
 
 
 def prepare_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:

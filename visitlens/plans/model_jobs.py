@@ -45,6 +45,10 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     df.write.mode("overwrite").parquet(out)
     stored = spark.read.parquet(out)
     rows = stored.count()
+    if rows == 0:
+        raise FT.NoTrainingRowsError(
+            "no training row remains: every labelled visit is at or above an outlier threshold"
+        )
     parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PARTITION)))
     if stored.rdd.getNumPartitions() != parts:
         stored = stored.repartition(parts)
@@ -261,7 +265,7 @@ def train_from_files(
 
     sessions, hits = read_sessions(spark, sessions_path), read_hits(spark, hits_path)
     table, state = FT.build_training_table(sessions, hits, features)
-    folded = _stored(S.stratified_folds(FT.require_rows(table), cfg.folds, LABEL, cfg.seed), "folds")
+    folded = _stored(S.stratified_folds(table, cfg.folds, LABEL, cfg.seed), "folds")
     summary, bundle = TR.train_conversion_model(folded.drop("fold"), folded, state.to_json(), cfg)
     bundle.save(spark, bundle_path)
     return summary
