@@ -1,12 +1,12 @@
 """Hits rolled up to visits.
 
-The whole rollup is one ``groupBy('session_id').agg(...)``: label, car-page
-flag, hit-number spread, last car and distinct cars are computed in a single
-shuffle of the hits. Every aggregate is partial (map-side combined), so a
-session holding a large share of all hits costs one row per map task after
-the combine. The distinct-car count is planned by Spark as a two-step
-aggregate keyed first by (session, car) and then by session, which also
-spreads a hot session over its distinct cars.
+The rollup reads the hits once and shuffles them once. Raw hits are first
+combined per (visit, brand, model) with numeric aggregates only, which Spark
+runs as a hash aggregate with map-side combining: a visit holding a large
+share of all hits costs one row per car and map task, and its rows spread
+over its cars. Everything after that (label, car flag, hit-number spread,
+last car, exact distinct-car count) works on those per-car rows, which are
+far fewer than hits.
 """
 
 from __future__ import annotations
@@ -46,11 +46,28 @@ def car_hits(hits: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame
     )
 
 
+def per_car(hits: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """Hits combined per (session, brand, model); brand and model are null off car pages.
+
+    Numeric buffers only (max, min, a null flag), so the aggregate is hash
+    based and combines map-side.
+    """
+    h = hit_features(hits.where(F.col("session_id").isNotNull()), cfg)
+    return h.groupBy("session_id", "brand", "model").agg(
+        F.max("target").alias("target"),
+        F.max(F.col("is_car_page").cast("int")).alias("car"),
+        F.min("hit_number").alias("min_hn"),
+        F.max("hit_number").alias("max_hn"),
+        F.max(F.col("hit_number").isNull().cast("int")).alias("has_null"),
+    )
+
+
 def _last_item_key():
-    # A null hit number counts as the latest; equal numbers are broken by brand, then model.
+    """Order of a car's latest hit: a null hit number counts as latest; ties by brand, then model."""
+    no_number = F.col("has_null") == 1
     return F.struct(
-        F.col("hit_number").isNull().alias("no_number"),
-        F.col("hit_number").alias("hit_number"),
+        no_number.alias("no_number"),
+        F.when(no_number, F.lit(None).cast("bigint")).otherwise(F.col("max_hn")).alias("hit_number"),
         F.col("brand").alias("brand"),
         F.col("model").alias("model"),
     )
@@ -65,12 +82,12 @@ def session_rollup(hits: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> Dat
     visit without car pages. Repeated rows, row order and partitioning do not
     change the result.
     """
-    h = hit_features(hits.where(F.col("session_id").isNotNull()), cfg)
-    car = F.col("is_car_page")
-    rolled = h.groupBy("session_id").agg(
+    cars = per_car(hits, cfg)
+    car = F.col("brand").isNotNull()
+    rolled = cars.groupBy("session_id").agg(
         F.max("target").alias("target"),
-        F.max(car.cast("int")).alias("is_car_page"),
-        (F.max("hit_number") - F.min("hit_number")).alias("hit_range"),
+        F.max("car").alias("is_car_page"),
+        (F.max("max_hn") - F.min("min_hn")).alias("hit_range"),
         F.max(F.when(car, _last_item_key())).alias("_last"),
         F.count_distinct(F.when(car, item_key("brand", "model"))).alias("_n_cars"),
     )
@@ -116,11 +133,8 @@ def session_hit_range(hits: DataFrame) -> DataFrame:
 
 def session_last_item(hits: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Brand and model of the visit's last car-page hit (visits with a car page only)."""
-    last = (
-        car_hits(hits.where(F.col("session_id").isNotNull()), cfg)
-        .groupBy("session_id")
-        .agg(F.max(_last_item_key()).alias("_last"))
-    )
+    cars = per_car(hits.where(car_page_flag("hit_page_path", cfg.car_page_pattern)), cfg)
+    last = cars.groupBy("session_id").agg(F.max(_last_item_key()).alias("_last"))
     return last.select("session_id", F.col("_last.brand").alias("brand"), F.col("_last.model").alias("model"))
 
 
