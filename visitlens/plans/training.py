@@ -50,7 +50,7 @@ class TrainingConfig:
 
     logistic_c: float = 1.0
     logistic_max_iter: int = 100
-    logistic_tol: float = 1e-6
+    logistic_tol: float = 1e-4
     tree_depth: int = 6
     tree_count: int = 20
     tree_step: float = 0.1
