@@ -56,7 +56,7 @@ class TrainingConfig:
     tree_step: float = 0.1
     seed: int = 42
     folds: int = 4
-    parallel_fits: int = 4
+    parallel_fits: int = 8
     class_weighting: str = "balanced"
     # Most frequent categories one-hot encoded per feature; 0 keeps every training value.
     max_categories: int = 0
@@ -118,6 +118,19 @@ def fit_and_score(train: DataFrame, name: str, cfg: TrainingConfig = TrainingCon
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least one partition per core, for a fit that runs alone.
+
+    Cross-validation runs several fits at once, each on few partitions; the
+    final refit runs by itself and should use every core. Tables that
+    already have enough partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores).cache()
+
+
 def _map(fn, items, parallel: int):
     if parallel <= 1:
         return [fn(x) for x in items]
@@ -248,7 +261,7 @@ def train_conversion_model(
     if not selected:
         raise ValueError("no candidate has a cross-validated ROC-AUC: a class is missing from the folds")
     best = selected[0]
-    model = fit_candidate(table, best["candidate"], cfg)
+    model = fit_candidate(spread(table), best["candidate"], cfg)
     card = {
         "name": cfg.model_name,
         "author": cfg.author,
