@@ -226,13 +226,19 @@ def learn_state(
     visits, so hits are reduced to their hit-number spread (no path parsing)
     before the join.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from visitlens.operators.rollup import session_hit_range
 
-    lists = learn_lists(sessions, cfg)
     bounds = sessions.select("session_id", "visit_number").join(
         session_hit_range(hits), "session_id", "inner"
     )
-    t = learn_thresholds(bounds, cfg)
+    # The two learning jobs are independent; submitting them together keeps
+    # the cluster busy while the smaller one finishes.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lists_job = pool.submit(learn_lists, sessions, cfg)
+        bounds_job = pool.submit(learn_thresholds, bounds, cfg)
+        lists, t = lists_job.result(), bounds_job.result()
     return FeatureState(lists, t["visit_number"], t["hit_range"])
 
 
