@@ -291,3 +291,26 @@ def score_files(
     scoring = FT.build_scoring_table(read_sessions(spark, sessions_path), read_hits(spark, hits_path), state, features)
     TR.predictions(bundle.model, scoring).write.mode("overwrite").option("header", True).csv(output_path)
     return spark.read.schema(TR.PREDICTION_SCHEMA).option("header", True).csv(output_path)
+
+
+def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved model ranks the later period: exact ROC-AUC on new visits with hits.
+
+    Labels of new visits come from their own hits (any goal action), so the
+    model trained on the training period is checked on a period it never
+    saw. Visits without hits have no label and are left out.
+    """
+    from visitlens.operators.rollup import session_label
+
+    bundle = ensure_bundle(spark, data_dir)
+    state = FT.FeatureState.from_json(bundle.state_json)
+    t = tables(spark, data_dir)
+    scoring = FT.build_scoring_table(t["new_sessions"], t["new_hits"], state, CFG)
+    labelled = scoring.join(session_label(t["new_hits"], CFG), "session_id", "inner")
+    scored = TR.probability_of_one(bundle.model, labelled).select(LABEL, TR.PROBABILITY).cache()
+    counts = scored.agg(F.count("*").alias("n"), F.sum(LABEL).alias("p")).collect()[0]
+    auc = M.exact_auc(scored, TR.PROBABILITY, LABEL)
+    row = (bundle.card["type"], int(counts["n"]), int(counts["p"] or 0), auc, bundle.card["roc_auc"])
+    return spark.createDataFrame(
+        [row], "candidate string, rows bigint, positives bigint, auc double, cross_validated_auc double"
+    )
