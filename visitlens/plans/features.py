@@ -127,10 +127,10 @@ class FeatureState:
         return cls.from_record(json.loads(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the state as one JSON row, replacing an earlier save at ``path``."""
+        """Write the state as one JSON row at ``path``, which must not exist yet."""
         rec = self.to_record()
         row = tuple(rec[f.name] for f in STATE_SCHEMA.fields)
-        spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
+        spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureState":

@@ -23,7 +23,7 @@ from visitlens.plans import features as FT
 from visitlens.plans import reports as RP
 from visitlens.sources.readers import read_hits, read_sessions, tables
 from visitlens.sources.schemas import HIT_FEATURE_COLUMNS
-from visitlens.storage import checkpoint_root, stable_dir, work_dir
+from visitlens.storage import checkpoint_root, new_version, stable_dir, work_dir
 
 CFG = FeatureConfig()
 
@@ -374,15 +374,21 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table, state = learn_feature_state(spark, data_dir)
     out = work_dir(spark, "training")
     state.save(spark, f"{out}/feature_state")
-    table.write.mode("overwrite").parquet(f"{out}/table")
+    table.write.mode("errorifexists").parquet(f"{out}/table")
     return FT.require_rows(spark.read.parquet(f"{out}/table"))
 
 
 def export_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the training table to a fixed folder, replacing an earlier export."""
+    """Export the training table as a new version that supersedes earlier exports.
+
+    Each export is a new folder under ``exports/training_features`` of the
+    shared folder; the newest complete one is the current export
+    (:func:`visitlens.storage.latest_version`). Earlier exports are left in
+    place, never deleted.
+    """
     table, _ = learn_feature_state(spark, data_dir)
-    out = stable_dir(spark, "exports/training_features")
-    table.write.mode("overwrite").parquet(out)
+    out = new_version(stable_dir(spark, "exports/training_features"))
+    table.write.mode("errorifexists").parquet(out)
     return FT.require_rows(spark.read.parquet(out))
 
 

@@ -23,7 +23,7 @@ from visitlens.plans import features as FT
 from visitlens.plans import training as TR
 from visitlens.plans.jobs import CFG, learn_feature_state
 from visitlens.sources.readers import tables
-from visitlens.storage import stable_dir, work_dir
+from visitlens.storage import latest_version, new_version, stable_dir, work_dir
 
 log = logging.getLogger(__name__)
 TRAIN = TR.TrainingConfig()
@@ -42,7 +42,7 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     out = f"{work_dir(spark, name)}/table"
-    df.write.mode("overwrite").parquet(out)
+    df.write.mode("errorifexists").parquet(out)
     stored = spark.read.parquet(out)
     rows = stored.count()
     if rows == 0:
@@ -169,14 +169,17 @@ def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def train_and_save(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    """Cross-validate, select, refit and save the bundle; returns the summary and its path."""
+    """Cross-validate, select, refit and save a new bundle version; returns the summary and its path.
+
+    The summary is written last, so a version folder with a complete summary
+    holds a complete bundle.
+    """
     table, state = learn_feature_state(spark, data_dir)
     folded = _stored(S.stratified_folds(table, TRAIN.folds, LABEL, TRAIN.seed), "folds")
     summary, bundle = TR.train_conversion_model(folded.drop("fold"), folded, state.to_json(), TRAIN)
-    path = model_path(spark, data_dir)
+    path = new_version(model_path(spark, data_dir))
     bundle.save(spark, path)
-    summary_path = f"{path}/summary"
-    summary.coalesce(1).write.mode("overwrite").json(summary_path)
+    summary.coalesce(1).write.mode("errorifexists").json(f"{path}/summary")
     return summary, path
 
 
@@ -193,28 +196,25 @@ def _code_fingerprint() -> str:
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Registry folder of the model for these training logs and this code."""
+    """Registry folder of the models for these training logs and this code.
+
+    Each training run adds a version folder; the newest complete one is used.
+    """
     base = data_dir.rstrip("/")
     key = _fingerprint(spark, [f"{base}/sessions.parquet", f"{base}/hits.parquet"])
     return stable_dir(spark, f"models/{key}-{_code_fingerprint()}")
 
 
-def _has_bundle(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/summary/_SUCCESS")
-    return marker.getFileSystem(conf).exists(marker)
-
-
 def ensure_bundle(spark: SparkSession, data_dir: str) -> TR.ModelBundle:
-    """The saved bundle for the training logs of ``data_dir``, training it if absent.
+    """The newest saved bundle for the training logs of ``data_dir``, training one if absent.
 
-    Bundles are keyed by the identity of the training files, so a model is
-    trained once per version of the logs and reused by every scoring run.
+    Bundles are keyed by the identity of the training files and the code, so
+    a model is trained once per version of the logs and reused by every
+    scoring run.
     """
-    path = model_path(spark, data_dir)
-    if not _has_bundle(spark, path):
-        train_and_save(spark, data_dir)
+    path = latest_version(spark, model_path(spark, data_dir), "summary/_SUCCESS")
+    if path is None:
+        _, path = train_and_save(spark, data_dir)
     return TR.ModelBundle.load(spark, path)
 
 
@@ -242,7 +242,7 @@ def score_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring = FT.build_scoring_table(t["new_sessions"], t["new_hits"], state, CFG)
     scores = TR.predictions(bundle.model, scoring)
     out = f"{work_dir(spark, 'predictions')}/csv"
-    scores.write.mode("overwrite").option("header", True).csv(out)
+    scores.write.mode("errorifexists").option("header", True).csv(out)
     return spark.read.schema(TR.PREDICTION_SCHEMA).option("header", True).csv(out)
 
 
@@ -259,7 +259,8 @@ def train_from_files(
 ) -> DataFrame:
     """Train on visit and hit logs (CSV or parquet) and save the bundle at ``bundle_path``.
 
-    Returns the per-candidate cross-validation summary.
+    ``bundle_path`` must not exist yet: nothing is overwritten. Returns the
+    per-candidate cross-validation summary.
     """
     from visitlens.sources.readers import read_hits, read_sessions
 
@@ -279,9 +280,10 @@ def score_files(
     output_path: str,
     features: FT.FeatureConfig = CFG,
 ) -> DataFrame:
-    """Score visit and hit logs with a saved bundle; overwrite ``output_path`` with a CSV.
+    """Score visit and hit logs with a saved bundle into a CSV folder at ``output_path``.
 
-    Returns the scores read back from the CSV.
+    ``output_path`` must not exist yet: nothing is overwritten. Returns the
+    scores read back from the CSV.
     """
     from visitlens.sources.readers import read_hits, read_sessions
 
@@ -289,7 +291,7 @@ def score_files(
     log.info("model %s, stored ROC-AUC %s", bundle.card["type"], bundle.card["roc_auc"])
     state = FT.FeatureState.from_json(bundle.state_json)
     scoring = FT.build_scoring_table(read_sessions(spark, sessions_path), read_hits(spark, hits_path), state, features)
-    TR.predictions(bundle.model, scoring).write.mode("overwrite").option("header", True).csv(output_path)
+    TR.predictions(bundle.model, scoring).write.mode("errorifexists").option("header", True).csv(output_path)
     return spark.read.schema(TR.PREDICTION_SCHEMA).option("header", True).csv(output_path)
 
 

@@ -225,13 +225,13 @@ class ModelBundle:
     state_json: str
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write model, card and state under ``path``, replacing an earlier bundle."""
-        self.model.write().overwrite().save(f"{path}/model")
-        row = tuple(self.card[f.name] for f in CARD_SCHEMA.fields)
-        spark.createDataFrame([row], CARD_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{path}/card")
+        """Write model, state and card under ``path``, which must not exist yet."""
+        self.model.write().save(f"{path}/model")
         spark.createDataFrame([(self.state_json,)], "state string").coalesce(1).write.mode(
-            "overwrite"
+            "errorifexists"
         ).json(f"{path}/state")
+        row = tuple(self.card[f.name] for f in CARD_SCHEMA.fields)
+        spark.createDataFrame([row], CARD_SCHEMA).coalesce(1).write.mode("errorifexists").json(f"{path}/card")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ModelBundle":
