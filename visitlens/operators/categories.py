@@ -55,9 +55,45 @@ def value_counts(
 
 
 def value_shares(counts: DataFrame) -> DataFrame:
-    """Adds ``share``: ``n`` over the counted rows of its column."""
-    w = Window.partitionBy("column_name")
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(w))
+    """Adds ``share``: ``n`` over the counted rows of its column.
+
+    Column totals come from a grouped sum (one row per column, a bounded
+    table) joined back, so no task has to see a whole column's values.
+    """
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("_total"))
+    return (
+        counts.join(F.broadcast(totals), "column_name")
+        .withColumn("share", F.col("n") / F.col("_total"))
+        .drop("_total")
+        .select("column_name", "value", "n", "share")
+    )
+
+
+def ranked_running_sum(df: DataFrame, order: list, value: str, partitions: int | None = None) -> DataFrame:
+    """Adds ``rank`` (from 1) and ``running`` (sum of ``value`` up to the row) in ``order``.
+
+    A prefix sum that never gathers the table into one task: rows are
+    range-partitioned on the order, summed within each range, and shifted
+    by the totals of the earlier ranges (one row per range, broadcast).
+    """
+    partitions = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = ranged.withColumn("_local_n", F.sum(value).over(local)).withColumn(
+        "_local_rank", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    )
+    sizes = ranged.groupBy("_part").agg(F.sum(value).alias("_part_n"), F.count("*").alias("_part_rows"))
+    # One row per range: a window over this small table is cheap.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_part_n").over(earlier), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_part_rows").over(earlier), F.lit(0)).alias("_off_rows"),
+    )
+    joined = within.join(F.broadcast(offsets), "_part")
+    return joined.withColumn("rank", (F.col("_off_rows") + F.col("_local_rank")).cast("int")).withColumn(
+        "running", (F.col("_off_n") + F.col("_local_n")).cast("bigint")
+    ).drop("_part", "_local_n", "_local_rank", "_off_n", "_off_rows")
 
 
 def top_k_values(counts: DataFrame, k: Mapping[str, int]) -> DataFrame:
@@ -83,22 +119,21 @@ def cumulative_share(counts: DataFrame, share: str = "0.9") -> DataFrame:
     ``counts`` has ``value`` and ``n`` for one column. ``major`` marks the
     prefix whose running count stays within ``share`` of the total, compared
     exactly as integers (``running_n * den <= total * num`` for the share
-    ``num / den``); the value that crosses the bound is out.
-    The window spans one column's distinct values, which the vocabulary
-    bounds, not the rows.
+    ``num / den``); the value that crosses the bound is out. The ranking is
+    a range-partitioned prefix sum (:func:`ranked_running_sum`), so no task
+    holds all values.
     """
-    order = Window.orderBy(F.col("n").desc(), F.col("value").asc())
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("n").over(Window.partitionBy())
     num, den = Decimal(share).as_integer_ratio()
-    return (
-        counts.select("value", "n")
-        .withColumn("rank", F.row_number().over(order).cast("int"))
-        .withColumn("running_n", F.sum("n").over(running).cast("bigint"))
-        .withColumn("_total", total)
-        .withColumn("running_share", F.col("running_n") / F.col("_total"))
-        .withColumn("major", F.col("running_n") * F.lit(den) <= F.col("_total") * F.lit(num))
-        .drop("_total")
+    # The total is one number: computed by an aggregate and used as a literal.
+    total = counts.agg(F.sum("n")).collect()[0][0] or 0
+    ranked = ranked_running_sum(counts.select("value", "n"), [F.col("n").desc(), F.col("value").asc()], "n")
+    return ranked.select(
+        "value",
+        "n",
+        "rank",
+        F.col("running").alias("running_n"),
+        (F.col("running") / F.lit(total)).cast("double").alias("running_share"),
+        (F.col("running") * F.lit(den) <= F.lit(total) * F.lit(num)).alias("major"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 def class_weights(df: DataFrame, label: str = "target") -> DataFrame:
     """Per label value: rows, ``total / (2 * rows)`` and ``largest class / rows``."""
     counts = df.groupBy(label).agg(F.count("*").cast("bigint").alias("rows"))
+    # One row per label value: a window over this small table is cheap.
     everything = Window.partitionBy()
     return counts.select(
         F.col(label).cast("int").alias(label),
