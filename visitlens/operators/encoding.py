@@ -22,6 +22,7 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,7 +98,7 @@ class _ColumnsParams(Params):
         return self.getOrDefault(self.inputCols)
 
 
-class ExactRobustScaler(Estimator, _ColumnsParams):
+class ExactRobustScaler(Estimator, _ColumnsParams, DefaultParamsReadable, DefaultParamsWritable):
     """Imputes each numeric column with its minimum and robust-scales it.
 
     Fitting runs one aggregate job; the fitted stage is a ``SQLTransformer``
@@ -152,7 +153,7 @@ def training_categories(
     return {c: sorted(v, key=lambda x: (x is None, x or "")) for c, v in cats.items()}
 
 
-class CategoryIndexer(Estimator, _ColumnsParams):
+class CategoryIndexer(Estimator, _ColumnsParams, DefaultParamsReadable, DefaultParamsWritable):
     maxCategories = Param(
         Params._dummy(),
         "maxCategories",
