@@ -445,6 +445,12 @@ def daily_conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.daily_conversion_trend(t["sessions"].join(labels, "session_id", "inner"), CFG)
 
 
+def conversion_by_device_and_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate of the training table by device category and inferred OS."""
+    table, _ = learn_feature_state(spark, data_dir)
+    return RP.conversion_rate(table, ["device_category", "device_os_new"])
+
+
 def approx_distinct_clients_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients per raw traffic source (relative error about 1%)."""
     sessions = _t(spark, data_dir)["sessions"]

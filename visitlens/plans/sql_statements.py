@@ -543,3 +543,8 @@ SQL["daily_conversion_trend"] = f"""WITH {LABELS_CTE}
 SELECT {VISIT_DAY} AS visit_day, count(*)::BIGINT AS sessions, sum(l.target)::BIGINT AS conversions,
        sum(l.target)::DOUBLE / count(*) AS conversion_rate
 FROM sessions s JOIN labels l USING (session_id) GROUP BY 1"""
+
+SQL["conversion_by_device_and_os"] = f"""WITH {TRAINING_CTE}
+SELECT device_category, device_os_new, count(*)::BIGINT AS sessions, sum(target)::BIGINT AS conversions,
+       sum(target)::DOUBLE / count(*) AS conversion_rate
+FROM training GROUP BY device_category, device_os_new"""
