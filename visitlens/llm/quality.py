@@ -7,32 +7,38 @@ be applied, changed and compared later without reading a text again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.shared import SPACE
+from visitlens.llm.shared import SPACE, using
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A named SQL condition over the measurements; true where a document fails."""
+    """A named condition over the measurements; true where a document fails."""
 
     name: str
-    fails: str
+    fails: Callable[[Column], Column]
 
 
 #: The order fixes each rule's bit, so new rules go to the end.
 RULES = (
-    Rule("too_few_words", "n_words < 50"),
-    Rule("repeated_phrases", "100 * n_repeat_words > 50 * n_words"),
-    Rule("symbols", "10 * n_symbols > n_words"),
-    Rule("repeated_lines", "n_dup_lines > 2 AND 10 * n_dup_lines > 3 * n_lines"),
-    Rule("word_length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
+    Rule("too_few_words", lambda m: m["n_words"] < 50),
+    Rule("repeated_phrases", lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"]),
+    Rule("symbols", lambda m: 10 * m["n_symbols"] > m["n_words"]),
+    Rule(
+        "repeated_lines",
+        lambda m: (m["n_dup_lines"] > 2) & (10 * m["n_dup_lines"] > 3 * m["n_lines"]),
+    ),
+    Rule(
+        "word_length",
+        lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 15 * m["n_words"]),
+    ),
 )
 BASE_RULES = ("too_few_words", "repeated_phrases")
 
@@ -46,90 +52,98 @@ def policy_mask(names: Sequence[str], rules: Sequence[Rule] = RULES) -> int:
     return sum(1 << place[name] for name in set(names))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The three-word windows of a document, equal ones side by side.
+def _repeat_words(words: Column, width: Column) -> Column:
+    """Words that lie in a three-word window found twice or more in the document.
 
-    Each window becomes one integer: a hash above, its position below. Sorting
-    brings equal windows together without comparing every pair.
+    Each window becomes one integer: a hash above, its position in the lowest
+    ``width`` bits. Sorting brings equal windows together without comparing
+    every pair.
     """
-    n = F.size(words)
-    width = F.length(F.bin(n.cast("long")))
-    top = lambda x: F.call_function("shiftright", x, width)
+    right = lambda x: F.call_function("shiftright", x, width)
+    left = lambda x: F.call_function("shiftleft", x, width)
     windows = F.transform(
-        F.slice(words, F.lit(1), F.greatest(n - 2, F.lit(0))),
-        lambda word, i: F.call_function(
-            "shiftleft", top(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))), width
+        F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
+        lambda word, i: left(
+            right(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
         ).bitwiseOR(i.cast("long")),
     )
-    return F.sort_array(windows)
 
+    def places(sorted_windows: Column) -> Column:
+        same = lambda x, i: F.coalesce(right(x) == right(F.get(sorted_windows, i)), F.lit(False))
+        repeated = F.filter(sorted_windows, lambda x, i: same(x, i + 1) | same(x, i - 1))
+        low = left(F.lit(1).cast("long")) - 1
+        return F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(low)))
 
-def _repeated_places(windows: Column, width: Column) -> Column:
-    """Positions of the windows that occur more than once."""
-    top = lambda x: F.call_function("shiftright", x, width)
-    repeated = F.filter(
-        windows,
-        lambda x, i: F.coalesce(top(x) == top(F.get(windows, i + 1)), F.lit(False))
-        | F.coalesce(top(x) == top(F.get(windows, i - 1)), F.lit(False)),
-    )
-    low = F.call_function("shiftleft", F.lit(1).cast("long"), width) - 1
-    return F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(low)))
+    def covered(found: Column) -> Column:
+        three = F.lit(3).cast("long")
+        steps = F.transform(
+            found, lambda x, i: F.least(F.coalesce(F.get(found, i + 1) - x, three), three)
+        )
+        return F.aggregate(steps, F.lit(0).cast("long"), lambda total, x: total + x)
+
+    return using(using(F.sort_array(windows), places), covered)
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the measurements of every whole text.
+def measures(text: Column) -> Column:
+    """The measurements of a whole text, as one structure that is computed in one go.
 
     Words are runs of characters other than space, tab and line breaks. A null
-    text has no words. Existing columns named like a measurement are replaced.
+    text has no words.
     """
-    names = ("__words", "__lines", "__windows", "__places", "__width")
-    content = F.coalesce(F.col(text), F.lit(""))
-    out = docs.withColumn("__words", F.array_remove(F.split(content, f"{SPACE}+"), ""))
-    out = out.withColumns(
-        {
-            "__width": F.length(F.bin(F.size("__words").cast("long"))),
-            "__windows": _sorted_windows(F.col("__words")),
-            # A line counts by its hash; lines without a word are left out.
-            "__lines": F.transform(
-                F.filter(F.split(content, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")),
-                lambda x: F.xxhash64(x),
-            ),
-        }
-    )
-    out = out.withColumn("__places", _repeated_places(F.col("__windows"), F.col("__width")))
-    places = F.col("__places")
-    covered = F.aggregate(
-        F.transform(
-            places, lambda x, i: F.least(F.coalesce(F.get(places, i + 1) - x, F.lit(3)), F.lit(3))
+    content = F.coalesce(text, F.lit(""))
+    words = F.array_remove(F.split(content, f"{SPACE}+"), "")
+
+    def measured(d: Column) -> Column:
+        # A line counts by its hash; lines without a word are left out.
+        lines = F.transform(
+            F.filter(F.split(d["text"], "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")),
+            lambda x: F.xxhash64(x),
+        )
+        return F.struct(
+            F.size(d["words"]).cast("long").alias("n_words"),
+            F.length(F.array_join(d["words"], "")).cast("long").alias("word_chars"),
+            F.regexp_count(d["text"], F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+            using(
+                lines,
+                lambda x: F.struct(
+                    F.size(x).cast("long").alias("n_lines"),
+                    (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+                ),
+            ).alias("lines"),
+            using(
+                F.length(F.bin(F.size(d["words"]).cast("long"))),
+                lambda width: _repeat_words(d["words"], width),
+            ).alias("n_repeat_words"),
+        )
+
+    measured_text = using(F.struct(content.alias("text"), words.alias("words")), measured)
+    return using(
+        measured_text,
+        lambda m: F.struct(
+            *[m[x].alias(x) for x in MEASURES[:3]],
+            *[m["lines"][x].alias(x) for x in MEASURES[3:5]],
+            m["n_repeat_words"].alias("n_repeat_words"),
         ),
-        F.lit(0).cast("long"),
-        lambda total, x: total + x,
     )
-    return out.withColumns(
-        {
-            "n_words": F.size("__words").cast("long"),
-            "word_chars": F.length(F.array_join("__words", "")).cast("long"),
-            "n_symbols": F.regexp_count(content, F.lit(r"[#*$%&|<>]")).cast("long"),
-            "n_lines": F.size("__lines").cast("long"),
-            "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
-            "n_repeat_words": covered,
-        }
-    ).drop(*names)
 
 
 def ledger(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """``docs`` with its measurements and ``failures``, one bit for each failed rule.
 
-    Repeated rows are judged alike, an empty table gives an empty ledger.
+    Columns of ``docs`` that have these names are replaced. Repeated rows are
+    judged alike, an empty table gives an empty ledger.
     """
-    bits = [
-        F.when(F.expr(rule.fails), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long")
-        for bit, rule in enumerate(rules)
-    ]
-    failures = bits[0]
-    for bit in bits[1:]:
-        failures = failures.bitwiseOR(bit)
-    return measure(docs, text).withColumn("failures", failures)
+
+    def entry(m: Column) -> Column:
+        failures = F.lit(0).cast("long")
+        for bit, rule in enumerate(rules):
+            failures = failures + F.when(rule.fails(m), F.lit(1 << bit).cast("long")).otherwise(0)
+        return F.struct(*[m[x].alias(x) for x in MEASURES], failures.alias("failures"))
+
+    names = (*MEASURES, "failures")
+    kept = [c for c in docs.columns if c not in names]
+    entries = docs.select(*kept, using(measures(F.col(text)), entry).alias("__entry"))
+    return entries.select(*kept, *[F.col("__entry")[name].alias(name) for name in names])
 
 
 def passes(names: Sequence[str], rules: Sequence[Rule] = RULES) -> Column:
