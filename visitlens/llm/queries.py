@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import lines, packing, passages, quality, simhash
+from visitlens.llm import counts, lines, packing, passages, pieces, prints, quality, scores, simhash, urls
+from visitlens.storage import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +56,45 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         quality.passes(quality.POLICIES[2]).alias("kept"),
         "failures",
     )
+
+
+#: Address rules of the crawl: host, path and verdict.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The address rule and verdict of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4096."""
+    found = counts.token_counts(
+        _table(spark, folder, "documents"),
+        tokenizer_path("piece_bpe_32k.model"),
+        work_dir(spark, "token-counts"),
+    )
+    return found.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable a word model finds every document; a fifth of them is held out."""
+    return scores.score_documents(_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and how well it tells an edited version from a neighbour."""
+    return prints.edit_test(_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its text."""
+    return pieces.encode_documents(
+        _table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model")
+    )

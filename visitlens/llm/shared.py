@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -16,14 +18,14 @@ from visitlens.storage import work_dir
 SPACE = r"[\x20\x09-\x0D]"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """The rows of ``df``, written once to the shared checkpoint folder and read back.
 
     Cuts the lineage and fixes the rows, so that later readers agree on them
     even if an executor is lost.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -45,3 +47,29 @@ def by_size(batch: pa.RecordBatch, column: int = 0, most: int = 1 << 23) -> Iter
     for a, b in zip(edges, edges[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+
+
+def range_edges(df: DataFrame, column: str, parts: int) -> list:
+    """Values that cut ``column`` into at most ``parts`` ranges of about equal row counts.
+
+    They come from a sample of 64 rows for each range, taken by hash. They only
+    decide how evenly the work spreads, never a result.
+    """
+    picked = df.select(column).orderBy(F.xxhash64(column, F.lit(7))).limit(64 * parts).collect()
+    values = sorted(row[0] for row in picked)
+    return sorted({values[len(values) * i // parts] for i in range(1, parts)}) if values else []
+
+
+def range_of(edges: list) -> Callable[[Column], Column]:
+    """A function that gives the number of the range in which a column's value lies."""
+
+    @F.pandas_udf("int")
+    def number(values: pd.Series) -> pd.Series:
+        return pd.Series([bisect_right(edges, value) for value in values], dtype="int32")
+
+    return number
+
+
+def partitions(df: DataFrame) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

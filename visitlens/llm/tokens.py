@@ -99,3 +99,32 @@ def byte_bpe(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         return result, counts
 
     return encode
+
+
+def piece_counts(path: str) -> Callable[[pa.Array], np.ndarray]:
+    """A counter of the ids that a ``sentencepiece`` model gives each text, without added tokens.
+
+    A word is counted alone if the model keeps spaces at word starts only and
+    leaves characters as they are; otherwise every text is encoded whole.
+    """
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    mark = "\u2581"
+    by_word = model.normalize("\ufb01 \u2460") == f"{mark}\ufb01{mark}\u2460" and not any(
+        mark in model.id_to_piece(i).lstrip(mark) for i in range(model.get_piece_size())
+    )
+
+    def sizes(texts: list[str]) -> np.ndarray:
+        return np.fromiter(map(len, model.encode(texts, num_threads=1)), np.int64, len(texts))
+
+    def count(texts: pa.Array) -> np.ndarray:
+        if not by_word:
+            return sizes(texts.to_pylist())
+        loose = pc.match_substring_regex(texts, f"^ |  | $|{mark}").to_numpy(zero_copy_only=False)
+        n_words, codes, words = distinct_words(pc.if_else(pa.array(loose), "", texts))
+        totals = np.add.reduceat(sizes(words)[codes], np.cumsum(n_words) - n_words)
+        totals[loose] = sizes(texts.filter(pa.array(loose)).to_pylist())
+        return totals
+
+    return count
