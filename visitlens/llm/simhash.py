@@ -15,11 +15,11 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.llm.components import connected_components
-from visitlens.llm.shared import row_key, saved
+from visitlens.llm.shared import partitions, row_key, saved
 
 MAX_BITS = 3
 #: Shingles whose bits are counted at a time.
@@ -88,13 +88,19 @@ def _neighbours(prints: DataFrame, part_bits: int = 16) -> DataFrame:
         flips = F.array(*[signed(x) for x in [0, *(1 << i for i in range(64))] if not x & own])
         return F.transform(flips, lambda flip: F.xxhash64(F.lit(part), masked.bitwiseXOR(flip)))
 
-    variants = prints.select("fingerprint", F.explode(F.concat(*[keys(part) for part in range(64 // part_bits)])).alias("variant"))
-    met = (
-        variants.groupBy("variant")
-        .agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
+    variants = prints.select(
+        "fingerprint",
+        F.explode(F.concat(*[keys(part) for part in range(64 // part_bits)])).alias("variant"),
+    )
+    group = Window.partitionBy("variant")
+    return (
+        variants.withColumns(
+            {"low": F.min("fingerprint").over(group), "high": F.max("fingerprint").over(group)}
+        )
         .where("low <> high")
+        .select("fingerprint")
+        .distinct()
     )
-    return variants.join(met.select("variant"), "variant").select("fingerprint").distinct()
 
 
 def fingerprint_links(prints: DataFrame) -> DataFrame:
@@ -127,20 +133,11 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     far = prints.where(F.bit_count("fingerprint") % 2 == 1).select(
         "fingerprint", F.explode(pairs).alias("variant"), F.lit(False).alias("near")
     )
-    variants = near.union(far)
-    centres = (
-        variants.groupBy("variant")
-        .agg(
-            F.min(F.when(F.col("near"), F.col("fingerprint"))).alias("centre"),
-            F.min("fingerprint").alias("low"),
-            F.max("fingerprint").alias("high"),
-        )
-        .where("centre IS NOT NULL AND low <> high")
-        .select("variant", "centre")
-    )
+    centre = F.min(F.when(F.col("near"), F.col("fingerprint"))).over(Window.partitionBy("variant"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("centre")))
     return (
-        variants.join(centres, "variant")
+        near.union(far)
+        .withColumn("centre", centre)
         .where(distance.between(1, MAX_BITS))
         .select(F.col("fingerprint").alias("a"), F.col("centre").alias("b"))
         .distinct()
@@ -167,8 +164,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     distinct = saved(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints"
     )
-    close = saved(_neighbours(distinct.select("fingerprint")), "close-fingerprints")
-    groups = connected_components(fingerprint_links(close))
+    # Each row grows into hundreds, so few small files would keep few tasks busy.
+    spread = lambda df: df.select("fingerprint").repartition(partitions(docs), "fingerprint")
+    close = saved(_neighbours(spread(distinct)), "close-fingerprints")
+    groups = connected_components(fingerprint_links(spread(close)))
     labels = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     labels = labels.withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = labels.groupBy("component").agg(F.min("first_id").alias("component_id"))
