@@ -119,7 +119,7 @@ def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def near_lines(lines: DataFrame, max_edits: int, crowd: int = 1000) -> DataFrame:
+def near_lines(lines: DataFrame, max_edits: int, crowd: int = 30) -> DataFrame:
     """Pairs (``line``, ``other``) of different texts within ``max_edits`` edits.
 
     ``lines`` has ``line`` (a hash of the text) and ``text``, and may repeat
