@@ -130,6 +130,8 @@ def near_lines(lines: DataFrame, max_edits: int, crowd: int = 30) -> DataFrame:
     """
     texts = lines.select("line", F.lit(0).cast("long").alias("context"), "text")
     candidates = None
+    # The tables of shared segments and candidate lines grow with the corpus, so their
+    # joins are merge joins at every size.
     while True:
         segments = _segments(texts, max_edits)
         shared = saved(
@@ -140,7 +142,9 @@ def near_lines(lines: DataFrame, max_edits: int, crowd: int = 30) -> DataFrame:
             "shared-segments",
         )
         members = saved(
-            segments.select("segment", "own", "line", "divisible").join(shared, "segment").distinct(),
+            segments.select("segment", "own", "line", "divisible")
+            .join(shared.hint("merge"), "segment")
+            .distinct(),
             "segment-members",
         )
         crowded = saved(
@@ -170,7 +174,7 @@ def near_lines(lines: DataFrame, max_edits: int, crowd: int = 30) -> DataFrame:
     candidates = saved(candidates.distinct(), "line-candidates")
     wanted = candidates.select("line").union(candidates.select("other")).distinct()
     texts = saved(
-        lines.join(wanted, "line").dropDuplicates(["line"]).select("line", "text"), "candidate-lines"
+        lines.join(wanted.hint("merge"), "line").dropDuplicates(["line"]).select("line", "text"), "candidate-lines"
     )
     both = (
         candidates.join(texts, "line")
