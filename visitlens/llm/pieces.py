@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -93,10 +92,15 @@ class Vocabulary:
         last: list[str | None] = [None]
         before, results = "", []
         for word in words:
-            shared = len(commonprefix((before, word)))
+            shared = 0
+            for x, y in zip(before, word):
+                if x != y:
+                    break
+                shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                # Only one piece fits, and most are short.
+                for start in range(end - 1, max(0, end - longest) - 1, -1):
                     piece = word[start:end]
                     if piece in ids or start == end - 1:
                         left = last[start]
@@ -178,7 +182,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model)
-        for batch in (part for whole in batches for part in by_size(whole)):
+        for batch in (part for whole in batches for part in by_size(whole, most=1 << 24)):
             texts = pc.fill_null(batch.column(0), "")
             ids, counts = vocabulary.encode(texts)
             edges = np.concatenate([[0], np.cumsum(counts)])
