@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +28,25 @@ from pyspark.sql import functions as F
 from visitlens.llm.shared import by_size, partitions, saved
 
 FIT, MIX, HELD_OUT = 0, 1, 2
-BLOCK = "block bigint, role int, docs binary, sizes binary, words binary, hashes binary"
+BLOCK = "block bigint, role int, tokens bigint, docs binary, sizes binary, words binary, hashes binary"
 #: Blocks whose requests one task adds up at a time, on average.
 SHARE = 4
 #: Steps of a doubling in which probabilities are grouped to learn the weights.
 STEPS = 8
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, compressed."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """Blocks of documents of one role: ids, words per document, word numbers, word hashes.
 
@@ -65,7 +78,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
                     [
                         pa.array([number], pa.int64()),
                         pa.array([role], pa.int32()),
-                        *(pa.array([x.tobytes()], pa.binary()) for x in arrays),
+                        pa.array([len(numbers)], pa.int64()),
+                        *(pa.array([_packed(x)], pa.binary()) for x in arrays),
                     ],
                     [part.split()[0] for part in BLOCK.split(", ")],
                 )
@@ -78,11 +92,11 @@ class Block:
     """A block's words and pairs as keys, ready to be asked for and looked up."""
 
     def __init__(self, row: dict) -> None:
-        self.docs = np.frombuffer(row["docs"], np.int64)
-        self.sizes = np.frombuffer(row["sizes"], np.int64)
+        self.docs = _unpacked(row["docs"], np.int64)
+        self.sizes = _unpacked(row["sizes"], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.words = np.frombuffer(row["words"], np.uint32)
-        hashes = np.frombuffer(row["hashes"], np.uint64)
+        self.words = _unpacked(row["words"], np.uint32)
+        hashes = _unpacked(row["hashes"], np.uint64)
         before = np.zeros_like(self.words)
         before[1:] = self.words[:-1]
         before[self.starts] = 0
@@ -117,6 +131,7 @@ def _totals(blocks: DataFrame, shares: int) -> DataFrame:
     distinct training words.
     """
     width = (1 << 64) // shares + 1
+    zero = np.uint64(0)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,22 +146,23 @@ def _totals(blocks: DataFrame, shares: int) -> DataFrame:
                         pa.array(range(shares), pa.int64()),
                         pa.array([row["block"]] * shares, pa.int64()),
                         pa.array([row["role"]] * shares, pa.int32()),
-                        pa.array([block.keys[a:b].tobytes() for a, b in slices], pa.binary()),
-                        pa.array([counts[a:b].tobytes() for a, b in slices], pa.binary()),
+                        pa.array([_packed(np.diff(block.keys[a:b], prepend=zero)) for a, b in slices], pa.binary()),
+                        pa.array([_packed(counts[a:b]) for a, b in slices], pa.binary()),
                     ],
                     ["share", "block", "role", "keys", "counts"],
                 )
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]])
+        # The sorted keys are sent as their differences.
+        keys = [np.cumsum(_unpacked(x.as_py(), np.uint64)) for x in table["keys"]]
+        counts = np.concatenate([_unpacked(x.as_py(), np.uint32) for x in table["counts"]])
         role = np.repeat(table["role"].to_numpy(), [len(x) for x in keys])
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         fit = np.bincount(at[role == FIT], counts[role == FIT], len(distinct))
         every = fit + np.bincount(at[role == MIX], counts[role == MIX], len(distinct))
         known = int(np.count_nonzero(every[distinct & np.uint64(1) == 0]))
         ends = np.cumsum([len(x) for x in keys])[:-1]
-        pieces = lambda totals: [x.tobytes() for x in np.split(totals[at].astype(np.int64), ends)]
+        pieces = lambda totals: [_packed(x) for x in np.split(totals[at].astype(np.int64), ends)]
         return pa.table(
             {
                 "share": table["share"],
@@ -166,7 +182,7 @@ def _totals(blocks: DataFrame, shares: int) -> DataFrame:
 def _looked_up(block: pa.Table, totals: pa.Table, column: str) -> tuple[Block, tuple]:
     found = Block(block.to_pylist()[0])
     parts = totals.sort_by("share")[column].to_pylist()
-    return found, found.found(np.concatenate([np.frombuffer(x, np.int64) for x in parts]))
+    return found, found.found(np.concatenate([_unpacked(x, np.int64) for x in parts]))
 
 
 def _level(before: np.ndarray) -> np.ndarray:
@@ -218,19 +234,18 @@ def score_documents(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataF
     blocks = saved(
         _blocks(docs.select("text", F.col("doc_id").cast("long").alias("__doc"), role.alias("__role"))),
         "word-blocks",
-        "zstd",
     )
     sizes = {
         row["role"]: (row["blocks"], row["tokens"])
         for row in blocks.groupBy("role")
-        .agg(F.count(F.lit(1)).alias("blocks"), F.sum(F.octet_length("words") / 4).alias("tokens"))
+        .agg(F.count(F.lit(1)).alias("blocks"), F.sum("tokens").alias("tokens"))
         .collect()
     }
     n_blocks = sum(n for n, _ in sizes.values())
     fit_tokens = max(sizes.get(FIT, (0, 0))[1], 1)
     train_tokens = int(fit_tokens * (FIT in sizes) + sizes.get(MIX, (0, 0))[1])
     shares = max(partitions(docs), n_blocks // SHARE)
-    totals = saved(_totals(blocks, shares), "word-totals", "zstd")
+    totals = saved(_totals(blocks, shares), "word-totals")
     known = (
         totals.groupBy("share").agg(F.max("known").alias("known")).agg(F.sum("known")).first()[0] or 0
     )
@@ -251,7 +266,11 @@ def score_documents(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataF
     mixing = blocks.where(F.col("role") == MIX)
     seen = (
         mixing.groupBy("block")
-        .cogroup(totals.join(mixing.select("block"), "block", "left_semi").groupBy("block"))
+        .cogroup(
+            totals.select("share", "block", "fit")
+            .join(mixing.select("block"), "block", "left_semi")
+            .groupBy("block")
+        )
         .applyInArrow(grouped, "level bigint, pair bigint, word bigint, n bigint")
         .groupBy("level", "pair", "word")
         .agg(F.sum("n").alias("n"))
@@ -288,7 +307,7 @@ def score_documents(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataF
 
     return (
         blocks.groupBy("block")
-        .cogroup(totals.groupBy("block"))
+        .cogroup(totals.select("share", "block", "all").groupBy("block"))
         .applyInArrow(
             scored,
             "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
