@@ -68,6 +68,8 @@ def _chunks(docs: DataFrame) -> DataFrame:
             columns: list[list[np.ndarray]] = [[], [], [], [], []]
             for place, text in enumerate(batch.column(0)):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
+                if not data:
+                    continue
                 edges = cuts(data)
                 if len(edges) < 3:
                     edges = edges[[0, -1, -1]]
@@ -152,11 +154,11 @@ def passage_dedup(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
             columns[at] = pa.array(texts, batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "__changed"])
 
-    spans = repeated_spans(docs).withColumnRenamed("row", "__row")
+    spans = repeated_spans(docs).withColumnsRenamed({"row": "__row", "spans": "__spans"})
     joined = (
         docs.withColumn("__row", row_key("doc_id", "text"))
         .join(spans.hint("shuffle_hash"), "__row", "left")
-        .select(*docs.columns, "spans")
+        .select(*docs.columns, "__spans")
     )
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     cut = joined.mapInArrow(run, f"{kinds}, __changed boolean").where("NOT __changed OR text <> ''")
