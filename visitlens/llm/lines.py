@@ -41,11 +41,13 @@ def edit_distance_within(longer: Column, shorter: Column, limit: int) -> Column:
         rises = down.bitwiseOR(F.bitwise_not(flat.bitwiseOR(up)).bitwiseAND(long(band)))
         falls = flat.bitwiseAND(up)
         below = right(flat, F.lit(1))
-        return F.struct(
+        following = F.struct(
             falls.bitwiseOR(F.bitwise_not(below.bitwiseOR(rises)).bitwiseAND(long(band))).alias("up"),
             below.bitwiseAND(rises).alias("down"),
             (state["score"] + 1 - right(flat, F.lit(limit)).bitwiseAND(long(1))).alias("score"),
         )
+        # Leaving the diagonal can win back no more than the difference in length.
+        return F.when(state["score"] > 2 * limit, state).otherwise(following)
 
     start = F.struct(
         long(band & ~((1 << limit) - 1)).alias("up"), long(0).alias("down"), long(0).alias("score")
