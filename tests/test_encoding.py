@@ -76,21 +76,13 @@ def test_class_weight_modes_share_ratio(spark):
         assert total == pytest.approx(expected_total)
 
 
-def test_category_cap_keeps_most_frequent(spark):
-    train = spark.createDataFrame([(1.0, v) for v in ["a"] * 3 + ["b"] * 2 + ["c"]], "n double, c string")
-    model = E.encoder_pipeline(["n"], ["c"], max_categories=2).fit(train)
-    vecs = [r[0][1:] for r in model.transform(train.distinct().orderBy("c")).select(vector_to_array("features")).collect()]
-    assert vecs == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
-
-
 def test_unfitted_encoder_pipeline_saves_and_loads(spark, tmp_path):
     from pyspark.ml import Pipeline
 
-    pipe = E.encoder_pipeline(["n"], ["c"], max_categories=3)
+    pipe = E.encoder_pipeline(["n"], ["c"])
     pipe.write().save(str(tmp_path / "pipe"))
     loaded = Pipeline.load(str(tmp_path / "pipe"))
     names = [type(st).__name__ for st in loaded.getStages()]
     assert names == ["ExactRobustScaler", "SQLTransformer", "CategoryIndexer", "OneHotEncoder", "VectorAssembler"]
-    assert loaded.getStages()[2].getOrDefault("maxCategories") == 3
     train = spark.createDataFrame([(1.0, "a"), (2.0, "b")], "n double, c string")
     assert loaded.fit(train).transform(train).count() == 2

@@ -89,3 +89,10 @@ def test_parse_visit_date_and_calendar(spark):
     rows = df.select(day, month, weekday, dom).collect()
     assert tuple(rows[0]) == (datetime.date(2022, 9, 19), 9, 0, 19)
     assert all(tuple(r) == (None, None, None, None) for r in rows[1:])
+
+
+def test_visit_hour_rejects_a_trailing_newline(spark):
+    from visitlens.functions.expressions import visit_hour
+
+    df = spark.createDataFrame([("10:15:00\n",), ("10:15:00",)], "t string")
+    assert [r[0] for r in df.select(visit_hour("t")).collect()] == [None, 10]

@@ -88,7 +88,7 @@ def resolution_class(
 
 
 # hours:minutes:seconds, each one or two ASCII digits.
-_TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def visit_hour(visit_time) -> Column:

@@ -95,7 +95,7 @@ def feature_auc(df: DataFrame, features: Sequence[str], label: str = "target") -
         F.sum("neg").cast("bigint").alias("negatives"),
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_credit"),
     )
-    auc = F.col("_credit") / (F.col("positives") * F.col("negatives"))
+    auc = F.col("_credit") / (F.col("positives").cast("double") * F.col("negatives").cast("double"))
     return out.select(
         "feature",
         "positives",

@@ -49,8 +49,8 @@ class TrainingConfig:
     """Learner settings."""
 
     logistic_c: float = 1.0
-    logistic_max_iter: int = 100
-    logistic_tol: float = 1e-4
+    logistic_max_iter: int = 1000
+    logistic_tol: float = 1e-6
     tree_depth: int = 6
     tree_count: int = 20
     tree_step: float = 0.1
@@ -58,8 +58,6 @@ class TrainingConfig:
     folds: int = 4
     parallel_fits: int = 8
     class_weighting: str = "balanced"
-    # Most frequent categories one-hot encoded per feature; 0 keeps every training value.
-    max_categories: int = 0
     model_name: str = "Target action prediction model"
     author: str = "visitlens"
     version: int = 1
@@ -95,7 +93,7 @@ def fit_candidate(train: DataFrame, name: str, cfg: TrainingConfig = TrainingCon
     """Fit encoders, class weights and the classifier on ``train``."""
     weight, weight_total = class_weight_column(train, LABEL, cfg.class_weighting)
     weighted = train.withColumn(WEIGHT, weight).withColumn(LABEL, F.col(LABEL).cast("double"))
-    stages = encoder_stages(NUMERIC_FEATURES, CATEGORICAL_FEATURES, max_categories=cfg.max_categories) + [
+    stages = encoder_stages(NUMERIC_FEATURES, CATEGORICAL_FEATURES) + [
         make_classifier(name, weight_total, cfg)
     ]
     return Pipeline(stages=stages).fit(weighted)

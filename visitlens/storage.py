@@ -60,6 +60,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Where the files of a parquet table lie and the pattern of their names.
+
+    A table is one file of that name or a folder of part files.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    p, fs = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path, "*.parquet"
+    return folder, f"{name}.parquet"
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (none when it does not exist)."""
     p, fs = _fs(spark, path)
