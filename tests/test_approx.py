@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from visitlens.config import FeatureConfig
-from visitlens.operators import approx as A
 from visitlens.operators import categories as C
 from visitlens.operators import outliers as O
 from visitlens.plans import jobs
@@ -18,7 +17,7 @@ def test_approx_top_k_bounds(spark, medium_dir):
     cols = [c for c in cfg.list_columns if c != "geo_city"]
     pairs = C.counted_values(sessions, cols, cfg)
     exact = {(r["column_name"], r["value"]): r["n"] for r in C.value_counts(sessions, cols, cfg).collect()}
-    got = A.approx_top_k_values(pairs, {c: cfg.top_k(c) for c in cols}, 0.0005).collect()
+    got = C.approx_top_k_values(pairs, {c: cfg.top_k(c) for c in cols}).collect()
     for c in cols:
         listed = {r["value"]: r["n"] for r in got if r["column_name"] == c}
         k = cfg.top_k(c)
@@ -31,11 +30,12 @@ def test_approx_top_k_bounds(spark, medium_dir):
                 assert v in listed
 
 
-def test_approx_top_k_with_tiny_summaries(spark):
+def test_approx_top_k_with_tiny_sketches(spark):
     rows = [("x", f"v{i % 50}") for i in range(5000)] + [("x", "hot")] * 3000
     pairs = spark.createDataFrame(rows, "column_name string, value string").repartition(4)
-    est = {r["value"]: r["n"] for r in A.approx_value_counts(pairs, 0.05).collect()}
-    assert 3000 - 0.05 * 8000 <= est["hot"] <= 3000
+    top = C.approx_top_k_values(pairs, {"x": 1}, tracked=40).collect()
+    assert [r["value"] for r in top] == ["hot"]
+    assert abs(top[0]["n"] - 3000) <= 3.5 / 40 * 8000
 
 
 def test_approx_quantile_rank_error(spark, medium_dir):

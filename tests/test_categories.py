@@ -1,5 +1,6 @@
 """Category counting, top-k, cumulative share and bucketing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from visitlens.config import FeatureConfig
@@ -52,3 +53,26 @@ def test_value_counts_skip_null_places_but_count_not_set(spark):
     assert got[("device_brand", "(not set)")] == 1
     assert ("device_brand", None) not in got
     assert got[("geo_city", "Kazań")] == 1 and got[("geo_city", " Kazań")] == 1
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_running_share_of_many_values(spark, reuse):
+    c = spark.range(100_000).select(
+        F.lit("geo_city").alias("column_name"),
+        F.format_string("v%d", "id").alias("value"),
+        (F.col("id") % 7 + 1).alias("n"),
+    )
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        ranked = C.cumulative_share(c)
+        ranks, last, total = ranked.agg(F.count_distinct("rank"), F.max("rank"), F.max("running_n")).first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert (ranks, last) == (100_000, 100_000)
+    assert total == c.agg(F.sum("n")).first()[0]
+
+
+def test_top_k_limits_rows_before_the_shuffle(spark, capsys):
+    C.top_k_values(counts(spark, [("x", "a", 3), ("y", "b", 1)]), {"x": 2, "y": 1}).explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out

@@ -74,3 +74,8 @@ def test_cross_validation_rows(planted):
     cv = TR.cross_validate(stratified_folds(planted), TR.CANDIDATES, CFG).collect()
     assert len(cv) == 8 and sum(r["held_out"] for r in cv) == 2 * 600
     assert all(0.0 <= r["auc"] <= 1.0 for r in cv)
+
+
+def test_logistic_fit_must_converge(planted):
+    with pytest.raises(TR.NotConvergedError):
+        TR.fit_candidate(planted, "logistic_regression", TR.TrainingConfig(logistic_max_iter=2))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.config import CAMPAIGN_COLUMNS, LIST_COLUMNS, FeatureConfig
+from visitlens.storage import work_dir
 
 
 def fill_campaign_nulls(df: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
@@ -74,10 +75,15 @@ def ranked_running_sum(df: DataFrame, order: list, value: str, partitions: int |
 
     A prefix sum that never gathers the table into one task: rows are
     range-partitioned on the order, summed within each range, and shifted
-    by the totals of the earlier ranges (one row per range, broadcast).
+    by the totals of the earlier ranges (one row per range, broadcast). The
+    ranges come from a sample, so the rows are written with their range number
+    once and both steps read the same ranges.
     """
-    partitions = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
+    spark = df.sparkSession
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    path = work_dir(spark, "ranges")
+    df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = ranged.withColumn("_local_n", F.sum(value).over(local)).withColumn(
         "_local_rank", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
@@ -100,19 +106,38 @@ def top_k_values(counts: DataFrame, k: Mapping[str, int]) -> DataFrame:
     """The ``k[column]`` most frequent values per column, ranked from 1.
 
     Ties are broken by value ascending (binary order), so the list is
-    deterministic. The filter on the rank lets Spark keep at most k rows per
-    column in each task before the final ranking.
+    deterministic. The filter on the largest k, a literal, lets Spark keep at
+    most that many rows per column in each task before the final ranking.
     """
     sizes = F.create_map(*[x for c, n in k.items() for x in (F.lit(c), F.lit(n))])
     w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
     ranked = counts.where(F.col("column_name").isin(list(k))).withColumn(
         "rank", F.row_number().over(w)
     )
-    return ranked.where(F.col("rank") <= sizes[F.col("column_name")]).select(
+    within = (F.col("rank") <= max(k.values())) & (F.col("rank") <= sizes[F.col("column_name")])
+    return ranked.where(within).select(
         "column_name", F.col("rank").cast("int").alias("rank"), "value", "n"
     )
 
 
+def approx_top_k_values(pairs: DataFrame, k: Mapping[str, int], tracked: int = 10_000) -> DataFrame:
+    """Top-k per column of ``(column_name, value)`` pairs, with estimated counts.
+
+    Each column is condensed into one sketch of at most ``tracked`` values, so
+    the shuffle does not grow with the number of distinct values. A count is off
+    by at most about ``3.5 / tracked`` of the column's rows.
+    """
+    sketches = pairs.groupBy("column_name").agg(
+        F.call_function(
+            "approx_top_k", F.col("value"), F.lit(max(k.values())), F.lit(tracked)
+        ).alias("top")
+    )
+    estimated = sketches.select("column_name", F.explode("top").alias("top")).select(
+        "column_name", F.col("top.item").alias("value"), F.col("top.count").alias("n")
+    )
+    return top_k_values(estimated, k)
+
+
 def cumulative_share(counts: DataFrame, share: str = "0.9") -> DataFrame:
     """Values ranked by frequency with running count and share.
 

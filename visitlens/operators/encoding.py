@@ -66,6 +66,12 @@ def feature_roles(schema: T.StructType, exclude: Sequence[str] = ID_COLUMNS + (L
     return [(n, role, i) for i, (n, role) in enumerate(ordered)]
 
 
+def feature_columns(schema: T.StructType, exclude: Sequence[str] = ()) -> tuple[list[str], list[str]]:
+    """The numeric and the categorical features of a table, each in vector order."""
+    roles = feature_roles(schema, (*ID_COLUMNS, LABEL, *exclude))
+    return [n for n, role, _ in roles if role == "numeric"], [n for n, role, _ in roles if role != "numeric"]
+
+
 def quartile_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, float | None]]:
     """Minimum, q25, median and q75 of each column, nulls skipped, in one job.
 

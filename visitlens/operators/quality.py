@@ -74,14 +74,17 @@ def column_quality_report(tables: dict[str, DataFrame], cfg: FeatureConfig = Fea
 def duplicate_sessions(sessions: DataFrame) -> DataFrame:
     """Visit ids on more than one row, with the number of different full rows.
 
-    Whole rows are grouped first (nulls equal to nulls), which collapses
-    exact repeats map-side; the second grouping counts rows and variants per id.
+    Repeated ids are found first, from the id column alone. Only their rows are
+    then grouped whole (nulls equal to nulls) and counted per id.
     """
-    full = sessions.groupBy(*[F.col(f"`{c}`") for c in sessions.columns]).agg(F.count("*").alias("n"))
+    repeated = sessions.groupBy("session_id").agg(F.count("*").alias("n")).where("n > 1")
+    same_id = sessions["session_id"].eqNullSafe(repeated["session_id"])
+    suspects = sessions.join(repeated, same_id, "left_semi")
+    full = suspects.groupBy(*[F.col(f"`{c}`") for c in sessions.columns]).agg(F.count("*").alias("n"))
     per_id = full.groupBy("session_id").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count("*").cast("bigint").alias("distinct_rows")
     )
-    return per_id.where(F.col("rows") > 1)
+    return per_id
 
 
 def orphan_hits(sessions: DataFrame, hits: DataFrame) -> DataFrame:

@@ -103,6 +103,18 @@ def session_rollup(hits: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> Dat
     )
 
 
+def session_flags(hits: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """``target`` and ``is_car_page`` of each visit, in one aggregate."""
+    return (
+        hits.where(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(
+            F.max(conversion_flag("event_action", cfg.goal_actions)).cast("int").alias("target"),
+            F.max(car_page_flag("hit_page_path", cfg.car_page_pattern).cast("int")).alias("is_car_page"),
+        )
+    )
+
+
 def session_label(hits: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """``target`` 1 when any hit of the visit is a goal action."""
     return (

@@ -265,11 +265,6 @@ def build_training_table(
     return drop_outliers(labelled, state.thresholds), state
 
 
-def training_schema(sessions: DataFrame, hits: DataFrame, cfg: FeatureConfig = FeatureConfig()):
-    """Schema of the training table, derived from the plan without running a job."""
-    return labelled_features(sessions, hits, {}, cfg).schema
-
-
 def require_rows(table: DataFrame) -> DataFrame:
     """Fail with a clear error when the training table is empty."""
     if table.isEmpty():

@@ -23,7 +23,7 @@ from visitlens.plans import features as FT
 from visitlens.plans import reports as RP
 from visitlens.sources.readers import read_hits, read_sessions, tables
 from visitlens.sources.schemas import HIT_FEATURE_COLUMNS
-from visitlens.storage import checkpoint_root, new_version, stable_dir, work_dir
+from visitlens.storage import checkpoint_root, new_export, work_dir
 
 CFG = FeatureConfig()
 
@@ -240,12 +240,10 @@ def top_k_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_k_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-k lists from bounded-size frequency summaries (count error at most 0.05%)."""
-    from visitlens.operators.approx import approx_top_k_values as approx_top_k
-
+    """Top-k lists from bounded-size frequency sketches (count error at most 0.05%)."""
     columns = [c for c in CFG.list_columns if c != "geo_city"]
     pairs = C.counted_values(_t(spark, data_dir)["sessions"], columns, CFG)
-    return approx_top_k(pairs, {c: CFG.top_k(c) for c in columns}, 0.0005)
+    return C.approx_top_k_values(pairs, {c: CFG.top_k(c) for c in columns})
 
 
 def city_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,25 +367,25 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows are read back from the written table, so later actions on the
     result start from storage instead of re-running the rollup. An empty
-    table fails with a clear error after the write, which costs no extra pass.
+    table fails with a clear error, and no state is saved for it.
     """
     table, state = learn_feature_state(spark, data_dir)
     out = work_dir(spark, "training")
-    state.save(spark, f"{out}/feature_state")
     table.write.mode("errorifexists").parquet(f"{out}/table")
-    return FT.require_rows(spark.read.parquet(f"{out}/table"))
+    stored = FT.require_rows(spark.read.parquet(f"{out}/table"))
+    state.save(spark, f"{out}/feature_state")
+    return stored
 
 
 def export_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the training table as a new version that supersedes earlier exports.
 
-    Each export is a new folder under ``exports/training_features`` of the
-    shared folder; the newest complete one is the current export
-    (:func:`visitlens.storage.latest_version`). Earlier exports are left in
-    place, never deleted.
+    ``current_export(spark, "training_features")`` of :mod:`visitlens.storage`
+    gives the folder of the newest complete export. Earlier exports are left
+    in place, never deleted.
     """
     table, _ = learn_feature_state(spark, data_dir)
-    out = new_version(stable_dir(spark, "exports/training_features"))
+    out = new_export(spark, "training_features")
     table.write.mode("errorifexists").parquet(out)
     return FT.require_rows(spark.read.parquet(out))
 
@@ -405,16 +403,12 @@ def prepare_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def _labelled_rollup(t: dict[str, DataFrame]) -> DataFrame:
-    rollup = R.session_rollup(t["hits"], CFG)
-    return t["sessions"].join(rollup, "session_id", "inner")
-
-
 def conversion_by_source_and_item_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rate per bucketed traffic source and whether a car page was seen."""
     t = _t(spark, data_dir)
     lists = C.learn_lists(t["sessions"], CFG)
-    return RP.conversion_by_source_and_item_view(_labelled_rollup(t), lists, CFG)
+    flagged = t["sessions"].join(R.session_flags(t["hits"], CFG), "session_id", "inner")
+    return RP.conversion_by_source_and_item_view(flagged, lists, CFG)
 
 
 def conversion_by_hour_and_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

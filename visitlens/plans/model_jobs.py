@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,59 +21,41 @@ from visitlens.config import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from visitlens.operators import encoding as E
 from visitlens.operators import metrics as M
 from visitlens.operators import sampling as S
+from visitlens.operators.rollup import session_label
 from visitlens.plans import features as FT
 from visitlens.plans import training as TR
 from visitlens.plans.jobs import CFG, learn_feature_state
-from visitlens.sources.readers import tables
-from visitlens.storage import latest_version, new_version, stable_dir, work_dir
+from visitlens.sources.readers import read_hits, read_sessions, tables
+from visitlens.storage import latest_version, new_export, new_version, stable_dir, work_dir
 
 log = logging.getLogger(__name__)
 TRAIN = TR.TrainingConfig()
-
-
-ROWS_PER_PARTITION = 100_000
+#: Raise it when a change of features or learners puts saved models out of date.
+MODEL_VERSION = 2
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, cached for iterative learners.
-
-    Learners run one job per iteration, so the partition count is sized by
-    the data: about ``ROWS_PER_PARTITION`` rows each, at most one per core of
-    the cluster. Small tables then pay little per-task overhead per
-    iteration, and large ones use every core.
-    """
-    spark = df.sparkSession
-    out = f"{work_dir(spark, name)}/table"
+    """``df`` written to the shared folder and read back; fails if it has no rows."""
+    out = f"{work_dir(df.sparkSession, name)}/table"
     df.write.mode("errorifexists").parquet(out)
-    stored = spark.read.parquet(out)
-    rows = stored.count()
-    if rows == 0:
-        raise FT.NoTrainingRowsError(
-            "no training row remains: every labelled visit is at or above an outlier threshold"
-        )
-    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PARTITION)))
-    if stored.rdd.getNumPartitions() != parts:
-        stored = stored.repartition(parts)
-    return stored.cache()
-
-
-def _stored_training_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FT.FeatureState]:
-    """The training table written to the shared folder and read back."""
-    table, state = learn_feature_state(spark, data_dir)
-    return _stored(table, "training"), state
+    return FT.require_rows(df.sparkSession.read.parquet(out))
 
 
-# ---------------------------------------------------------------- encoding
+@contextmanager
+def _cached(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` stored, and cached while learners go over it again and again.
 
+    Its partitions are the file splits, which ``spark.sql.files.maxPartitionBytes``
+    and ``spark.sql.files.minPartitionNum`` control.
+    """
+    stored = _stored(df, name).cache()
+    try:
+        yield stored
+    finally:
+        stored.unpersist()
 
-def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model feature of the training table routed to scaling or one-hot encoding.
 
-    Only the table's schema is needed, which the plan gives without a job.
-    """
-    t = tables(spark, data_dir)
-    rows = E.feature_roles(FT.training_schema(t["sessions"], t["hits"], CFG))
-    return spark.createDataFrame(rows, "feature string, role string, position int")
+# ---------------------------------------------------------------- encoding
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +74,12 @@ def one_hot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring row encoded as one vector (as an array of doubles)."""
-    table, state = _stored_training_table(spark, data_dir)
+    table, state = learn_feature_state(spark, data_dir)
+    table = _stored(table, "training")
     t = tables(spark, data_dir)
     scoring = FT.build_scoring_table(t["new_sessions"], t["new_hits"], state, CFG)
-    encoder = E.encoder_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES).fit(table)
-    return encoder.transform(scoring).select(
-        "session_id", F.col("features").alias("_v")
-    ).select("session_id", __import__("pyspark.ml.functions", fromlist=["x"]).vector_to_array("_v").alias("features"))
+    encoder = E.encoder_pipeline(*E.feature_columns(table.schema)).fit(table)
+    return encoder.transform(scoring).select("session_id", vector_to_array("features").alias("features"))
 
 
 # ---------------------------------------------------------------- sampling and weights
@@ -131,41 +114,52 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced L2 logistic regression fitted on the training table, with its scores."""
-    table, _ = _stored_training_table(spark, data_dir)
-    return TR.fit_and_score(table, "logistic_regression", TRAIN)
+    table, _ = learn_feature_state(spark, data_dir)
+    with _cached(table, "training") as stored:
+        return TR.fit_and_score(stored, "logistic_regression", TRAIN)
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced gradient-boosted trees of depth 6 fitted on the training table, with scores."""
-    table, _ = _stored_training_table(spark, data_dir)
-    return TR.fit_and_score(table, "boosted_trees", TRAIN)
+    table, _ = learn_feature_state(spark, data_dir)
+    with _cached(table, "training") as stored:
+        return TR.fit_and_score(stored, "boosted_trees", TRAIN)
+
+
+def _folds(table: DataFrame, cfg: TR.TrainingConfig) -> DataFrame:
+    """The training table, stored first as the ranking reads it twice, with its folds."""
+    return S.stratified_folds(_stored(table, "training"), cfg.folds, LABEL, cfg.seed)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC-AUC per fold for each candidate, encoders refitted inside each fold."""
     table, _ = learn_feature_state(spark, data_dir)
-    folded = _stored(S.stratified_folds(table, TRAIN.folds, LABEL, TRAIN.seed), "folds")
-    return TR.cross_validate(folded, TR.CANDIDATES, TRAIN)
+    with _cached(_folds(table, TRAIN), "folds") as folded:
+        return TR.cross_validate(folded, TR.CANDIDATES, TRAIN)
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate fitted on the 70% part of a stratified split and scored on the rest."""
     table, _ = learn_feature_state(spark, data_dir)
-    split = _stored(S.stratified_holdout(table, "0.3", LABEL, TRAIN.seed), "holdout")
-    return TR.holdout_evaluation(split, TR.CANDIDATES, TRAIN)
+    split = S.stratified_holdout(_stored(table, "training"), "0.3", LABEL, TRAIN.seed)
+    with _cached(split, "holdout") as stored:
+        return TR.holdout_evaluation(stored, TR.CANDIDATES, TRAIN)
 
 
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Identity of the input files: path, size and modification time of each."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        for st in fs.globStatus(path) or []:
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+    """Identity of all data files under ``paths``: path, size and modification time of each."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    n, mixed = files.agg(
+        F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    ).first()
+    return hashlib.sha1(f"{n}:{mixed}".encode()).hexdigest()[:16]
+
+
+def _select_and_fit(
+    table: DataFrame, state: FT.FeatureState, cfg: TR.TrainingConfig
+) -> tuple[DataFrame, TR.ModelBundle]:
+    with _cached(_folds(table, cfg), "folds") as folded:
+        return TR.train_conversion_model(folded.drop("fold"), folded, state.to_json(), cfg)
 
 
 def train_and_save(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
@@ -175,40 +169,28 @@ def train_and_save(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     holds a complete bundle.
     """
     table, state = learn_feature_state(spark, data_dir)
-    folded = _stored(S.stratified_folds(table, TRAIN.folds, LABEL, TRAIN.seed), "folds")
-    summary, bundle = TR.train_conversion_model(folded.drop("fold"), folded, state.to_json(), TRAIN)
+    summary, bundle = _select_and_fit(table, state, TRAIN)
     path = new_version(model_path(spark, data_dir))
     bundle.save(spark, path)
     summary.coalesce(1).write.mode("errorifexists").json(f"{path}/summary")
     return summary, path
 
 
-def _code_fingerprint() -> str:
-    """Identity of the library code and learner settings that produce a model."""
-    import pathlib
-
-    import visitlens
-
-    digest = hashlib.sha1(repr(TRAIN).encode())
-    for src in sorted(pathlib.Path(visitlens.__file__).parent.rglob("*.py")):
-        digest.update(src.read_bytes())
-    return digest.hexdigest()[:12]
-
-
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Registry folder of the models for these training logs and this code.
+    """Registry folder of the models for these training logs and settings.
 
     Each training run adds a version folder; the newest complete one is used.
     """
     base = data_dir.rstrip("/")
     key = _fingerprint(spark, [f"{base}/sessions.parquet", f"{base}/hits.parquet"])
-    return stable_dir(spark, f"models/{key}-{_code_fingerprint()}")
+    settings = hashlib.sha1(repr((MODEL_VERSION, TRAIN, CFG)).encode()).hexdigest()[:12]
+    return stable_dir(spark, f"models/{key}-{settings}")
 
 
 def ensure_bundle(spark: SparkSession, data_dir: str) -> TR.ModelBundle:
     """The newest saved bundle for the training logs of ``data_dir``, training one if absent.
 
-    Bundles are keyed by the identity of the training files and the code, so
+    Bundles are keyed by the identity of the training files and the settings, so
     a model is trained once per version of the logs and reused by every
     scoring run.
     """
@@ -230,20 +212,33 @@ def model_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundle.card_frame(spark)
 
 
+def write_scores(scores: DataFrame, path: str) -> DataFrame:
+    """``scores`` written as CSV at the new folder ``path`` and read back, ids unchanged."""
+    exact = {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+    scores.write.mode("errorifexists").options(**exact).csv(path)
+    reader = scores.sparkSession.read.schema(TR.PREDICTION_SCHEMA)
+    # With a null mark that no id has, only unquoted empty fields are null; "" stays empty text.
+    return reader.options(**exact, multiLine=True, nullValue="\0").csv(path)
+
+
 def score_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new visits with the saved bundle and write the scores as CSV.
 
-    Returns the scores read back from the CSV, with ids as text.
+    ``current_export(spark, "predictions")`` of :mod:`visitlens.storage` gives
+    the folder of the newest scores. Returns the scores read back from the CSV,
+    with ids as text.
     """
     bundle = ensure_bundle(spark, data_dir)
     log.info("model %s, stored ROC-AUC %s", bundle.card["type"], bundle.card["roc_auc"])
     state = FT.FeatureState.from_json(bundle.state_json)
     t = tables(spark, data_dir)
     scoring = FT.build_scoring_table(t["new_sessions"], t["new_hits"], state, CFG)
-    scores = TR.predictions(bundle.model, scoring)
-    out = f"{work_dir(spark, 'predictions')}/csv"
-    scores.write.mode("errorifexists").option("header", True).csv(out)
-    return spark.read.schema(TR.PREDICTION_SCHEMA).option("header", True).csv(out)
+    return write_scores(TR.predictions(bundle.model, scoring), new_export(spark, "predictions"))
 
 
 # ---------------------------------------------------------------- file-based jobs
@@ -262,12 +257,9 @@ def train_from_files(
     ``bundle_path`` must not exist yet: nothing is overwritten. Returns the
     per-candidate cross-validation summary.
     """
-    from visitlens.sources.readers import read_hits, read_sessions
-
     sessions, hits = read_sessions(spark, sessions_path), read_hits(spark, hits_path)
     table, state = FT.build_training_table(sessions, hits, features)
-    folded = _stored(S.stratified_folds(table, cfg.folds, LABEL, cfg.seed), "folds")
-    summary, bundle = TR.train_conversion_model(folded.drop("fold"), folded, state.to_json(), cfg)
+    summary, bundle = _select_and_fit(table, state, cfg)
     bundle.save(spark, bundle_path)
     return summary
 
@@ -285,14 +277,11 @@ def score_files(
     ``output_path`` must not exist yet: nothing is overwritten. Returns the
     scores read back from the CSV.
     """
-    from visitlens.sources.readers import read_hits, read_sessions
-
     bundle = TR.ModelBundle.load(spark, bundle_path)
     log.info("model %s, stored ROC-AUC %s", bundle.card["type"], bundle.card["roc_auc"])
     state = FT.FeatureState.from_json(bundle.state_json)
     scoring = FT.build_scoring_table(read_sessions(spark, sessions_path), read_hits(spark, hits_path), state, features)
-    TR.predictions(bundle.model, scoring).write.mode("errorifexists").option("header", True).csv(output_path)
-    return spark.read.schema(TR.PREDICTION_SCHEMA).option("header", True).csv(output_path)
+    return write_scores(TR.predictions(bundle.model, scoring), output_path)
 
 
 def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,8 +291,6 @@ def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     model trained on the training period is checked on a period it never
     saw. Visits without hits have no label and are left out.
     """
-    from visitlens.operators.rollup import session_label
-
     bundle = ensure_bundle(spark, data_dir)
     state = FT.FeatureState.from_json(bundle.state_json)
     t = tables(spark, data_dir)
@@ -312,6 +299,7 @@ def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = TR.probability_of_one(bundle.model, labelled).select(LABEL, TR.PROBABILITY).cache()
     counts = scored.agg(F.count("*").alias("n"), F.sum(LABEL).alias("p")).collect()[0]
     auc = M.exact_auc(scored, TR.PROBABILITY, LABEL)
+    scored.unpersist()
     row = (bundle.card["type"], int(counts["n"]), int(counts["p"] or 0), auc, bundle.card["roc_auc"])
     return spark.createDataFrame(
         [row], "candidate string, rows bigint, positives bigint, auc double, cross_validated_auc double"

@@ -448,11 +448,6 @@ _NUMERIC = (
     "is_car_page", "hit_range", "n_unique_cars",
 )
 
-SQL["feature_roles"] = "SELECT * FROM (VALUES " + ", ".join(
-    [f"('{c}', 'numeric', {i})" for i, c in enumerate(_NUMERIC)]
-    + [f"('{c}', 'categorical', {len(_NUMERIC) + i})" for i, c in enumerate(_CATEGORICAL)]
-) + ") AS t(feature, role, position)"
-
 _NUMERIC_LONG = " UNION ALL ".join(
     f"SELECT '{c}' AS feature, {c}::DOUBLE AS value, target FROM training" for c in _NUMERIC
 )

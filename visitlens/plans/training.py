@@ -32,18 +32,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitlens.config import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
-from visitlens.operators.encoding import encoder_stages
+from visitlens.config import LABEL
+from visitlens.operators.encoding import encoder_stages, feature_columns
 from visitlens.operators.metrics import class_weight_column, exact_auc
 
 log = logging.getLogger(__name__)
 
 CANDIDATES = ("logistic_regression", "boosted_trees")
 WEIGHT = "_weight"
+SPLIT_COLUMNS = ("fold", "is_test")
 PREDICTION_SCHEMA = "session_id string, client_id string, Prediction int, Probability_of_1 double"
 PROBABILITY = "probability_of_one"
 
 
+class NotConvergedError(RuntimeError):
+    """The logistic solver stopped at its iteration limit."""
+
+
 @dataclass(frozen=True)
 class TrainingConfig:
     """Learner settings."""
@@ -90,13 +95,19 @@ def make_classifier(name: str, weight_total: float, cfg: TrainingConfig = Traini
 
 
 def fit_candidate(train: DataFrame, name: str, cfg: TrainingConfig = TrainingConfig()) -> PipelineModel:
-    """Fit encoders, class weights and the classifier on ``train``."""
+    """Fit encoders, class weights and the classifier on ``train``.
+
+    Every column but ids, label and split marks is a feature: numbers are
+    scaled, texts one-hot encoded.
+    """
     weight, weight_total = class_weight_column(train, LABEL, cfg.class_weighting)
     weighted = train.withColumn(WEIGHT, weight).withColumn(LABEL, F.col(LABEL).cast("double"))
-    stages = encoder_stages(NUMERIC_FEATURES, CATEGORICAL_FEATURES) + [
-        make_classifier(name, weight_total, cfg)
-    ]
-    return Pipeline(stages=stages).fit(weighted)
+    numeric, categorical = feature_columns(train.schema, SPLIT_COLUMNS)
+    stages = encoder_stages(numeric, categorical) + [make_classifier(name, weight_total, cfg)]
+    model = Pipeline(stages=stages).fit(weighted)
+    if name == "logistic_regression" and model.stages[-1].summary.totalIterations >= cfg.logistic_max_iter:
+        raise NotConvergedError(f"no minimum found within {cfg.logistic_max_iter} iterations")
+    return model
 
 
 def probability_of_one(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -116,19 +127,6 @@ def fit_and_score(train: DataFrame, name: str, cfg: TrainingConfig = TrainingCon
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least one partition per core, for a fit that runs alone.
-
-    Cross-validation runs several fits at once, each on few partitions; the
-    final refit runs by itself and should use every core. Tables that
-    already have enough partitions are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores).cache()
-
-
 def _map(fn, items, parallel: int):
     if parallel <= 1:
         return [fn(x) for x in items]
@@ -259,7 +257,7 @@ def train_conversion_model(
     if not selected:
         raise ValueError("no candidate has a cross-validated ROC-AUC: a class is missing from the folds")
     best = selected[0]
-    model = fit_candidate(spread(table), best["candidate"], cfg)
+    model = fit_candidate(table, best["candidate"], cfg)
     card = {
         "name": cfg.model_name,
         "author": cfg.author,

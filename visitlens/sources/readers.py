@@ -67,13 +67,16 @@ def read_table(
     schema: T.StructType,
     fmt: str | None = None,
     tokens=None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a log in parquet or CSV and conform it to ``schema``.
 
     CSV is read with a header and every column as text (no inference), then
     cast by name; doubled quotes inside quoted fields are unescaped.
     ``tokens`` lists the text values read as null; it defaults to the usual
-    missing-value tokens for CSV and to none for other formats.
+    missing-value tokens for CSV and to none for other formats. Set
+    ``multi_line`` if quoted CSV fields hold line breaks; each file is then read
+    by one task, while other files are split.
     """
     fmt = fmt or detect_format(spark, path)
     if tokens is None:
@@ -83,7 +86,7 @@ def read_table(
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .csv(path)
         )
     elif fmt == "parquet":
@@ -94,17 +97,17 @@ def read_table(
 
 
 def read_sessions(
-    spark: SparkSession, path: str, fmt: str | None = None, tokens=None
+    spark: SparkSession, path: str, fmt: str | None = None, tokens=None, multi_line: bool = False
 ) -> DataFrame:
     """The visits log: 18 columns, ``session_id`` and ``client_id`` as text."""
-    return read_table(spark, path, SESSIONS_SCHEMA, fmt, tokens)
+    return read_table(spark, path, SESSIONS_SCHEMA, fmt, tokens, multi_line)
 
 
 def read_hits(
-    spark: SparkSession, path: str, fmt: str | None = None, tokens=None
+    spark: SparkSession, path: str, fmt: str | None = None, tokens=None, multi_line: bool = False
 ) -> DataFrame:
     """The hits log: 11 columns, ``hit_time`` double, ``hit_number`` bigint."""
-    return read_table(spark, path, HITS_SCHEMA, fmt, tokens)
+    return read_table(spark, path, HITS_SCHEMA, fmt, tokens, multi_line)
 
 
 def tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -85,6 +85,16 @@ def new_version(folder: str) -> str:
     return f"{folder.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def new_export(spark: SparkSession, name: str) -> str:
+    """A new version folder for the export ``name``, under ``exports/<name>`` of the shared folder."""
+    return new_version(stable_dir(spark, f"exports/{name}"))
+
+
+def current_export(spark: SparkSession, name: str) -> str | None:
+    """The folder of the newest complete export ``name``; None before the first one."""
+    return latest_version(spark, stable_dir(spark, f"exports/{name}"))
+
+
 def latest_version(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
     """The newest version folder under ``folder`` that holds ``marker`` (complete writes only)."""
     for name in reversed(subfolders(spark, folder)):
