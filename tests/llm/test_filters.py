@@ -78,10 +78,10 @@ def test_edit_distance_within(spark, limit):
     assert df.where(lines.edit_distance_within(F.col("a"), F.col("b"), limit) != F.col("near")).count() == 0
 
 
-@pytest.mark.parametrize(("limit", "crowd"), [(1, 30), (1, 4), (2, 30)])
+@pytest.mark.parametrize(("limit", "crowd"), [(1, 30), (1, 4), (2, 30), (2, 4)])
 def test_near_lines_find_every_pair(spark, limit, crowd):
     rng = random.Random(9)
-    texts = set()
+    texts = {f"order {rng.randrange(200):05d} was sent" for _ in range(50)}
     for _ in range(8):
         base = "".join(rng.choices("abcd ", k=28))
         texts.add(base)

@@ -111,7 +111,8 @@ def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
             ),
             ((F.col("p.shorter") == 0) & (F.col("p.shift") == 0)).alias("own"),
             "line",
-            (F.length("text") > 8 * pieces).alias("divisible"),
+            # Longer texts get shorter with every cut, so cutting ends.
+            (F.length("text") > 3 * pieces).alias("divisible"),
             F.concat(
                 F.substring("text", F.lit(1), at),
                 F.lit("\0"),
