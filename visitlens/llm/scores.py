@@ -130,22 +130,22 @@ def _totals(blocks: DataFrame, shares: int) -> DataFrame:
     those that the weights are learned on. ``known`` is the share's number of
     distinct training words.
     """
-    width = (1 << 64) // shares + 1
+    width = np.uint64((1 << 64) // shares + 1)
     zero = np.uint64(0)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                limits = np.array([width * i for i in range(1, shares)], np.uint64)
-                edges = [0, *np.searchsorted(block.keys, limits).tolist(), len(block.keys)]
-                slices = list(zip(edges, edges[1:]))
+                # Only shares that have a key of the block get a request, so there are never more than keys.
+                asked, starts = np.unique(block.keys // width, return_index=True)
+                slices = list(zip(starts, [*starts[1:], len(block.keys)]))
                 counts = block.counts.astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(range(shares), pa.int64()),
-                        pa.array([row["block"]] * shares, pa.int64()),
-                        pa.array([row["role"]] * shares, pa.int32()),
+                        pa.array(asked.astype(np.int64)),
+                        pa.array([row["block"]] * len(asked), pa.int64()),
+                        pa.array([row["role"]] * len(asked), pa.int32()),
                         pa.array([_packed(np.diff(block.keys[a:b], prepend=zero)) for a, b in slices], pa.binary()),
                         pa.array([_packed(counts[a:b]) for a, b in slices], pa.binary()),
                     ],
