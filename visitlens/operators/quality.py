@@ -87,6 +87,18 @@ def duplicate_sessions(sessions: DataFrame) -> DataFrame:
     return per_id
 
 
+def deduplicate_sessions(sessions: DataFrame) -> DataFrame:
+    """One whole row per visit id: the one with the fewest nulls, then the greatest.
+
+    Rows compare column by column in table order, a null below any value. Each
+    task keeps its best row of an id before the shuffle.
+    """
+    columns = [F.col(f"`{c}`") for c in sessions.columns]
+    filled = sum((c.isNotNull().cast("int") for c in columns), F.lit(0))
+    best = F.max(F.struct(filled.alias("filled"), F.struct(*columns).alias("row"))).alias("best")
+    return sessions.groupBy("session_id").agg(best).select("best.row.*")
+
+
 def orphan_hits(sessions: DataFrame, hits: DataFrame) -> DataFrame:
     """Hits whose session id is null or absent from the visits, grouped by id.
 

@@ -168,6 +168,11 @@ def duplicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.duplicate_sessions(_t(spark, data_dir)["sessions"])
 
 
+def deduplicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per visit id: the most complete of repeated or conflicting rows."""
+    return Q.deduplicate_sessions(_t(spark, data_dir)["sessions"])
+
+
 def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, distinct and unparseable values per column of the four logs."""
     return Q.column_quality_report(_t(spark, data_dir), CFG)
@@ -356,12 +361,22 @@ def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feature tables
 
 
-def learn_feature_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FT.FeatureState]:
+def training_table_and_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FT.FeatureState]:
     """Training table (a lazy plan) and the state learned on the way (lists and thresholds)."""
     t = _t(spark, data_dir)
     return FT.build_training_table(t["sessions"], t["hits"], CFG)
 
 
+def learn_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the category lists and outlier thresholds, save them, and return them as read back."""
+    t = _t(spark, data_dir)
+    path = f"{work_dir(spark, 'state')}/feature_state"
+    FT.learn_state(t["sessions"], t["hits"], CFG).save(spark, path)
+    by_column = F.struct(*[F.col("top_15_ad_features")[c].alias(c) for c in CAMPAIGN_COLUMNS])
+    saved = spark.read.schema(FT.STATE_SCHEMA).json(path)
+    return saved.withColumn("top_15_ad_features", by_column)
+
+
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table, write it and its feature state, and return it.
 
@@ -369,7 +384,7 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     result start from storage instead of re-running the rollup. An empty
     table fails with a clear error, and no state is saved for it.
     """
-    table, state = learn_feature_state(spark, data_dir)
+    table, state = training_table_and_state(spark, data_dir)
     out = work_dir(spark, "training")
     table.write.mode("errorifexists").parquet(f"{out}/table")
     stored = FT.require_rows(spark.read.parquet(f"{out}/table"))
@@ -384,7 +399,7 @@ def export_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     gives the folder of the newest complete export. Earlier exports are left
     in place, never deleted.
     """
-    table, _ = learn_feature_state(spark, data_dir)
+    table, _ = training_table_and_state(spark, data_dir)
     out = new_export(spark, "training_features")
     table.write.mode("errorifexists").parquet(out)
     return FT.require_rows(spark.read.parquet(out))
@@ -421,7 +436,7 @@ def conversion_by_hour_and_weekday(spark: SparkSession, data_dir: str) -> DataFr
 
 def conversion_rate_by_feature_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rate for every value of each categorical training feature."""
-    table, _ = learn_feature_state(spark, data_dir)
+    table, _ = training_table_and_state(spark, data_dir)
     return RP.conversion_rate_by_feature_value(table)
 
 
@@ -441,7 +456,7 @@ def daily_conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_by_device_and_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rate of the training table by device category and inferred OS."""
-    table, _ = learn_feature_state(spark, data_dir)
+    table, _ = training_table_and_state(spark, data_dir)
     return RP.conversion_rate(table, ["device_category", "device_os_new"])
 
 
@@ -452,3 +467,27 @@ def approx_distinct_clients_by_source(spark: SparkSession, data_dir: str) -> Dat
     return sessions.groupBy(src).agg(
         F.approx_count_distinct("client_id", 0.01).cast("bigint").alias("clients")
     )
+
+
+def conversion_by_campaign_and_medium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate of the training table by bucketed campaign and medium."""
+    table, _ = training_table_and_state(spark, data_dir)
+    return RP.conversion_rate(table, ["utm_campaign", "utm_medium"])
+
+
+def conversion_after_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a visit goes on to convert after each on-site action."""
+    return RP.conversion_after_action(_t(spark, data_dir)["hits"], CFG)
+
+
+def client_conversion_by_first_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients and converting clients by the traffic source of their first visit."""
+    t = _t(spark, data_dir)
+    return RP.client_conversion_by_first_source(t["sessions"], R.session_label(t["hits"], CFG), CFG)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the new visits has moved from the training table."""
+    t = _t(spark, data_dir)
+    table, state = training_table_and_state(spark, data_dir)
+    return RP.feature_drift(table, FT.build_scoring_table(t["new_sessions"], t["new_hits"], state, CFG))

@@ -24,7 +24,7 @@ from visitlens.operators import sampling as S
 from visitlens.operators.rollup import session_label
 from visitlens.plans import features as FT
 from visitlens.plans import training as TR
-from visitlens.plans.jobs import CFG, learn_feature_state
+from visitlens.plans.jobs import CFG, training_table_and_state
 from visitlens.sources.readers import read_hits, read_sessions, tables
 from visitlens.storage import latest_version, new_export, new_version, stable_dir, work_dir
 
@@ -60,13 +60,13 @@ def _cached(df: DataFrame, name: str) -> Iterator[DataFrame]:
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, quartiles and scale of each numeric feature over the training table."""
-    table, _ = learn_feature_state(spark, data_dir)
+    table, _ = training_table_and_state(spark, data_dir)
     return E.robust_scale_table(table, NUMERIC_FEATURES)
 
 
 def one_hot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot of each scoring row's categorical value among the training categories."""
-    table, state = learn_feature_state(spark, data_dir)
+    table, state = training_table_and_state(spark, data_dir)
     t = tables(spark, data_dir)
     scoring = FT.build_scoring_table(t["new_sessions"], t["new_hits"], state, CFG)
     return E.one_hot_slots(table, scoring, CATEGORICAL_FEATURES)
@@ -74,7 +74,7 @@ def one_hot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring row encoded as one vector (as an array of doubles)."""
-    table, state = learn_feature_state(spark, data_dir)
+    table, state = training_table_and_state(spark, data_dir)
     table = _stored(table, "training")
     t = tables(spark, data_dir)
     scoring = FT.build_scoring_table(t["new_sessions"], t["new_hits"], state, CFG)
@@ -87,25 +87,25 @@ def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row weights balancing the two classes of the training table, both conventions."""
-    table, _ = learn_feature_state(spark, data_dir)
+    table, _ = training_table_and_state(spark, data_dir)
     return M.class_weights(table, LABEL)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row assigned to one of four folds, stratified by label."""
-    table, _ = learn_feature_state(spark, data_dir)
+    table, _ = training_table_and_state(spark, data_dir)
     return S.stratified_folds(table, TRAIN.folds, LABEL, TRAIN.seed).select("session_id", "target", "fold")
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded, stratified 70/30 split of the training rows."""
-    table, _ = learn_feature_state(spark, data_dir)
+    table, _ = training_table_and_state(spark, data_dir)
     return S.stratified_holdout(table, "0.3", LABEL, TRAIN.seed).select("session_id", "target", "is_test")
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC-AUC of each numeric feature used alone as the score."""
-    table, _ = learn_feature_state(spark, data_dir)
+    table, _ = training_table_and_state(spark, data_dir)
     return M.feature_auc(table, NUMERIC_FEATURES, LABEL)
 
 
@@ -114,14 +114,14 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced L2 logistic regression fitted on the training table, with its scores."""
-    table, _ = learn_feature_state(spark, data_dir)
+    table, _ = training_table_and_state(spark, data_dir)
     with _cached(table, "training") as stored:
         return TR.fit_and_score(stored, "logistic_regression", TRAIN)
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced gradient-boosted trees of depth 6 fitted on the training table, with scores."""
-    table, _ = learn_feature_state(spark, data_dir)
+    table, _ = training_table_and_state(spark, data_dir)
     with _cached(table, "training") as stored:
         return TR.fit_and_score(stored, "boosted_trees", TRAIN)
 
@@ -133,14 +133,14 @@ def _folds(table: DataFrame, cfg: TR.TrainingConfig) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC-AUC per fold for each candidate, encoders refitted inside each fold."""
-    table, _ = learn_feature_state(spark, data_dir)
+    table, _ = training_table_and_state(spark, data_dir)
     with _cached(_folds(table, TRAIN), "folds") as folded:
         return TR.cross_validate(folded, TR.CANDIDATES, TRAIN)
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate fitted on the 70% part of a stratified split and scored on the rest."""
-    table, _ = learn_feature_state(spark, data_dir)
+    table, _ = training_table_and_state(spark, data_dir)
     split = S.stratified_holdout(_stored(table, "training"), "0.3", LABEL, TRAIN.seed)
     with _cached(split, "holdout") as stored:
         return TR.holdout_evaluation(stored, TR.CANDIDATES, TRAIN)
@@ -168,7 +168,7 @@ def train_and_save(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     The summary is written last, so a version folder with a complete summary
     holds a complete bundle.
     """
-    table, state = learn_feature_state(spark, data_dir)
+    table, state = training_table_and_state(spark, data_dir)
     summary, bundle = _select_and_fit(table, state, TRAIN)
     path = new_version(model_path(spark, data_dir))
     bundle.save(spark, path)

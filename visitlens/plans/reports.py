@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.config import CAMPAIGN_COLUMNS, CATEGORICAL_FEATURES, FeatureConfig
+from visitlens.config import CAMPAIGN_COLUMNS, CATEGORICAL_FEATURES, NUMERIC_FEATURES, FeatureConfig
+from visitlens.functions.expressions import conversion_flag
 from visitlens.operators.categories import bucket
 from visitlens.plans.features import date_columns
 
@@ -113,3 +114,95 @@ def daily_conversion_trend(labelled: DataFrame, cfg: FeatureConfig = FeatureConf
 
     day = parse_visit_date("visit_date", cfg.date_format).alias("visit_day")
     return conversion_rate(labelled.select(day, "target"), ["visit_day"])
+
+
+def conversion_after_action(hits: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """Per ordinary action: visits that had it before any goal action, and how many reached one.
+
+    Hits are reduced to the first one of each visit and action, so a busy visit
+    costs one row for each different action.
+    """
+    firsts = (
+        hits.where("session_id IS NOT NULL AND hit_number IS NOT NULL AND event_action IS NOT NULL")
+        .groupBy("session_id", "event_action")
+        .agg(F.min("hit_number").alias("first_hit"))
+        .withColumn("is_goal", conversion_flag("event_action", cfg.goal_actions) == 1)
+    )
+    goal = F.min(F.when(F.col("is_goal"), F.col("first_hit"))).over(Window.partitionBy("session_id"))
+    before = firsts.withColumn("goal_hit", goal).where(
+        ~F.col("is_goal") & (F.col("goal_hit").isNull() | (F.col("first_hit") < F.col("goal_hit")))
+    )
+    reached = F.col("goal_hit").isNotNull().cast("int").alias("target")
+    return conversion_rate(before.select("event_action", reached), ["event_action"])
+
+
+def client_conversion_by_first_source(
+    sessions: DataFrame, labels: DataFrame, cfg: FeatureConfig = FeatureConfig()
+) -> DataFrame:
+    """Clients by the source of their first visit, and how many convert on any visit.
+
+    The first visit has the smallest visit number (null last), then the
+    smallest id and source. ``labels`` has ``session_id`` and ``target``.
+    """
+    source = F.coalesce("utm_source", F.lit(cfg.campaign_null)).alias("utm_source")
+    order = F.struct(F.col("visit_number").isNull().alias("unnumbered"), "visit_number", "session_id", source)
+    clients = (
+        sessions.select("client_id", "session_id", order.alias("visit"))
+        .join(labels, "session_id", "left")
+        .groupBy("client_id")
+        .agg(F.min("visit").alias("first"), F.max(F.coalesce("target", F.lit(0))).alias("target"))
+    )
+    by_source = conversion_rate(clients.select("first.utm_source", "target"), ["utm_source"])
+    return by_source.withColumnsRenamed({"sessions": "clients", "conversions": "converting_clients"})
+
+
+def feature_drift(training: DataFrame, new: DataFrame) -> DataFrame:
+    """Null shares of every feature in both tables, and how far apart its distributions are.
+
+    ``drift`` is the largest gap between the cumulative shares of a numeric
+    feature (nulls left out), and half the summed differences of the value
+    shares of a text feature (null is a value). Both lie between 0 and 1. Rows
+    are counted by value first; the windows see distinct values only.
+    """
+    nothing = F.lit(None)
+    listed = F.array(
+        *[
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("number"), nothing.cast("string").alias("text"))
+            for c in NUMERIC_FEATURES
+        ],
+        *[
+            F.struct(F.lit(c).alias("feature"), nothing.cast("double").alias("number"), F.col(c).alias("text"))
+            for c in CATEGORICAL_FEATURES
+        ],
+    )
+    values = lambda df, old: df.select(F.explode(listed).alias("v"), F.lit(old).alias("old")).select("v.*", "old")
+    counts = (
+        values(training, 1)
+        .unionByName(values(new, 0))
+        .groupBy("feature", "number", "text")
+        .agg(F.sum("old").alias("train"), F.sum(1 - F.col("old")).alias("new"))
+    )
+    everything = Window.partitionBy("feature")
+    up_to = everything.orderBy("number")
+    known = lambda side: F.when(F.col("number").isNotNull(), F.col(side))
+    running = lambda side: F.try_divide(F.sum(known(side)).over(up_to), F.sum(known(side)).over(everything))
+    share = lambda side: F.try_divide(F.col(side), F.sum(side).over(everything))
+    empty = F.col("number").isNull() & F.col("text").isNull()
+    null_share = lambda side: F.coalesce(F.sum(F.when(empty, F.col(f"{side}_share"))), F.lit(0.0))
+    return (
+        counts.withColumns(
+            {
+                "gap": F.abs(running("train") - running("new")),
+                "train_share": share("train"),
+                "new_share": share("new"),
+            }
+        )
+        .groupBy("feature")
+        .agg(
+            null_share("train").alias("train_null_share"),
+            null_share("new").alias("new_null_share"),
+            F.when(F.col("feature").isin(list(NUMERIC_FEATURES)), F.max("gap"))
+            .otherwise(F.sum(F.abs(F.col("train_share") - F.col("new_share"))) / 2)
+            .alias("drift"),
+        )
+    )

@@ -543,3 +543,33 @@ SQL["conversion_by_device_and_os"] = f"""WITH {TRAINING_CTE}
 SELECT device_category, device_os_new, count(*)::BIGINT AS sessions, sum(target)::BIGINT AS conversions,
        sum(target)::DOUBLE / count(*) AS conversion_rate
 FROM training GROUP BY device_category, device_os_new"""
+
+SQL["conversion_by_campaign_and_medium"] = f"""WITH {TRAINING_CTE}
+SELECT utm_campaign, utm_medium, count(*)::BIGINT AS sessions, sum(target)::BIGINT AS conversions,
+       sum(target)::DOUBLE / count(*) AS conversion_rate
+FROM training GROUP BY utm_campaign, utm_medium"""
+
+SQL["deduplicate_sessions"] = f"""
+SELECT {", ".join(_SESSION_COLS)} FROM sessions
+QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY
+  {" + ".join(f"({c} IS NULL)::INTEGER" for c in _SESSION_COLS)},
+  {", ".join(f"{c} DESC NULLS LAST" for c in _SESSION_COLS)}) = 1"""
+
+SQL["conversion_after_action"] = f"""WITH
+known AS (SELECT session_id, hit_number, event_action, event_action IN {GOALS} AS is_goal FROM hits
+  WHERE session_id IS NOT NULL AND hit_number IS NOT NULL AND event_action IS NOT NULL),
+goals AS (SELECT session_id, min(hit_number) AS goal_hit FROM known WHERE is_goal GROUP BY session_id)
+SELECT event_action, count(DISTINCT k.session_id)::BIGINT AS sessions,
+       count(DISTINCT g.session_id)::BIGINT AS conversions,
+       count(DISTINCT g.session_id)::DOUBLE / count(DISTINCT k.session_id) AS conversion_rate
+FROM known k LEFT JOIN goals g ON g.session_id = k.session_id
+WHERE NOT is_goal AND (goal_hit IS NULL OR hit_number < goal_hit) GROUP BY event_action"""
+
+SQL["client_conversion_by_first_source"] = f"""WITH {LABELS_CTE},
+firsts AS (SELECT client_id, coalesce(utm_source, '(none)') AS utm_source FROM sessions
+  QUALIFY row_number() OVER (PARTITION BY client_id
+    ORDER BY visit_number NULLS LAST, session_id, coalesce(utm_source, '(none)')) = 1),
+converting AS (SELECT DISTINCT client_id FROM sessions JOIN labels USING (session_id) WHERE target = 1)
+SELECT utm_source, count(*)::BIGINT AS clients, count(c.client_id)::BIGINT AS converting_clients,
+       count(c.client_id)::DOUBLE / count(*) AS conversion_rate
+FROM firsts f LEFT JOIN converting c ON c.client_id = f.client_id GROUP BY utm_source"""
