@@ -142,6 +142,15 @@ def test_near_dedup_keeps_one_of_each_group(spark):
     assert {r.doc_id for r in simhash.near_dedup(df).collect()} == {1, 4, 5}
 
 
+def test_near_dedup_keeps_one_row_with_null_and_repeated_ids(spark):
+    rng = random.Random(12)
+    a, b, c, d = (sentence(rng, 200) for _ in range(4))
+    rows = [(None, a), (None, a), (None, b), (7, c), (7, c), (7, d), (None, d)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(((r.doc_id, r.text) for r in simhash.near_dedup(df).collect()), key=str)
+    assert found == sorted([(None, a), (None, b), (7, c), (7, d)], key=str)
+
+
 def test_passages_are_cut_wherever_they_stand(spark):
     rng = random.Random(4)
     shared = sentence(rng, 70)

@@ -145,12 +145,13 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id``, ``row``, ``fingerprint`` and ``component_id`` of every document.
+    """``doc_id``, ``row``, ``fingerprint``, ``component`` and ``component_id`` of every document.
 
     Documents are linked if their fingerprints differ in at most three bits;
-    ``component_id`` is the smallest document id that links reach. Documents
-    without words have the fingerprint 0 and are linked like any other.
-    ``row`` tells rows apart that share an id.
+    ``component`` is a fingerprint that names the group, ``component_id`` the
+    smallest document id that links reach. Documents without words have the
+    fingerprint 0 and are linked like any other. ``row`` tells rows apart that
+    share an id.
     """
     prints = saved(
         fingerprints(
@@ -171,22 +172,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     labels = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     labels = labels.withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = labels.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = labels.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint").select("doc_id", "row", "fingerprint", "component_id")
+    labels = labels.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return prints.join(labels, "fingerprint").select(
+        "doc_id", "row", "fingerprint", "component", "component_id"
+    )
 
 
 def near_dedup(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that of the smallest id.
 
     Rows without an id are compared by fingerprint as well and stay only if no
-    row of their group has an id. Of rows that share the smallest id one stays.
+    row of their group has an id. Of rows that share the smallest id one stays,
+    and of a row that is repeated exactly one copy.
     """
-    groups = near_duplicates(docs, shingle_words)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     keep = (
-        groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("component_id")
-        .agg(F.min("row").alias("__row"))
-        .select("__row")
+        near_duplicates(docs, shingle_words)
+        .groupBy("component")
+        .agg(F.min(order).alias("first"))
+        .select(F.col("first.row").alias("__row"))
     )
     keyed = docs.withColumn("__row", row_key("doc_id", "text"))
-    return keyed.join(keep.hint("shuffle_hash"), "__row").select(*docs.columns)
+    kept = keyed.join(keep.hint("shuffle_hash"), "__row")
+    return kept.dropDuplicates(["__row"]).select(*docs.columns)
