@@ -106,6 +106,12 @@ def test_line_dedup_keeps_first_lines(spark):
     assert found[2][1] == len(found[2][0])
 
 
+def test_short_lines_repeat_exactly(spark):
+    df = documents(spark, ["今日は晴れです。\none\n \n", "two\n \n今日は晴れです。\n\nones", "one\nthree"])
+    found = {r.doc_id: r.text for r in lines.line_dedup(df).collect()}
+    assert found == {1: "今日は晴れです。\none\n \n", 2: "two\n \n\nones", 3: "three"}
+
+
 def test_fingerprint_hashes_equal_spark(spark):
     text = "One  TWO three\nfour"
     hashes = spark.sql("SELECT xxhash64('one two three') a, xxhash64('two three four') b").first()

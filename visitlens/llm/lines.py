@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.shared import row_key, saved, using
+from visitlens.llm.shared import SPACE, row_key, saved, using
 
 
 def edit_distance_within(longer: Column, shorter: Column, limit: int) -> Column:
@@ -200,20 +200,22 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) ->
 
     A line repeats if an equal line, or one within ``max_edits`` edits, comes
     first in the order of document id and position. Lines under ``min_chars``
-    characters are left alone. Null texts have no lines.
+    characters repeat only exactly, and lines without a word never. Null texts
+    have no lines.
     """
     lines = docs.select(
         "doc_id",
         row_key("doc_id", "text").alias("row"),
         F.posexplode(F.split("text", "\n")).alias("place", "text"),
-    ).where(F.length("text") >= max(min_chars, max_edits + 1))
+    ).where(F.col("text").rlike(f"[^{SPACE[1:]}"))
     lines = lines.withColumn("line", F.xxhash64("text"))
     spot = F.struct("doc_id", "row", "place")
     firsts = saved(
         lines.groupBy("line").agg(F.min(spot).alias("first"), F.count(F.lit(1)).alias("n")),
         "first-lines",
     )
-    near = near_lines(lines.select("line", "text"), max_edits)
+    long_enough = F.length("text") >= max(min_chars, max_edits + 1)
+    near = near_lines(lines.where(long_enough).select("line", "text"), max_edits)
     known = firsts.select("line", "first")
     late = (
         near.join(known, "line")
