@@ -106,6 +106,36 @@ def test_line_dedup_keeps_first_lines(spark):
     assert found[2][1] == len(found[2][0])
 
 
+def changed(rng, text, count):
+    """``text`` after ``count`` edits at random places."""
+    for _ in range(count):
+        at = rng.randrange(len(text))
+        text = text[:at] + rng.choice(["", "x", " ", text[at] + "y"]) + text[at + 1 :]
+    return text
+
+
+def test_long_lines_may_have_more_edits(spark):
+    rng = random.Random(10)
+    texts = []
+    for kind in ("words", "characters", "one character"):
+        for size in (80, 125, 210):
+            base = {
+                "words": sentence(rng, 60), "characters": "".join(rng.choices("天地人日月山川水火木", k=300)),
+                "one character": "=" * (size + 9),
+            }[kind][:size]
+            texts += [base, *[changed(rng, base, rng.randint(1, 2 * size // 40)) for _ in range(7)]]
+    before, after = sentence(rng, 25), sentence(rng, 20)
+    texts += [f"{before} house {after}", f"{before} tent {after}"]
+    texts = list(dict.fromkeys(texts))
+    late = {
+        i for i, b in enumerate(texts, 1) for a in texts[: i - 1]
+        if abs(len(a) - len(b)) <= min(len(a), len(b)) // 40 and edits(a, b) <= min(len(a), len(b)) // 40
+    }
+    assert len(texts) in late and 10 < len(late) < len(texts) - 10
+    kept = {r.doc_id for r in lines.line_dedup(documents(spark, texts)).collect()}
+    assert kept == set(range(1, len(texts) + 1)) - late
+
+
 def test_short_lines_repeat_exactly(spark):
     df = documents(spark, ["今日は晴れです。\none\n \n", "two\n \n今日は晴れです。\n\nones", "one\nthree"])
     found = {r.doc_id: r.text for r in lines.line_dedup(df).collect()}

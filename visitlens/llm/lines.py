@@ -1,6 +1,8 @@
 """Removal of lines that repeat, exactly or within a few edits, across documents.
 
-Exact repeats are found by hash. For near repeats each line is cut into one
+Exact repeats are found by hash. How many edits near repeats may have grows with
+their length. Long lines meet by runs of words that the edits leave whole, see
+:func:`late_long_lines`. For the others each line is cut into one
 segment more than the edits allowed, so two lines within that distance share a
 segment (the pigeonhole principle). Segments are keyed by line length and
 position; a line probes the substrings that could match a segment of a line of
@@ -10,7 +12,7 @@ bit-parallel edit distance. Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.llm.shared import SPACE, row_key, saved, using
@@ -195,11 +197,130 @@ def near_lines(lines: DataFrame, max_edits: int, crowd: int = 30) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+#: Words, and characters of texts with few words, in the runs by which long lines meet.
+RUN_WORDS, RUN_CHARS = 3, 8
+
+
+def _runs(text: Column, edits: Column) -> Column:
+    """``runs``, hashes of runs in ``text``, and ``lack``, how many of them need not be shared.
+
+    An edit changes at most ``RUN_WORDS + 1`` runs of words. Of all runs in any
+    fixed order, the first that two texts share therefore comes after at most
+    that many for each edit, and later runs are not needed; ``lack`` is their
+    number, negated. A text that has too few different runs of words to be sure
+    of a common one needs all and adds runs of characters.
+    """
+    most = (RUN_WORDS + 1) * edits + 1
+
+    def by_words(words: Column) -> Column:
+        starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (RUN_WORDS - 1), F.lit(0)))
+        run = lambda word, i: F.xxhash64(word, *[F.get(words, i + n) for n in range(1, RUN_WORDS)])
+        return F.array_distinct(F.transform(starts, run))
+
+    # A lookahead reads the run at every character in one pass.
+    by_chars = F.array_sort(
+        F.array_distinct(
+            F.transform(
+                F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{RUN_CHARS}}}))"), F.lit(1)),
+                lambda run: F.xxhash64(run, F.lit(RUN_CHARS)),
+            )
+        )
+    )
+    return using(
+        using(F.split(text, " "), by_words),
+        lambda runs: F.struct(
+            F.when(F.size(runs) >= most, runs)
+            .otherwise(F.concat(runs, F.slice(by_chars, F.lit(1), RUN_CHARS * edits + 1)))
+            .alias("runs"),
+            F.least(most - F.size(runs), F.lit(0)).alias("lack"),
+        ),
+    )
+
+
+def late_long_lines(lines: DataFrame, firsts: DataFrame, chars_per_edit: int, crowd: int = 10) -> DataFrame:
+    """The ``line`` of every text that has an earlier one within the edits its length allows.
+
+    The shorter text of a pair allows one edit for every ``chars_per_edit``
+    characters. ``lines`` has ``line`` (a hash of the text) and ``text``, and
+    may repeat rows; ``firsts`` has ``line`` and ``first``, its place in the
+    order. Texts meet if they share one of their rarest runs and are about
+    equally long, so a common phrase alone does not bring them together. They are
+    compared with the ``crowd`` earliest texts of each run first, and only those
+    that none of these resembles with all others, so that a large group of
+    similar texts is not compared pair by pair.
+    """
+    size = F.length("text")
+    edits = F.floor(size / chars_per_edit).cast("int")
+    # Bands of length are a quarter wide; a text near the upper end also joins the next one.
+    band = lambda length: F.floor(F.log(length) / F.log(F.lit(1.25))).cast("int")
+    bands = F.array_distinct(F.array(band(size), band(size + edits + 1)))
+    keys = (
+        lines.select("line", size.alias("size"), bands.alias("bands"), _runs(F.col("text"), edits).alias("r"))
+        .select("line", "size", "bands", "r.lack", F.explode("r.runs").alias("run"))
+        .select("line", "size", "lack", "run", F.explode("bands").alias("band"))
+        .select("line", "size", "lack", "band", F.xxhash64("run", "band").alias("key"))
+    )
+    group, text_keys = Window.partitionBy("key"), Window.partitionBy("line", "band")
+    shared = saved(
+        keys.withColumns(
+            {"low": F.min("line").over(group), "high": F.max("line").over(group), "n": F.count(F.lit(1)).over(group)}
+        )
+        .where("low <> high")
+        .drop("low", "high")
+        .distinct(),
+        "shared-runs",
+    )
+    # Runs that no other text has are the rarest and come first.
+    rare = (
+        shared.withColumns(
+            {"place": F.row_number().over(text_keys.orderBy("n", "key")), "shared": F.count(F.lit(1)).over(text_keys)}
+        )
+        .where(F.col("place") <= F.col("shared") + F.col("lack"))
+        .select("key", "line", "size")
+    )
+    ranked = saved(
+        rare.join(firsts.select("line", "first"), "line").select(
+            "key", "line", "size", F.row_number().over(group.orderBy("first", "line")).alias("rank")
+        ),
+        "ranked-runs",
+    )
+    wanted = ranked.select("line").distinct()
+    texts = saved(
+        lines.join(wanted.hint("merge"), "line").groupBy("line").agg(F.min("text").alias("text")), "long-lines"
+    )
+
+    def late(rows: DataFrame, earlier: DataFrame, name: str) -> DataFrame:
+        others = earlier.select(
+            "key", F.col("line").alias("other"), F.col("size").alias("other_size"), F.col("rank").alias("other_rank")
+        )
+        allowed = F.floor(F.least("size", "other_size") / chars_per_edit).cast("int")
+        pairs = (
+            rows.join(others, "key")
+            .where((F.col("other_rank") < F.col("rank")) & (F.abs(F.col("size") - F.col("other_size")) <= allowed))
+            .select("line", "other", allowed.alias("allowed"))
+            .distinct()
+        )
+        distance = F.call_function("levenshtein", F.col("text"), F.col("other_text"), F.col("allowed"))
+        found = (
+            pairs.join(texts, "line")
+            .join(texts.select(F.col("line").alias("other"), F.col("text").alias("other_text")), "other")
+            .where(distance >= 0)
+        )
+        return saved(found.select("line").distinct(), name)
+
+    most = late(ranked, ranked.where(F.col("rank") <= crowd), "late-lines")
+    others = ranked.where(F.col("rank") > crowd)
+    return most.union(late(others.join(most, "line", "left_anti"), others, "other-late-lines"))
+
+
+def repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 20, chars_per_edit: int = 40
+) -> DataFrame:
     """Lines to remove: ``row`` (key of the document row) and the sorted ``places`` of its lines.
 
-    A line repeats if an equal line, or one within ``max_edits`` edits, comes
-    first in the order of document id and position. Lines under ``min_chars``
+    A line repeats if an equal line, or one within a few edits, comes first in
+    the order of document id and position. Allowed are ``max_edits`` edits, or
+    one for every ``chars_per_edit`` characters where that is more. Lines under ``min_chars``
     characters repeat only exactly, and lines without a word never. Null texts
     have no lines.
     """
@@ -214,13 +335,19 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) ->
         lines.groupBy("line").agg(F.min(spot).alias("first"), F.count(F.lit(1)).alias("n")),
         "first-lines",
     )
-    long_enough = F.length("text") >= max(min_chars, max_edits + 1)
-    near = near_lines(lines.where(long_enough).select("line", "text"), max_edits)
+    # From this length on a line may have more edits.
+    long = max(min_chars, (max_edits + 1) * chars_per_edit)
+    short = F.length("text").between(max(min_chars, max_edits + 1), long - 1 + max_edits)
+    near = near_lines(lines.where(short).select("line", "text"), max_edits)
+    late_long = late_long_lines(
+        lines.where(F.length("text") >= long).select("line", "text"), firsts, chars_per_edit
+    )
     known = firsts.select("line", "first")
     late = (
         near.join(known, "line")
         .join(known.select(F.col("line").alias("other"), F.col("first").alias("other_first")), "other")
         .select(F.when(F.col("first") < F.col("other_first"), F.col("other")).otherwise(F.col("line")).alias("line"))
+        .union(late_long)
         .distinct()
         .withColumn("near", F.lit(True))
     )
@@ -234,7 +361,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) ->
     )
 
 
-def line_dedup(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def line_dedup(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 20, chars_per_edit: int = 40
+) -> DataFrame:
     """``docs`` without repeated lines; documents that lose every line go.
 
     Needs ``doc_id`` and ``text``; other columns pass through, and ``n_chars``
@@ -242,7 +371,7 @@ def line_dedup(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Data
     null and empty texts included, stay as they are. Rows repeated exactly
     count as one document.
     """
-    repeats = repeated_lines(docs, max_edits, min_chars).withColumnsRenamed(
+    repeats = repeated_lines(docs, max_edits, min_chars, chars_per_edit).withColumnsRenamed(
         {"row": "__row", "places": "__places"}
     )
     lines, places = F.split("text", "\n"), F.col("__places")

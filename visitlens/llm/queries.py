@@ -38,7 +38,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents after lines are cut out that an earlier document has, give or take an edit."""
+    """Documents after lines are cut out that an earlier document has, give or take a few edits."""
     return lines.line_dedup(_table(spark, folder, "documents"))
 
 
