@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import counts, lines, packing, passages, pieces, prints, quality, scores, simhash, urls
+from visitlens.llm import (
+    alignment,
+    counts,
+    lines,
+    neighbours,
+    packing,
+    passages,
+    pieces,
+    prints,
+    quality,
+    scores,
+    simhash,
+    urls,
+)
 from visitlens.storage import work_dir
 
 
@@ -98,3 +111,18 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.encode_documents(
         _table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model")
     )
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Where two tokenizers end their tokens together in every document, and how usual the pairs are."""
+    return alignment.align_documents(
+        _table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors most like every fiftieth one, by inner product in steps of 1/256."""
+    whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.when(whole, steps).alias("vector"))
+    return neighbours.top_k(vectors, "vec_id % 50 = 0")

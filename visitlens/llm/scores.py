@@ -20,12 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.shared import by_size, partitions, saved
+from visitlens.llm.shared import by_size, packed, partitions, saved, unpacked
 
 FIT, MIX, HELD_OUT = 0, 1, 2
 BLOCK = "block bigint, role int, tokens bigint, docs binary, sizes binary, words binary, hashes binary"
@@ -35,18 +34,6 @@ SHARE = 4
 STEPS = 8
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second ones and so on, compressed."""
-    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
 def _blocks(docs: DataFrame) -> DataFrame:
     """Blocks of documents of one role: ids, words per document, word numbers, word hashes.
 
@@ -79,7 +66,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
                         pa.array([number], pa.int64()),
                         pa.array([role], pa.int32()),
                         pa.array([len(numbers)], pa.int64()),
-                        *(pa.array([_packed(x)], pa.binary()) for x in arrays),
+                        *(pa.array([packed(x)], pa.binary()) for x in arrays),
                     ],
                     [part.split()[0] for part in BLOCK.split(", ")],
                 )
@@ -92,11 +79,11 @@ class Block:
     """A block's words and pairs as keys, ready to be asked for and looked up."""
 
     def __init__(self, row: dict) -> None:
-        self.docs = _unpacked(row["docs"], np.int64)
-        self.sizes = _unpacked(row["sizes"], np.int64)
+        self.docs = unpacked(row["docs"], np.int64)
+        self.sizes = unpacked(row["sizes"], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.words = _unpacked(row["words"], np.uint32)
-        hashes = _unpacked(row["hashes"], np.uint64)
+        self.words = unpacked(row["words"], np.uint32)
+        hashes = unpacked(row["hashes"], np.uint64)
         before = np.zeros_like(self.words)
         before[1:] = self.words[:-1]
         before[self.starts] = 0
@@ -146,23 +133,23 @@ def _totals(blocks: DataFrame, shares: int) -> DataFrame:
                         pa.array(asked.astype(np.int64)),
                         pa.array([row["block"]] * len(asked), pa.int64()),
                         pa.array([row["role"]] * len(asked), pa.int32()),
-                        pa.array([_packed(np.diff(block.keys[a:b], prepend=zero)) for a, b in slices], pa.binary()),
-                        pa.array([_packed(counts[a:b]) for a, b in slices], pa.binary()),
+                        pa.array([packed(np.diff(block.keys[a:b], prepend=zero)) for a, b in slices], pa.binary()),
+                        pa.array([packed(counts[a:b]) for a, b in slices], pa.binary()),
                     ],
                     ["share", "block", "role", "keys", "counts"],
                 )
 
     def answer(table: pa.Table) -> pa.Table:
         # The sorted keys are sent as their differences.
-        keys = [np.cumsum(_unpacked(x.as_py(), np.uint64)) for x in table["keys"]]
-        counts = np.concatenate([_unpacked(x.as_py(), np.uint32) for x in table["counts"]])
+        keys = [np.cumsum(unpacked(x.as_py(), np.uint64)) for x in table["keys"]]
+        counts = np.concatenate([unpacked(x.as_py(), np.uint32) for x in table["counts"]])
         role = np.repeat(table["role"].to_numpy(), [len(x) for x in keys])
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         fit = np.bincount(at[role == FIT], counts[role == FIT], len(distinct))
         every = fit + np.bincount(at[role == MIX], counts[role == MIX], len(distinct))
         known = int(np.count_nonzero(every[distinct & np.uint64(1) == 0]))
         ends = np.cumsum([len(x) for x in keys])[:-1]
-        pieces = lambda totals: [_packed(x) for x in np.split(totals[at].astype(np.int64), ends)]
+        pieces = lambda totals: [packed(x) for x in np.split(totals[at].astype(np.int64), ends)]
         return pa.table(
             {
                 "share": table["share"],
@@ -182,7 +169,7 @@ def _totals(blocks: DataFrame, shares: int) -> DataFrame:
 def _looked_up(block: pa.Table, totals: pa.Table, column: str) -> tuple[Block, tuple]:
     found = Block(block.to_pylist()[0])
     parts = totals.sort_by("share")[column].to_pylist()
-    return found, found.found(np.concatenate([_unpacked(x, np.int64) for x in parts]))
+    return found, found.found(np.concatenate([unpacked(x, np.int64) for x in parts]))
 
 
 def _level(before: np.ndarray) -> np.ndarray:

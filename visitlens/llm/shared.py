@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +50,19 @@ def by_size(batch: pa.RecordBatch, column: int = 0, most: int = 1 << 23) -> Iter
             yield batch.slice(a, b - a)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, compressed."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that :func:`packed` was given."""
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def range_edges(df: DataFrame, column: str, parts: int) -> list:
     """Values that cut ``column`` into at most ``parts`` ranges of about equal row counts.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +40,11 @@ def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     )
 
 
-def byte_bpe(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """An encoder for a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
+def byte_bpe_tokens(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The bytes of every plain token and the text of every special one, with their ids.
 
-    It takes texts without nulls and returns all ids, one text after the other,
-    and the number of ids of each text. Special strings within a text become
-    their special token, which is that library's default.
+    ``path`` is a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
     """
-    import tiktoken
-
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     # Bytes that don't print are written as the characters from 256 on, in order.
@@ -60,6 +57,21 @@ def byte_bpe(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         for token, rank in spec["model"]["vocab"].items()
         if token not in special
     }
+    return ranks, special
+
+
+def byte_bpe(path: str, special_strings: bool = True) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """An encoder for a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
+
+    It takes texts without nulls and returns all ids, one text after the other,
+    and the number of ids of each text. Special strings within a text become
+    their special token, which is that library's default, or stay text.
+    """
+    import tiktoken
+
+    ranks, special = byte_bpe_tokens(path)
+    if not special_strings:
+        special = {}
     encoding = tiktoken.Encoding(
         "byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special
     )
@@ -101,6 +113,19 @@ def byte_bpe(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     return encode
 
 
+#: The character that stands for a space in pieces.
+MARK = "\u2581"
+#: Texts with these are encoded whole by a ``sentencepiece`` model.
+LOOSE_PIECES = f"^ |  | $|{MARK}"
+
+
+def words_stand_alone(model) -> bool:
+    """Whether a ``sentencepiece`` model keeps spaces at word starts only and leaves characters as they are."""
+    return model.normalize("\ufb01 \u2460") == f"{MARK}\ufb01{MARK}\u2460" and not any(
+        MARK in model.id_to_piece(i).lstrip(MARK) for i in range(model.get_piece_size())
+    )
+
+
 def piece_counts(path: str) -> Callable[[pa.Array], np.ndarray]:
     """A counter of the ids that a ``sentencepiece`` model gives each text, without added tokens.
 
@@ -110,10 +135,7 @@ def piece_counts(path: str) -> Callable[[pa.Array], np.ndarray]:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    mark = "\u2581"
-    by_word = model.normalize("\ufb01 \u2460") == f"{mark}\ufb01{mark}\u2460" and not any(
-        mark in model.id_to_piece(i).lstrip(mark) for i in range(model.get_piece_size())
-    )
+    by_word = words_stand_alone(model)
 
     def sizes(texts: list[str]) -> np.ndarray:
         return np.fromiter(map(len, model.encode(texts, num_threads=1)), np.int64, len(texts))
@@ -121,10 +143,45 @@ def piece_counts(path: str) -> Callable[[pa.Array], np.ndarray]:
     def count(texts: pa.Array) -> np.ndarray:
         if not by_word:
             return sizes(texts.to_pylist())
-        loose = pc.match_substring_regex(texts, f"^ |  | $|{mark}").to_numpy(zero_copy_only=False)
+        loose = pc.match_substring_regex(texts, LOOSE_PIECES).to_numpy(zero_copy_only=False)
         n_words, codes, words = distinct_words(pc.if_else(pa.array(loose), "", texts))
         totals = np.add.reduceat(sizes(words)[codes], np.cumsum(n_words) - n_words)
         totals[loose] = sizes(texts.filter(pa.array(loose)).to_pylist())
         return totals
 
     return count
+
+
+def piece_ids(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """An encoder for a ``sentencepiece`` model: all ids and the number of ids of each text.
+
+    Words are encoded alone under the conditions of :func:`piece_counts`.
+    """
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    by_word = words_stand_alone(model)
+
+    def encoded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = model.encode(texts, num_threads=1)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not by_word:
+            return encoded(texts.to_pylist())
+        loose = pc.match_substring_regex(texts, LOOSE_PIECES).to_numpy(zero_copy_only=False)
+        n_words, codes, words = distinct_words(pc.if_else(pa.array(loose), "", texts))
+        ids, sizes = encoded(words)
+        result = ids[ragged((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
+        counts = np.add.reduceat(sizes[codes], np.cumsum(n_words) - n_words) if len(texts) else sizes
+        if loose.any():
+            parts = np.split(result, np.cumsum(counts)[:-1])
+            ids, sizes = encoded(texts.filter(pa.array(loose)).to_pylist())
+            for i, part in zip(np.flatnonzero(loose), np.split(ids, np.cumsum(sizes)[:-1])):
+                parts[i] = part
+            counts[loose] = sizes
+            result = np.concatenate(parts)
+        return result, counts
+
+    return encode
