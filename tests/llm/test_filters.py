@@ -73,27 +73,78 @@ def test_edit_distance_within(spark, limit):
     for _ in range(400):
         a, b = ("".join(rng.choices("abé", k=rng.randint(0, 9))) for _ in range(2))
         a, b = (a, b) if len(a) >= len(b) else (b, a)
-        pairs.append((a, b, edits(a, b) <= limit))
-    df = spark.createDataFrame(pairs, "a string, b string, near boolean")
+        pairs.append((list(a), list(b), edits(a, b) <= limit))
+    df = spark.createDataFrame(pairs, "a array<string>, b array<string>, near boolean")
     assert df.where(lines.edit_distance_within(F.col("a"), F.col("b"), limit) != F.col("near")).count() == 0
 
 
-@pytest.mark.parametrize(("limit", "crowd"), [(1, 30), (1, 4), (2, 30), (2, 4)])
-def test_near_lines_find_every_pair(spark, limit, crowd):
-    rng = random.Random(9)
-    texts = {f"order {rng.randrange(200):05d} was sent" for _ in range(50)}
-    for _ in range(8):
-        base = "".join(rng.choices("abcd ", k=28))
-        texts.add(base)
-        for _ in range(10):
-            at = rng.randrange(28)
-            texts.add(rng.choice([base[:at] + base[at + 1 :], base[:at] + "xy"[: rng.randint(1, 2)] + base[at:]]))
-    df = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("line", F.xxhash64("text"))
-    text = {r.line: r.text for r in df.collect()}
-    found = {frozenset((text[r.line], text[r.other])) for r in lines.near_lines(df, limit, crowd).collect()}
-    listed = sorted(texts)
-    near = {frozenset((a, b)) for i, a in enumerate(listed) for b in listed[i + 1 :] if edits(a, b) <= limit}
-    assert found == near
+def near(a, b):
+    """Whether two lines are alike enough for one to go."""
+    short, long = sorted((a, b), key=len)
+    if len(short) < 20:
+        return False
+    if len(long) <= 80 and edits(a, b) <= 1:
+        return True
+    spaced = {len(x) <= 20 * len(x.split(" ")) for x in (a, b)}
+    if len(short) < 80 or len(spaced) > 1:
+        return False
+    words = a.split(" "), b.split(" ")
+    return edits(*words) <= (1 if max(map(len, words)) < 48 else 2) if spaced == {True} else edits(a, b) <= 2
+
+
+def kept_in_order(texts):
+    """The texts that stay if each goes that is near one that stays."""
+    kept = []
+    for text in texts:
+        if not any(near(text, other) for other in kept):
+            kept.append(text)
+    return kept
+
+
+def changed(rng, units, count):
+    """``units`` after ``count`` edits at random places."""
+    units = list(units)
+    for _ in range(count):
+        at = rng.randrange(len(units))
+        units[at : at + 1] = rng.choice([[], ["x"], [units[at], "y"]])
+    return units
+
+
+@pytest.mark.parametrize("crowd", [2, 16])
+def test_near_lines_go_unless_the_like_of_them_went(spark, monkeypatch, crowd):
+    monkeypatch.setattr(lines.near_repeats, "__defaults__", (crowd,))
+    monkeypatch.setattr(lines, "ROUNDS", 1000)
+    rng = random.Random(crowd)
+    texts = [f"order {rng.randrange(200):05d} was sent" for _ in range(40)]
+    for size in (4, 12, 40, 47, 48, 60):
+        words = sentence(rng, size).split(" ")
+        texts += [" ".join(changed(rng, words, rng.randint(0, 4))) for _ in range(9)]
+        texts += [" ".join(words[: size // 2]) + " " + sentence(rng, size // 2) for _ in range(6)]
+    for size in (19, 20, 21, 79, 80, 81, 200):
+        characters = rng.choices("天地人日月山川水火木", k=size)
+        texts += ["".join(changed(rng, characters, rng.randint(0, 3))) for _ in range(9)]
+    texts += ["=" * size for size in (19, 25, 26, 27, 28, 80, 81, 83, 86, 87)]
+    rng.shuffle(texts)
+    texts = list(dict.fromkeys(texts))
+    expected = kept_in_order(texts)
+    assert len(expected) < len(texts) - 40
+    found = lines.line_dedup(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == expected
+
+
+def test_long_chains_are_settled(spark, monkeypatch):
+    monkeypatch.setattr(lines, "ROUNDS", 2)
+    texts = ["=" * size for size in range(20, 70)]
+    kept = [r.text for r in lines.line_dedup(documents(spark, texts)).collect()]
+    assert all(any(near(text, other) for other in kept) for text in texts)
+    assert not any(near(a, b) for a in kept for b in kept if a != b)
+
+
+def test_many_lines_of_one_form_leave_one(spark):
+    texts = [f"order number {i:05d} was sent to the customer in the morning and arrived in the evening of that day" for i in range(500)]
+    texts += [f"{texts[0][:60]} {sentence(random.Random(i), 12)}" for i in range(60)]
+    found = [r.text for r in lines.line_dedup(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [texts[0], *texts[500:]]
 
 
 def test_line_dedup_keeps_first_lines(spark):
@@ -106,36 +157,6 @@ def test_line_dedup_keeps_first_lines(spark):
     assert found[2][1] == len(found[2][0])
 
 
-def changed(rng, text, count):
-    """``text`` after ``count`` edits at random places."""
-    for _ in range(count):
-        at = rng.randrange(len(text))
-        text = text[:at] + rng.choice(["", "x", " ", text[at] + "y"]) + text[at + 1 :]
-    return text
-
-
-def test_long_lines_may_have_more_edits(spark):
-    rng = random.Random(10)
-    texts = []
-    for kind in ("words", "characters", "one character"):
-        for size in (80, 125, 210):
-            base = {
-                "words": sentence(rng, 60), "characters": "".join(rng.choices("天地人日月山川水火木", k=300)),
-                "one character": "=" * (size + 9),
-            }[kind][:size]
-            texts += [base, *[changed(rng, base, rng.randint(1, 2 * size // 40)) for _ in range(7)]]
-    before, after = sentence(rng, 25), sentence(rng, 20)
-    texts += [f"{before} house {after}", f"{before} tent {after}"]
-    texts = list(dict.fromkeys(texts))
-    late = {
-        i for i, b in enumerate(texts, 1) for a in texts[: i - 1]
-        if abs(len(a) - len(b)) <= min(len(a), len(b)) // 40 and edits(a, b) <= min(len(a), len(b)) // 40
-    }
-    assert len(texts) in late and 10 < len(late) < len(texts) - 10
-    kept = {r.doc_id for r in lines.line_dedup(documents(spark, texts)).collect()}
-    assert kept == set(range(1, len(texts) + 1)) - late
-
-
 def test_short_lines_repeat_exactly(spark):
     df = documents(spark, ["今日は晴れです。\none\n \n", "two\n \n今日は晴れです。\n\nones", "one\nthree"])
     found = {r.doc_id: r.text for r in lines.line_dedup(df).collect()}

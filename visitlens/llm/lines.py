@@ -1,13 +1,12 @@
-"""Removal of lines that repeat, exactly or within a few edits, across documents.
+"""Removal of lines that repeat, exactly or nearly, across documents.
 
-Exact repeats are found by hash. How many edits near repeats may have grows with
-their length. Long lines meet by runs of words that the edits leave whole, see
-:func:`late_long_lines`. For the others each line is cut into one
+Exact repeats are found by hash. For near repeats each line is cut into one
 segment more than the edits allowed, so two lines within that distance share a
 segment (the pigeonhole principle). Segments are keyed by line length and
-position; a line probes the substrings that could match a segment of a line of
-its own length or slightly shorter. Candidates are then checked by a banded
-bit-parallel edit distance. Only DataFrame functions are used.
+position; a line probes the parts that could match a segment of a line of its
+own length or slightly shorter. Candidates are then checked by a banded
+bit-parallel edit distance. Short lines are compared by character, long ones by
+word. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -15,11 +14,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.llm.shared import SPACE, row_key, saved, using
+from visitlens.llm.shared import SPACE, partitions, row_key, saved, text_key, using
+
+#: From this many characters on, lines are compared by word.
+LONG = 80
+#: From this many words on, two may differ instead of one.
+MANY_WORDS = 48
+#: Rounds after which near lines are settled in the order of their hashes.
+ROUNDS = 8
 
 
 def edit_distance_within(longer: Column, shorter: Column, limit: int) -> Column:
-    """True where two texts are at most ``limit`` edits apart.
+    """True where two lists of characters or words are at most ``limit`` edits apart.
 
     The dynamic-programming table is followed along its diagonal. A band of
     ``2 * limit + 1`` cells is held in the bits of two integers, which mark
@@ -29,13 +35,13 @@ def edit_distance_within(longer: Column, shorter: Column, limit: int) -> Column:
     band = (1 << (2 * limit + 1)) - 1
     long = lambda value: F.lit(value).cast("long")
     right = lambda x, n: F.call_function("shiftright", x, n)
-    gap = F.length(longer) - F.length(shorter)
+    gap = F.size(longer) - F.size(shorter)
 
     def step(a: Column, state: Column, pair: Column) -> Column:
         up, down = state["up"], state["down"]
         same = long(0)
         for bit in range(2 * limit + 1):
-            hit = F.get(a, pair["at"] + (bit - limit)) == pair["char"]
+            hit = F.get(a, pair["at"] + (bit - limit)) == pair["unit"]
             same = same + F.when(F.coalesce(hit, F.lit(False)), long(1 << bit)).otherwise(long(0))
         flat = (
             (same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(same).bitwiseOR(down)
@@ -54,14 +60,12 @@ def edit_distance_within(longer: Column, shorter: Column, limit: int) -> Column:
     start = F.struct(
         long(band & ~((1 << limit) - 1)).alias("up"), long(0).alias("down"), long(0).alias("score")
     )
-    chars = F.transform(
-        F.split(shorter, ""), lambda char, at: F.struct(char.alias("char"), at.alias("at"))
-    )
+    units = F.transform(shorter, lambda unit, at: F.struct(unit.alias("unit"), at.alias("at")))
     rest = F.call_function("shiftleft", F.call_function("shiftleft", long(1), gap) - 1, F.lit(limit))
     total = using(
-        F.split(longer, ""),
+        longer,
         lambda a: F.aggregate(
-            chars,
+            units,
             start,
             lambda state, pair: step(a, state, pair),
             lambda s: s["score"]
@@ -72,298 +76,243 @@ def edit_distance_within(longer: Column, shorter: Column, limit: int) -> Column:
     return (
         F.when(longer == shorter, True)
         .when(gap > limit, False)
-        .when(F.length(shorter) == 0, True)
+        .when(F.size(shorter) == 0, True)
         .otherwise(total <= limit)
     )
 
 
-def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Segment keys of every text: ``segment``, ``own``, ``line``, ``divisible`` and the ``rest``.
+def _ways(text: Column, min_chars: int) -> Column:
+    """How a line is compared: its ``units``, the ``edits`` allowed and the number of the ``way``.
 
-    ``own`` marks a text's own segments; the other keys are substrings that may
-    equal a segment of a text up to ``max_edits`` characters shorter. ``texts``
-    has ``line``, ``context`` (what the text shares with others already) and
-    ``text``. A text of a few characters is not ``divisible`` any further.
+    Way 0 takes characters and one edit, for lines of up to ``LONG`` of them.
+    Longer lines take words: one edit (way 1), or two if the longer line of a
+    pair has ``MANY_WORDS`` (way 2). Long lines that hardly have spaces take
+    characters and two edits (way 3). Lines at a border take both ways.
     """
-    pieces = max_edits + 1
-    probes = [
-        (shorter, part, shift)
-        for shorter in range(pieces)
-        for part in range(pieces)
-        for shift in range(
-            max(-part, shorter - (max_edits - part)), min(part, shorter + max_edits - part) + 1
-        )
-    ]
-    listed = F.array(
-        *[
-            F.struct(F.lit(d).alias("shorter"), F.lit(p).alias("part"), F.lit(s).alias("shift"))
-            for d, p, s in probes
-        ]
+    size, words = F.length(text), F.split(text, " ")
+    way = lambda number, edits, units: F.struct(
+        F.lit(number).alias("way"), F.lit(edits).alias("edits"), units.alias("units")
     )
-    length = F.length("text") - F.col("p.shorter")
+    spaced = (size >= LONG) & (size <= 20 * F.size(words))
+    listed = [
+        (size.between(min_chars, LONG), way(0, 1, F.split(text, ""))),
+        (spaced & (F.size(words) < MANY_WORDS), way(1, 1, words)),
+        (spaced & (F.size(words) >= MANY_WORDS - 2), way(2, 2, words)),
+        ((size >= LONG) & (size > 20 * F.size(words)), way(3, 2, F.split(text, ""))),
+    ]
+    return F.filter(F.array(*[F.when(fits, found) for fits, found in listed]), F.isnotnull)
+
+
+def _probes(edits: int) -> Column:
+    """Which parts of a line may equal a segment of a line up to ``edits`` units shorter."""
+    found = [
+        F.struct(F.lit(shorter).alias("shorter"), F.lit(part).alias("part"), F.lit(shift).alias("shift"))
+        for shorter in range(edits + 1)
+        for part in range(edits + 1)
+        for shift in range(max(-part, shorter - (edits - part)), min(part, shorter + edits - part) + 1)
+    ]
+    return F.array(*found)
+
+
+def _segments(texts: DataFrame) -> DataFrame:
+    """Segment keys of every text: ``segment``, ``own``, ``line``, and the ``rest`` of its units.
+
+    ``own`` marks a text's own segments; the other keys are parts that may equal
+    a segment of a shorter text. ``texts`` has ``line``, ``context`` (what the
+    text shares with others already), ``edits`` and ``units``. Texts too short
+    to be cut share one key.
+    """
+    pieces, size = F.col("edits") + 1, F.size("units")
+    short = F.array(F.struct(F.lit(0).alias("shorter"), F.lit(-1).alias("part"), F.lit(0).alias("shift")))
+    probes = F.when(F.col("edits") == 1, _probes(1)).otherwise(_probes(2))
+    length = size - F.col("p.shorter")
     begin = F.floor(F.col("p.part") * length / pieces).cast("int")
-    size = F.floor((F.col("p.part") + 1) * length / pieces).cast("int") - begin
-    at = begin + F.col("p.shift")
+    end = F.floor((F.col("p.part") + 1) * length / pieces).cast("int")
+    whole = F.col("p.part") < 0
+    at = F.when(whole, 0).otherwise(begin + F.col("p.shift"))
+    taken = F.when(whole, 0).otherwise(end - begin)
     return (
-        texts.select("line", "context", "text", F.explode(listed).alias("p"))
-        .where((length >= pieces) & (at >= 0) & (at + size <= F.length("text")))
+        texts.withColumn("p", F.explode(F.when(size <= 2 * F.col("edits"), F.concat(short, probes)).otherwise(probes)))
+        .where(whole | ((length >= pieces) & (at >= 0) & (at + taken <= size)))
         .select(
-            F.xxhash64("context", length, F.col("p.part"), F.substring("text", at + 1, size)).alias(
-                "segment"
-            ),
+            F.xxhash64(
+                "context", F.when(whole, -1).otherwise(length), "p.part", F.slice("units", at + 1, taken)
+            ).alias("segment"),
             ((F.col("p.shorter") == 0) & (F.col("p.shift") == 0)).alias("own"),
             "line",
-            # Longer texts get shorter with every cut, so cutting ends.
-            (F.length("text") > 3 * pieces).alias("divisible"),
-            F.concat(
-                F.substring("text", F.lit(1), at),
-                F.lit("\0"),
-                F.substring("text", at + size + 1, F.length("text")),
-            ).alias("rest"),
+            "edits",
+            F.concat(F.slice("units", F.lit(1), at), F.slice("units", at + taken + 1, size)).alias("rest"),
         )
     )
 
 
-def near_lines(lines: DataFrame, max_edits: int, crowd: int = 30) -> DataFrame:
-    """Pairs (``line``, ``other``) of different texts within ``max_edits`` edits.
+def _near_leaders(texts: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (``line``, ``other``) of near texts, ``other`` coming first, and lines not compared with all.
 
-    ``lines`` has ``line`` (a hash of the text) and ``text``, and may repeat
-    rows. A segment that more than ``crowd`` texts share is not paired at once:
-    what remains of its texts is cut again, until the texts that still meet are
-    few or differ in a few characters only. Each link is kept, whatever its
-    segment's frequency.
+    Of the texts that share a segment, all are compared with the ``crowd``
+    first. Those that resemble none of these go on: what remains of them is cut
+    again, until the texts that still meet are few. So large groups of texts
+    that are alike, or that have a phrase in common, are not paired in full.
     """
-    texts = lines.select("line", F.lit(0).cast("long").alias("context"), "text")
-    candidates = None
-    # The tables of shared segments and candidate lines grow with the corpus, so their
-    # joins are merge joins at every size.
+    pairs, skipped = [], []
+    units = texts.select("line", F.col("context").alias("way"), "units")
+    others = units.select(F.col("line").alias("other"), "way", F.col("units").alias("other_units"))
+    active = texts.withColumn("way", F.col("context"))
     while True:
-        segments = _segments(texts, max_edits)
-        shared = saved(
-            segments.groupBy("segment")
-            .agg(F.min("line").alias("low"), F.max("line").alias("high"), F.max("own").alias("own"))
-            .where(F.col("own") & (F.col("low") != F.col("high")))
-            .select("segment"),
-            "shared-segments",
-        )
+        cut = _segments(active)
+        ways = active.select("line", "way").distinct()
         members = saved(
-            segments.select("segment", "own", "line", "divisible")
-            .join(shared.hint("merge"), "segment")
-            .distinct(),
-            "segment-members",
+            cut.groupBy("segment", "line").agg(F.max("own").alias("own")), "segment-members"
         )
-        crowded = saved(
-            members.groupBy("segment")
-            .agg(F.count(F.lit(1)).alias("n"), F.max("divisible").alias("divisible"))
-            .where((F.col("n") > crowd) & F.col("divisible"))
-            .select("segment"),
-            "crowded-segments",
+        groups = members.groupBy("segment").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own"))
+        groups = saved(groups.where("n > 1 AND own").select("segment", "n"), "segment-sizes")
+        order = Window.partitionBy("segment").orderBy("line")
+        leaders = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= crowd)
+        leaders = leaders.join(groups, "segment", "left_semi")
+        met = (
+            members.join(
+                leaders.select("segment", F.col("line").alias("other"), F.col("own").alias("other_own")), "segment"
+            )
+            .where("other < line AND (own OR other_own)")
+            .select("line", "other")
+            .distinct()
         )
-        few = members.join(crowded, "segment", "left_anti")
-        pairs = (
-            few.where("own")
-            .select("segment", "line")
-            .join(few.select("segment", F.col("line").alias("other")), "segment")
-            .where(F.col("line") != F.col("other"))
-            .select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other"))
+        both = met.join(ways, "line").join(units, ["line", "way"]).join(others, ["other", "way"])
+        longer = F.size("units") >= F.size("other_units")
+        a = F.when(longer, F.col("units")).otherwise(F.col("other_units"))
+        b = F.when(longer, F.col("other_units")).otherwise(F.col("units"))
+        near = F.when(F.col("way").isin(0, 1), edit_distance_within(a, b, 1)).otherwise(
+            ((F.col("way") == 3) | (F.size(a) >= MANY_WORDS)) & edit_distance_within(a, b, 2)
         )
-        candidates = pairs if candidates is None else candidates.unionByName(pairs)
+        found = saved(both.where(near).select("line", "other").distinct(), "near-lines")
+        pairs.append(found)
+        crowded = groups.where(F.col("n") > crowd).select("segment")
         if crowded.isEmpty():
             break
-        texts = saved(
-            segments.join(crowded, "segment")
-            .select("line", F.col("segment").alias("context"), F.col("rest").alias("text"))
+        late = found.select("line").distinct()
+        waiting = cut.join(crowded, "segment").join(leaders.select("segment", "line"), ["segment", "line"], "left_anti")
+        skipped.append(saved(waiting.select("line").distinct().join(late, "line", "left_semi"), "skipped-lines"))
+        active = saved(
+            waiting.join(late, "line", "left_anti")
+            .join(ways, "line")
+            .select("line", F.col("segment").alias("context"), "edits", F.col("rest").alias("units"), "way")
             .distinct(),
             "crowded-lines",
         )
-    candidates = saved(candidates.distinct(), "line-candidates")
-    wanted = candidates.select("line").union(candidates.select("other")).distinct()
-    texts = saved(
-        lines.join(wanted.hint("merge"), "line").dropDuplicates(["line"]).select("line", "text"), "candidate-lines"
-    )
-    both = (
-        candidates.join(texts, "line")
-        .withColumnRenamed("text", "a")
-        .join(texts.select(F.col("line").alias("other"), F.col("text").alias("b")), "other")
-    )
-    a_longer = F.length("a") >= F.length("b")
-    return (
-        both.withColumns(
-            {"longer": F.when(a_longer, F.col("a")).otherwise(F.col("b")),
-             "shorter": F.when(a_longer, F.col("b")).otherwise(F.col("a"))}
-        )
-        .where(edit_distance_within(F.col("longer"), F.col("shorter"), max_edits))
-        .select("line", "other")
-    )
-
+    union = lambda frames: frames[0] if len(frames) == 1 else frames[0].union(union(frames[1:]))
+    return union(pairs), union([*skipped, texts.select("line").limit(0)])
 
-#: Words, and characters of texts with few words, in the runs by which long lines meet.
-RUN_WORDS, RUN_CHARS = 3, 8
 
+def _settled(pairs: DataFrame) -> DataFrame:
+    """The ``line`` of all texts to remove, so that each has a near one that stays and no two near ones stay.
 
-def _runs(text: Column, edits: Column) -> Column:
-    """``runs``, hashes of runs in ``text``, and ``lack``, how many of them need not be shared.
-
-    An edit changes at most ``RUN_WORDS + 1`` runs of words. Of all runs in any
-    fixed order, the first that two texts share therefore comes after at most
-    that many for each edit, and later runs are not needed; ``lack`` is their
-    number, negated. A text that has too few different runs of words to be sure
-    of a common one needs all and adds runs of characters.
+    ``pairs`` has ``line`` and ``other``, which comes first. A text without an
+    earlier one stays and removes those near it; then the rest is looked at
+    again. Long chains are settled in random order, which takes few rounds.
     """
-    most = (RUN_WORDS + 1) * edits + 1
-
-    def by_words(words: Column) -> Column:
-        starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (RUN_WORDS - 1), F.lit(0)))
-        run = lambda word, i: F.xxhash64(word, *[F.get(words, i + n) for n in range(1, RUN_WORDS)])
-        return F.array_distinct(F.transform(starts, run))
-
-    # A lookahead reads the run at every character in one pass.
-    by_chars = F.array_sort(
-        F.array_distinct(
-            F.transform(
-                F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{RUN_CHARS}}}))"), F.lit(1)),
-                lambda run: F.xxhash64(run, F.lit(RUN_CHARS)),
+    removed = []
+    for step in range(1 << 30):
+        if step == ROUNDS:
+            swap = F.xxhash64("other") > F.xxhash64("line")
+            pairs = pairs.select(
+                F.when(swap, F.col("other")).otherwise(F.col("line")).alias("line"),
+                F.when(swap, F.col("line")).otherwise(F.col("other")).alias("other"),
             )
+        stays = pairs.select("other").distinct().join(pairs.select(F.col("line").alias("other")), "other", "left_anti")
+        goes = saved(pairs.join(stays, "other", "left_semi").select("line").distinct(), "removed-lines")
+        removed.append(goes)
+        pairs = saved(
+            pairs.join(goes, "line", "left_anti").join(goes.withColumnRenamed("line", "other"), "other", "left_anti"),
+            "open-pairs",
         )
-    )
-    return using(
-        using(F.split(text, " "), by_words),
-        lambda runs: F.struct(
-            F.when(F.size(runs) >= most, runs)
-            .otherwise(F.concat(runs, F.slice(by_chars, F.lit(1), RUN_CHARS * edits + 1)))
-            .alias("runs"),
-            F.least(most - F.size(runs), F.lit(0)).alias("lack"),
-        ),
-    )
+        if pairs.isEmpty():
+            break
+    found = removed[0]
+    for goes in removed[1:]:
+        found = found.union(goes)
+    return found
 
 
-def late_long_lines(lines: DataFrame, firsts: DataFrame, chars_per_edit: int, crowd: int = 10) -> DataFrame:
-    """The ``line`` of every text that has an earlier one within the edits its length allows.
+def near_repeats(texts: DataFrame, crowd: int = 16) -> DataFrame:
+    """The ``line`` of all texts that go because a near one stays, as a rule the first.
 
-    The shorter text of a pair allows one edit for every ``chars_per_edit``
-    characters. ``lines`` has ``line`` (a hash of the text) and ``text``, and
-    may repeat rows; ``firsts`` has ``line`` and ``first``, its place in the
-    order. Texts meet if they share one of their rarest runs and are about
-    equally long, so a common phrase alone does not bring them together. They are
-    compared with the ``crowd`` earliest texts of each run first, and only those
-    that none of these resembles with all others, so that a large group of
-    similar texts is not compared pair by pair.
+    ``texts`` has ``line``, whose order is that of the texts, ``context`` (the
+    way of comparing), ``edits`` and ``units``.
     """
-    size = F.length("text")
-    edits = F.floor(size / chars_per_edit).cast("int")
-    # Bands of length are a quarter wide; a text near the upper end also joins the next one.
-    band = lambda length: F.floor(F.log(length) / F.log(F.lit(1.25))).cast("int")
-    bands = F.array_distinct(F.array(band(size), band(size + edits + 1)))
-    keys = (
-        lines.select("line", size.alias("size"), bands.alias("bands"), _runs(F.col("text"), edits).alias("r"))
-        .select("line", "size", "bands", "r.lack", F.explode("r.runs").alias("run"))
-        .select("line", "size", "lack", "run", F.explode("bands").alias("band"))
-        .select("line", "size", "lack", "band", F.xxhash64("run", "band").alias("key"))
-    )
-    group, text_keys = Window.partitionBy("key"), Window.partitionBy("line", "band")
-    shared = saved(
-        keys.withColumns(
-            {"low": F.min("line").over(group), "high": F.max("line").over(group), "n": F.count(F.lit(1)).over(group)}
-        )
-        .where("low <> high")
-        .drop("low", "high")
-        .distinct(),
-        "shared-runs",
-    )
-    # Runs that no other text has are the rarest and come first.
-    rare = (
-        shared.withColumns(
-            {"place": F.row_number().over(text_keys.orderBy("n", "key")), "shared": F.count(F.lit(1)).over(text_keys)}
-        )
-        .where(F.col("place") <= F.col("shared") + F.col("lack"))
-        .select("key", "line", "size")
-    )
-    ranked = saved(
-        rare.join(firsts.select("line", "first"), "line").select(
-            "key", "line", "size", F.row_number().over(group.orderBy("first", "line")).alias("rank")
-        ),
-        "ranked-runs",
-    )
-    wanted = ranked.select("line").distinct()
-    texts = saved(
-        lines.join(wanted.hint("merge"), "line").groupBy("line").agg(F.min("text").alias("text")), "long-lines"
-    )
-
-    def late(rows: DataFrame, earlier: DataFrame, name: str) -> DataFrame:
-        others = earlier.select(
-            "key", F.col("line").alias("other"), F.col("size").alias("other_size"), F.col("rank").alias("other_rank")
-        )
-        allowed = F.floor(F.least("size", "other_size") / chars_per_edit).cast("int")
-        pairs = (
-            rows.join(others, "key")
-            .where((F.col("other_rank") < F.col("rank")) & (F.abs(F.col("size") - F.col("other_size")) <= allowed))
-            .select("line", "other", allowed.alias("allowed"))
-            .distinct()
-        )
-        distance = F.call_function("levenshtein", F.col("text"), F.col("other_text"), F.col("allowed"))
-        found = (
-            pairs.join(texts, "line")
-            .join(texts.select(F.col("line").alias("other"), F.col("text").alias("other_text")), "other")
-            .where(distance >= 0)
-        )
-        return saved(found.select("line").distinct(), name)
-
-    most = late(ranked, ranked.where(F.col("rank") <= crowd), "late-lines")
-    others = ranked.where(F.col("rank") > crowd)
-    return most.union(late(others.join(most, "line", "left_anti"), others, "other-late-lines"))
+    found = None
+    while True:
+        pairs, skipped = _near_leaders(texts, crowd)
+        removed = saved(_settled(pairs), "near-repeats")
+        found = removed if found is None else found.union(removed)
+        # A line may have been compared with too few others, if those that it resembles went.
+        if skipped.join(removed, "line", "left_anti").isEmpty():
+            return found
+        texts = saved(texts.join(removed, "line", "left_anti"), "open-lines")
 
 
-def repeated_lines(
-    docs: DataFrame, max_edits: int = 1, min_chars: int = 20, chars_per_edit: int = 40
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """Lines to remove: ``row`` (key of the document row) and the sorted ``places`` of its lines.
 
-    A line repeats if an equal line, or one within a few edits, comes first in
-    the order of document id and position. Allowed are ``max_edits`` edits, or
-    one for every ``chars_per_edit`` characters where that is more. Lines under ``min_chars``
-    characters repeat only exactly, and lines without a word never. Null texts
-    have no lines.
+    An exact repeat goes if an equal line comes first in the order of document
+    id and position. A near repeat goes if a near line stays. Near are lines
+    that differ in one character, and from 80 characters on lines that differ in
+    one word, or in two if one has 48 words. Long lines without spaces may
+    differ in two characters. Lines under ``min_chars`` characters repeat only
+    exactly, and lines without a word never. Null texts have no lines.
     """
     lines = docs.select(
         "doc_id",
         row_key("doc_id", "text").alias("row"),
         F.posexplode(F.split("text", "\n")).alias("place", "text"),
     ).where(F.col("text").rlike(f"[^{SPACE[1:]}"))
-    lines = lines.withColumn("line", F.xxhash64("text"))
+    lines = lines.withColumn("key", text_key("text"))
     spot = F.struct("doc_id", "row", "place")
     firsts = saved(
-        lines.groupBy("line").agg(F.min(spot).alias("first"), F.count(F.lit(1)).alias("n")),
-        "first-lines",
+        lines.groupBy("key").agg(F.min(spot).alias("first"), F.count(F.lit(1)).alias("n")), "first-lines"
+    )
+
+    # Half of the key names a line while partners are looked for; lines that share it only meet.
+    compared = lines.where(F.length("text") >= min_chars)
+    ways = lambda df, *keep: df.select(*keep, F.explode(_ways(F.col("text"), min_chars)).alias("w")).select(
+        *keep, F.col("w.way").cast("long").alias("context"), "w.edits", "w.units"
+    )
+    keys = _segments(ways(compared.withColumn("line", F.col("key.a")), "line")).select("segment", "own", "line")
+    shared = saved(
+        keys.groupBy("segment")
+        .agg(F.min("line").alias("low"), F.max("line").alias("high"), F.max("own").alias("own"))
+        .where("own AND low <> high")
+        .select("segment"),
+        "shared-segments",
     )
-    # From this length on a line may have more edits.
-    long = max(min_chars, (max_edits + 1) * chars_per_edit)
-    short = F.length("text").between(max(min_chars, max_edits + 1), long - 1 + max_edits)
-    near = near_lines(lines.where(short).select("line", "text"), max_edits)
-    late_long = late_long_lines(
-        lines.where(F.length("text") >= long).select("line", "text"), firsts, chars_per_edit
+    # These tables grow with the corpus, so they are joined by merge at every size.
+    wanted = saved(keys.select("segment", "line").join(shared.hint("merge"), "segment").select("line").distinct(), "wanted")
+    candidates = (
+        compared.select("key", F.col("key.a").alias("line"), "text")
+        .join(wanted.hint("merge"), "line")
+        .groupBy("line", "key")
+        .agg(F.first("text").alias("text"))
+        .join(firsts.select("key", "first").hint("merge"), "key")
     )
-    known = firsts.select("line", "first")
-    late = (
-        near.join(known, "line")
-        .join(known.select(F.col("line").alias("other"), F.col("first").alias("other_first")), "other")
-        .select(F.when(F.col("first") < F.col("other_first"), F.col("other")).otherwise(F.col("line")).alias("line"))
-        .union(late_long)
-        .distinct()
-        .withColumn("near", F.lit(True))
+    # Numbers that ascend in the order of first occurrence.
+    ordered = saved(
+        candidates.repartitionByRange(partitions(docs), "first")
+        .sortWithinPartitions("first")
+        .select("key", "text", F.monotonically_increasing_id().alias("line")),
+        "candidate-lines",
     )
-    judged = firsts.join(late, "line", "left").where((F.col("n") > 1) | F.col("near"))
+    late = near_repeats(saved(ways(ordered, "line"), "candidate-units"))
+    late = ordered.join(late, "line", "left_semi").select("key", F.lit(True).alias("near"))
+    judged = firsts.join(late, "key", "left").where((F.col("n") > 1) | F.col("near"))
     return (
-        lines.select("line", "doc_id", "row", "place")
-        .join(judged, "line")
+        lines.select("key", "doc_id", "row", "place")
+        .join(judged, "key")
         .where(F.col("near").isNotNull() | ~spot.eqNullSafe(F.col("first")))
         .groupBy("row")
         .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
 
 
-def line_dedup(
-    docs: DataFrame, max_edits: int = 1, min_chars: int = 20, chars_per_edit: int = 40
-) -> DataFrame:
+def line_dedup(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """``docs`` without repeated lines; documents that lose every line go.
 
     Needs ``doc_id`` and ``text``; other columns pass through, and ``n_chars``
@@ -371,7 +320,7 @@ def line_dedup(
     null and empty texts included, stay as they are. Rows repeated exactly
     count as one document.
     """
-    repeats = repeated_lines(docs, max_edits, min_chars, chars_per_edit).withColumnsRenamed(
+    repeats = repeated_lines(docs, min_chars).withColumnsRenamed(
         {"row": "__row", "places": "__places"}
     )
     lines, places = F.split("text", "\n"), F.col("__places")

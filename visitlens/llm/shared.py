@@ -35,6 +35,12 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*[F.col(c) for c in columns])
 
 
+def text_key(*columns: str) -> Column:
+    """A 128-bit key (``a``, ``b``) of what the columns hold, safe to stand for it in any corpus."""
+    values = [F.col(c) for c in columns]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+
+
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, also where ``body`` reads it in a loop."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
