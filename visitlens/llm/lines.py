@@ -37,25 +37,36 @@ def edit_distance_within(longer: Column, shorter: Column, limit: int) -> Column:
     right = lambda x, n: F.call_function("shiftright", x, n)
     gap = F.size(longer) - F.size(shorter)
 
+    def following(state: Column, flat: Column) -> Column:
+        up = state["up"]
+        rises = state["down"].bitwiseOR(F.bitwise_not(flat.bitwiseOR(up)).bitwiseAND(long(band)))
+        below = right(flat, F.lit(1))
+        return using(
+            rises,
+            lambda rises: F.struct(
+                flat.bitwiseAND(up)
+                .bitwiseOR(F.bitwise_not(below.bitwiseOR(rises)).bitwiseAND(long(band)))
+                .alias("up"),
+                below.bitwiseAND(rises).alias("down"),
+                (state["score"] + 1 - right(flat, F.lit(limit)).bitwiseAND(long(1))).alias("score"),
+            ),
+        )
+
     def step(a: Column, state: Column, pair: Column) -> Column:
-        up, down = state["up"], state["down"]
         same = long(0)
         for bit in range(2 * limit + 1):
             hit = F.get(a, pair["at"] + (bit - limit)) == pair["unit"]
-            same = same + F.when(F.coalesce(hit, F.lit(False)), long(1 << bit)).otherwise(long(0))
-        flat = (
-            (same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(same).bitwiseOR(down)
-        ).bitwiseAND(long(band))
-        rises = down.bitwiseOR(F.bitwise_not(flat.bitwiseOR(up)).bitwiseAND(long(band)))
-        falls = flat.bitwiseAND(up)
-        below = right(flat, F.lit(1))
-        following = F.struct(
-            falls.bitwiseOR(F.bitwise_not(below.bitwiseOR(rises)).bitwiseAND(long(band))).alias("up"),
-            below.bitwiseAND(rises).alias("down"),
-            (state["score"] + 1 - right(flat, F.lit(limit)).bitwiseAND(long(1))).alias("score"),
+            same = same + F.when(hit, long(1 << bit)).otherwise(long(0))
+        up, down = state["up"], state["down"]
+        flat = lambda same: (same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(same).bitwiseOR(down)
+        moved = using(
+            same,
+            lambda same: using(
+                flat(same).bitwiseAND(long(band)), lambda flat: following(state, flat)
+            ),
         )
         # Leaving the diagonal can win back no more than the difference in length.
-        return F.when(state["score"] > 2 * limit, state).otherwise(following)
+        return F.when(state["score"] > 2 * limit, state).otherwise(moved)
 
     start = F.struct(
         long(band & ~((1 << limit) - 1)).alias("up"), long(0).alias("down"), long(0).alias("score")
@@ -89,18 +100,23 @@ def _ways(text: Column, min_chars: int) -> Column:
     pair has ``MANY_WORDS`` (way 2). Long lines that hardly have spaces take
     characters and two edits (way 3). Lines at a border take both ways.
     """
-    size, words = F.length(text), F.split(text, " ")
     way = lambda number, edits, units: F.struct(
         F.lit(number).alias("way"), F.lit(edits).alias("edits"), units.alias("units")
     )
-    spaced = (size >= LONG) & (size <= 20 * F.size(words))
-    listed = [
-        (size.between(min_chars, LONG), way(0, 1, F.split(text, ""))),
-        (spaced & (F.size(words) < MANY_WORDS), way(1, 1, words)),
-        (spaced & (F.size(words) >= MANY_WORDS - 2), way(2, 2, words)),
-        ((size >= LONG) & (size > 20 * F.size(words)), way(3, 2, F.split(text, ""))),
-    ]
-    return F.filter(F.array(*[F.when(fits, found) for fits, found in listed]), F.isnotnull)
+    characters = F.split(text, "")
+
+    def long_ways(words: Column) -> Column:
+        many = F.size(words)
+        return (
+            F.when(F.length(text) > 20 * many, F.array(way(3, 2, characters)))
+            .when(many >= MANY_WORDS, F.array(way(2, 2, words)))
+            .when(many >= MANY_WORDS - 2, F.array(way(1, 1, words), way(2, 2, words)))
+            .otherwise(F.array(way(1, 1, words)))
+        )
+
+    short = F.when(F.length(text).between(min_chars, LONG), F.array(way(0, 1, characters)))
+    long = F.when(F.length(text) >= LONG, using(F.split(text, " "), long_ways))
+    return F.when(F.length(text) == LONG, F.concat(short, long)).otherwise(F.coalesce(short, long))
 
 
 def _probes(edits: int) -> Column:
@@ -181,10 +197,18 @@ def _near_leaders(texts: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
         longer = F.size("units") >= F.size("other_units")
         a = F.when(longer, F.col("units")).otherwise(F.col("other_units"))
         b = F.when(longer, F.col("other_units")).otherwise(F.col("units"))
-        near = F.when(F.col("way").isin(0, 1), edit_distance_within(a, b, 1)).otherwise(
-            ((F.col("way") == 3) | (F.size(a) >= MANY_WORDS)) & edit_distance_within(a, b, 2)
+        # Every edit brings in one new unit at most, which rules most pairs out quickly;
+        # replaced units alone are seen by comparing place by place.
+        edits = F.when(F.col("way").isin(0, 1), 1).otherwise(2)
+        may_be = (F.size(F.array_except(a, b)) <= edits) & (F.size(F.array_except(b, a)) <= edits)
+        replaced = F.size(F.filter(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), lambda other: other))
+        near = (
+            F.when((F.col("way") == 2) & (F.size(a) < MANY_WORDS), False)
+            .when(replaced <= edits, True)
+            .when(edits == 1, edit_distance_within(a, b, 1))
+            .otherwise(edit_distance_within(a, b, 2))
         )
-        found = saved(both.where(near).select("line", "other").distinct(), "near-lines")
+        found = saved(both.where(F.when(may_be, near)).select("line", "other").distinct(), "near-lines")
         pairs.append(found)
         crowded = groups.where(F.col("n") > crowd).select("segment")
         if crowded.isEmpty():
@@ -233,11 +257,11 @@ def _settled(pairs: DataFrame) -> DataFrame:
     return found
 
 
-def near_repeats(texts: DataFrame, crowd: int = 16) -> DataFrame:
+def near_repeats(texts: DataFrame, crowd: int = 50) -> DataFrame:
     """The ``line`` of all texts that go because a near one stays, as a rule the first.
 
     ``texts`` has ``line``, whose order is that of the texts, ``context`` (the
-    way of comparing), ``edits`` and ``units``.
+    way of comparing), ``edits`` and ``units``, hashes of its characters or words.
     """
     found = None
     while True:
@@ -300,7 +324,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
         .select("key", "text", F.monotonically_increasing_id().alias("line")),
         "candidate-lines",
     )
-    late = near_repeats(saved(ways(ordered, "line"), "candidate-units"))
+    hashed = F.transform("units", lambda unit: F.xxhash64(unit))
+    late = near_repeats(saved(ways(ordered, "line").withColumn("units", hashed), "candidate-units"))
     late = ordered.join(late, "line", "left_semi").select("key", F.lit(True).alias("near"))
     judged = firsts.join(late, "key", "left").where((F.col("n") > 1) | F.col("near"))
     return (
