@@ -76,3 +76,40 @@ def test_running_share_of_many_values(spark, reuse):
 def test_top_k_limits_rows_before_the_shuffle(spark, capsys):
     C.top_k_values(counts(spark, [("x", "a", 3), ("y", "b", 1)]), {"x": 2, "y": 1}).explain()
     assert "WindowGroupLimit" in capsys.readouterr().out
+
+
+def test_long_city_lists_are_joined(spark, tmp_path):
+    from visitlens.plans.features import FeatureState, geo_columns
+
+    cities = spark.range(100_000).select(
+        (F.col("id") + 1).alias("rank"), F.format_string("city %05d", F.lit(99_999) - F.col("id")).alias("value")
+    )
+    kept = C.keep_values(cities.repartition(4))
+    assert isinstance(kept, C.StoredValues)
+    visits = spark.createDataFrame([("city 00007",), ("city 99999",), ("elsewhere",), (None,)], "geo_city string")
+    visits = visits.withColumn("geo_country", F.lit("x"))
+
+    def features(state):
+        return sorted(r[0] for r in visits.select(geo_columns(state.lists, FeatureConfig())["geo_city_new"]).collect())
+
+    state = FeatureState({"geo_city": kept}, 1.0, 2.0)
+    expected = ["city 00007", "city 99999", "other", "other"]
+    assert features(state) == expected
+    assert features(FeatureState.from_json(state.to_json())) == expected
+    state.save(spark, f"{tmp_path}/state")
+    read = FeatureState.load(spark, f"{tmp_path}/state")
+    assert isinstance(read.lists["geo_city"], C.StoredValues) and features(read) == expected
+    (first,) = read.lists["geo_city"].table().where("rank = 0").collect()
+    assert first["value"] == "city 99999"
+
+
+def test_stored_lists_give_the_same_tables(spark, small_dir, monkeypatch):
+    from visitlens.plans import jobs
+
+    def tables():
+        found = [jobs.apply_vocabulary, jobs.vocabulary_coverage, jobs.learn_feature_state, jobs.prepare_scoring_table]
+        return [sorted(map(str, job(spark, small_dir).collect())) for job in found]
+
+    listed = tables()
+    monkeypatch.setattr(C, "MOST_LITERALS", 3)
+    assert tables() == listed

@@ -10,15 +10,50 @@ values, never on raw rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.config import CAMPAIGN_COLUMNS, LIST_COLUMNS, FeatureConfig
 from visitlens.storage import work_dir
 
 
+#: Longer lists stay in a table that is joined, instead of being written into every plan.
+MOST_LITERALS = 1000
+
+
+@dataclass(frozen=True)
+class StoredValues:
+    """A long category list, kept as a table of ``rank`` and ``value`` at ``path``."""
+
+    path: str
+
+    def table(self) -> DataFrame:
+        return SparkSession.active().read.schema("rank bigint, value string").parquet(self.path)
+
+
+def keep_values(ranked: DataFrame, most: int | None = None) -> list[str] | StoredValues:
+    """The values of ``ranked`` (``rank``, ``value``) in order: a list, or a table if there are many.
+
+    At most one value more than a list may have reaches the driver.
+    """
+    most = MOST_LITERALS if most is None else most
+    rows = ranked.select("rank", "value").orderBy("rank").limit(most + 1).collect()
+    if len(rows) <= most:
+        return [row["value"] for row in rows]
+    path = f"{work_dir(ranked.sparkSession, 'category-list')}/values"
+    ranked.select(F.col("rank").cast("bigint").alias("rank"), "value").write.parquet(path)
+    return StoredValues(path)
+
+
+def is_listed(value: Column, values: Iterable[str] | StoredValues) -> Column:
+    """True where ``values`` has the value. A stored list is joined; Spark broadcasts it if it is small."""
+    values = values.table().select("value") if isinstance(values, StoredValues) else list(values)
+    return F.lit(False) if values == [] else F.coalesce(value.isin(values), F.lit(False))
+
+
 def fill_campaign_nulls(df: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Null campaign fields become ``'(none)'``; every other value is unchanged."""
     return df.withColumns(
@@ -97,7 +132,7 @@ def ranked_running_sum(df: DataFrame, order: list, value: str, partitions: int |
         F.coalesce(F.sum("_part_rows").over(earlier), F.lit(0)).alias("_off_rows"),
     )
     joined = within.join(F.broadcast(offsets), "_part")
-    return joined.withColumn("rank", (F.col("_off_rows") + F.col("_local_rank")).cast("int")).withColumn(
+    return joined.withColumn("rank", F.col("_off_rows") + F.col("_local_rank")).withColumn(
         "running", (F.col("_off_n") + F.col("_local_n")).cast("bigint")
     ).drop("_part", "_local_n", "_local_rank", "_off_n", "_off_rows")
 
@@ -155,44 +190,37 @@ def cumulative_share(counts: DataFrame, share: str = "0.9") -> DataFrame:
     return ranked.select(
         "value",
         "n",
-        "rank",
+        F.col("rank").cast("int").alias("rank"),
         F.col("running").alias("running_n"),
         (F.col("running") / F.lit(total)).cast("double").alias("running_share"),
         (F.col("running") * F.lit(den) <= F.lit(total) * F.lit(num)).alias("major"),
     )
 
 
-def learn_lists(sessions: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> dict[str, list[str]]:
+def learn_lists(
+    sessions: DataFrame, cfg: FeatureConfig = FeatureConfig()
+) -> dict[str, list[str] | StoredValues]:
     """Learn the seven category lists on all visit rows in one counting job.
 
-    Returns ``{column: [values]}``: top-k for the campaign, brand and country
-    columns, and the major cities for ``geo_city``. Only the lists reach the
-    driver; their size is bounded by k and by the number of cities.
+    Returns ``{column: values}``: top-k for the campaign, brand and country
+    columns, and the major cities for ``geo_city``. The top-k lists are bounded
+    by k; many cities stay in a table (:func:`keep_values`).
     """
     counts = value_counts(sessions, cfg.list_columns, cfg).persist()
     try:
         top_columns = [c for c in cfg.list_columns if c != "geo_city"]
-        top = top_k_values(counts, {c: cfg.top_k(c) for c in top_columns}).select(
-            "column_name", "rank", "value"
-        )
-        cities = (
-            cumulative_share(counts.where(F.col("column_name") == "geo_city"), cfg.city_share)
-            .where("major")
-            .select(F.lit("geo_city").alias("column_name"), "rank", "value")
-        )
-        rows = top.unionByName(cities).collect()
+        rows = top_k_values(counts, {c: cfg.top_k(c) for c in top_columns}).collect()
+        cities = cumulative_share(counts.where(F.col("column_name") == "geo_city"), cfg.city_share)
+        major = keep_values(cities.where("major"))
     finally:
         counts.unpersist()
-    lists: dict[str, list[str]] = {c: [] for c in cfg.list_columns}
+    lists: dict[str, list[str] | StoredValues] = {c: [] for c in top_columns}
     for row in sorted(rows, key=lambda r: (r["column_name"], r["rank"])):
         lists[row["column_name"]].append(row["value"])
-    return lists
+    return lists | {"geo_city": major}
 
 
-def bucket(col, values: Iterable[str], fallback: str) -> Column:
+def bucket(col, values: Iterable[str] | StoredValues, fallback: str) -> Column:
     """Keep a value found in ``values`` (exact text), else ``fallback``; null falls back."""
     c = F.col(col) if isinstance(col, str) else col
-    values = list(values)
-    if not values:
-        return F.lit(fallback)
-    return F.when(c.isin(values), c).otherwise(F.lit(fallback))
+    return F.when(is_listed(c, values), c).otherwise(F.lit(fallback))

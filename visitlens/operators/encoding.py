@@ -23,11 +23,12 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitlens.config import CATEGORICAL_FEATURES, ID_COLUMNS, LABEL, NUMERIC_FEATURES
+from visitlens.operators.categories import ranked_running_sum
 
 # Stands in for null in categorical columns before indexing; sorts after any
 # printable text, so a null category takes the last slot.
@@ -244,19 +245,19 @@ def robust_scale_table(df: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES)
 def one_hot_slots(training: DataFrame, scoring: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """Slot of each scoring row's value per categorical feature, null when unseen.
 
-    Categories are numbered per feature by a window over the distinct
-    training values (nulls last), then joined to the scoring values with
-    null-safe equality. No list passes through the driver.
+    The distinct training values are ranked over all features at once, in
+    ranges (nulls last); a feature's slots count from its first rank. They are
+    joined to the scoring values with null-safe equality. No list passes
+    through the driver, and no task sees all values of a feature.
     """
     columns = list(columns)
-    cats = (
-        training.select(*columns)
-        .unpivot([], columns, "feature", "value")
-        .distinct()
-        .withColumn(
-            "slot",
-            (F.row_number().over(_by_feature_value()) - 1).cast("int"),
-        )
+    distinct = training.select(*columns).unpivot([], columns, "feature", "value").distinct()
+    ranked = ranked_running_sum(
+        distinct.withColumn("one", F.lit(1)), [F.col("feature"), F.col("value").asc_nulls_last()], "one"
+    )
+    firsts = ranked.groupBy("feature").agg(F.min("rank").alias("first"))
+    cats = ranked.join(F.broadcast(firsts), "feature").select(
+        "feature", "value", (F.col("rank") - F.col("first")).cast("int").alias("slot")
     )
     values = scoring.select("session_id", *columns).unpivot(["session_id"], columns, "feature", "value")
     joined = values.join(
@@ -265,7 +266,3 @@ def one_hot_slots(training: DataFrame, scoring: DataFrame, columns: Sequence[str
         "left",
     )
     return joined.select("session_id", "feature", "value", "slot")
-
-
-def _by_feature_value():
-    return Window.partitionBy("feature").orderBy(F.col("value").asc_nulls_last())

@@ -8,6 +8,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitlens.operators.categories import ranked_running_sum
+
 
 def class_weights(df: DataFrame, label: str = "target") -> DataFrame:
     """Per label value: rows, ``total / (2 * rows)`` and ``largest class / rows``."""
@@ -102,3 +104,52 @@ def feature_auc(df: DataFrame, features: Sequence[str], label: str = "target") -
         "negatives",
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0), auc).cast("double").alias("auc"),
     )
+
+
+def auc_by_group(df: DataFrame, group: str, score: str, label: str = "target") -> DataFrame:
+    """Exact ROC-AUC (``auc``) of ``score`` within each ``group``; ties count one half.
+
+    Rows are reduced to distinct scores, and the negatives below each come from
+    one running sum over all groups, so no task sees a whole group. ``auc`` is
+    null where a class is absent.
+    """
+    counted = df.groupBy(group, score).agg(
+        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).alias("neg"),
+    )
+    ranked = ranked_running_sum(counted, [F.col(group), F.col(score)], "neg")
+    below = F.col("running") - F.col("neg")
+    totals = ranked.groupBy(group).agg(
+        F.sum("pos").alias("p"),
+        F.sum("neg").alias("n"),
+        F.min(below).alias("before"),
+        F.sum(F.col("pos") * (below + F.col("neg") / 2)).alias("credit"),
+    )
+    auc = F.try_divide(F.col("credit") - F.col("p") * F.col("before"), F.col("p") * F.col("n"))
+    return totals.select(group, auc.cast("double").alias("auc"))
+
+
+def score_groups(scored: DataFrame, score: str, tie: str, label: str = "target", groups: int = 10) -> DataFrame:
+    """Rows, conversions and mean score in ``groups`` equal parts of the order by falling score.
+
+    Ties go by ``tie`` ascending. Sizes differ by at most one, larger parts
+    first; parts without rows are left out. ``lift`` is a part's conversion rate
+    against that of all rows. Ranks come from sorted ranges, so no task sorts
+    the whole table.
+    """
+    ranked = ranked_running_sum(scored.select(score, tie, label), [F.desc(score), F.asc(tie)], label)
+    rows, positives = scored.agg(F.count("*"), F.sum(label)).first()
+    size, larger = divmod(rows, groups)
+    head = larger * (size + 1)
+    place = F.col("rank") - 1
+    part = F.when(place < head, F.floor(place / (size + 1))).otherwise(
+        larger + F.floor((place - head) / max(size, 1))
+    )
+    rate = F.sum(label) / F.count("*")
+    return ranked.groupBy((part + 1).cast("int").alias("decile")).agg(
+        F.count("*").alias("sessions"),
+        F.sum(label).cast("bigint").alias("conversions"),
+        rate.alias("conversion_rate"),
+        F.avg(score).alias("mean_probability"),
+        (rate / F.lit(positives / rows if positives else None)).cast("double").alias("lift"),
+    )

@@ -25,7 +25,7 @@ from visitlens.functions.expressions import (
     resolution_class,
     visit_hour,
 )
-from visitlens.operators.categories import bucket, learn_lists
+from visitlens.operators.categories import StoredValues, bucket, keep_values, learn_lists
 from visitlens.operators.outliers import (
     NoTrainingRowsError,
     clip_outliers,
@@ -90,9 +90,12 @@ STATE_SCHEMA = T.StructType(
 
 @dataclass
 class FeatureState:
-    """Learned category lists (by input column) and outlier thresholds."""
+    """Learned category lists (by input column) and outlier thresholds.
 
-    lists: dict[str, list[str]] = field(default_factory=dict)
+    The list of cities may be a table, see :class:`StoredValues`.
+    """
+
+    lists: dict[str, list[str] | StoredValues] = field(default_factory=dict)
     visit_number_threshold: float | None = None
     hit_range_threshold: float | None = None
 
@@ -101,12 +104,17 @@ class FeatureState:
         return {"visit_number": self.visit_number_threshold, "hit_range": self.hit_range_threshold}
 
     def to_record(self) -> dict:
-        """The state as the six-key record that is saved."""
-        return {
+        """The state as the six-key record that is saved.
+
+        A stored list of cities is named by a seventh key, ``major_cities_table``.
+        """
+        cities = self.lists.get("geo_city", [])
+        stored = {"major_cities_table": cities.path} if isinstance(cities, StoredValues) else {}
+        return stored | {
             "top_15_ad_features": {c: list(self.lists.get(c, [])) for c in CAMPAIGN_COLUMNS},
             "device_brand_top": list(self.lists.get("device_brand", [])),
             "top_country": list(self.lists.get("geo_country", [])),
-            "major_cities": list(self.lists.get("geo_city", [])),
+            "major_cities": [] if stored else list(cities),
             "visit_number_threshold": self.visit_number_threshold,
             "hit_range_threshold": self.hit_range_threshold,
         }
@@ -116,7 +124,8 @@ class FeatureState:
         lists = {c: list(v or []) for c, v in (rec.get("top_15_ad_features") or {}).items()}
         lists["device_brand"] = list(rec.get("device_brand_top") or [])
         lists["geo_country"] = list(rec.get("top_country") or [])
-        lists["geo_city"] = list(rec.get("major_cities") or [])
+        stored = rec.get("major_cities_table")
+        lists["geo_city"] = StoredValues(stored) if stored else list(rec.get("major_cities") or [])
         return cls(lists, rec.get("visit_number_threshold"), rec.get("hit_range_threshold"))
 
     def to_json(self) -> str:
@@ -129,17 +138,23 @@ class FeatureState:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the state as one JSON row at ``path``, which must not exist yet."""
         rec = self.to_record()
-        row = tuple(rec[f.name] for f in STATE_SCHEMA.fields)
-        spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
+        row = spark.createDataFrame([tuple(rec[f.name] for f in STATE_SCHEMA.fields)], STATE_SCHEMA)
+        cities = self.lists.get("geo_city")
+        if isinstance(cities, StoredValues):
+            in_order = F.sort_array(F.collect_list(F.struct("rank", "value")))["value"]
+            row = row.withColumn("major_cities", cities.table().agg(in_order).scalar())
+        row.coalesce(1).write.mode("errorifexists").json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureState":
         """Read a saved state; a single JSON file with the six keys reads too."""
-        row = spark.read.schema(STATE_SCHEMA).option("multiLine", True).json(path).collect()[0]
-        return cls.from_record(row.asDict(recursive=True))
+        saved = spark.read.schema(STATE_SCHEMA).option("multiLine", True).json(path)
+        state = cls.from_record(saved.drop("major_cities").first().asDict(recursive=True))
+        state.lists["geo_city"] = keep_values(saved.select(F.posexplode("major_cities").alias("rank", "value")))
+        return state
 
 
-def campaign_columns(sessions: DataFrame, lists: dict[str, list[str]], cfg: FeatureConfig) -> dict:
+def campaign_columns(sessions: DataFrame, lists: dict[str, list[str] | StoredValues], cfg: FeatureConfig) -> dict:
     """The four campaign fields: null becomes ``'(none)'``, then off-list values ``'other'``."""
     return {
         c: bucket(F.coalesce(F.col(c), F.lit(cfg.campaign_null)), lists.get(c, []), cfg.campaign_fallback)
@@ -147,7 +162,7 @@ def campaign_columns(sessions: DataFrame, lists: dict[str, list[str]], cfg: Feat
     }
 
 
-def device_columns(lists: dict[str, list[str]], cfg: FeatureConfig) -> dict:
+def device_columns(lists: dict[str, list[str] | StoredValues], cfg: FeatureConfig) -> dict:
     return {
         "device_category": F.col("device_category"),
         "device_browser": F.col("device_browser"),
@@ -172,7 +187,7 @@ def date_columns(cfg: FeatureConfig) -> dict:
     }
 
 
-def geo_columns(lists: dict[str, list[str]], cfg: FeatureConfig) -> dict:
+def geo_columns(lists: dict[str, list[str] | StoredValues], cfg: FeatureConfig) -> dict:
     return {
         "geo_country_new": bucket("geo_country", lists.get("geo_country", []), cfg.geo_fallback),
         "geo_city_new": bucket("geo_city", lists.get("geo_city", []), cfg.geo_fallback),
@@ -180,7 +195,7 @@ def geo_columns(lists: dict[str, list[str]], cfg: FeatureConfig) -> dict:
 
 
 def session_features(
-    sessions: DataFrame, lists: dict[str, list[str]], cfg: FeatureConfig = FeatureConfig()
+    sessions: DataFrame, lists: dict[str, list[str] | StoredValues], cfg: FeatureConfig = FeatureConfig()
 ) -> DataFrame:
     """Ids, visit number and the 15 visit-level features, one row per visit row.
 
@@ -208,7 +223,7 @@ def learn_thresholds(labelled: DataFrame, cfg: FeatureConfig = FeatureConfig())
 
 
 def labelled_features(
-    sessions: DataFrame, hits: DataFrame, lists: dict[str, list[str]], cfg: FeatureConfig
+    sessions: DataFrame, hits: DataFrame, lists: dict[str, list[str] | StoredValues], cfg: FeatureConfig
 ) -> DataFrame:
     """Visits with hits, joined to their rollup, before the outlier filter."""
     feats = session_features(sessions, lists, cfg)

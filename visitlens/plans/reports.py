@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from visitlens.config import CAMPAIGN_COLUMNS, CATEGORICAL_FEATURES, NUMERIC_FEATURES, FeatureConfig
 from visitlens.functions.expressions import conversion_flag
-from visitlens.operators.categories import bucket
+from visitlens.operators.categories import bucket, is_listed
 from visitlens.plans.features import date_columns
 
 
@@ -74,15 +74,13 @@ def vocabulary_coverage(
     """Share of training and new visit rows whose value falls back, per list column."""
 
     def shares(df: DataFrame, label: str) -> DataFrame:
-        aggs = []
+        outside = []
         for c in cfg.list_columns:
             value = F.col(c)
             if c in CAMPAIGN_COLUMNS:
                 value = F.coalesce(value, F.lit(cfg.campaign_null))
-            listed = lists.get(c, [])
-            outside = ~F.coalesce(value.isin(listed), F.lit(False)) if listed else F.lit(True)
-            aggs.append(F.avg(outside.cast("double")).alias(c))
-        wide = df.agg(*aggs)
+            outside.append((~is_listed(value, lists.get(c, []))).cast("double").alias(c))
+        wide = df.select(*outside).agg(*[F.avg(c).alias(c) for c in cfg.list_columns])
         return wide.unpivot([], list(cfg.list_columns), "column_name", label)
 
     return shares(sessions, "train_fallback_share").join(

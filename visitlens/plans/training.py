@@ -221,9 +221,16 @@ class ModelBundle:
     state_json: str
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write model, state and card under ``path``, which must not exist yet."""
+        """Write model, state and card under ``path``, which must not exist yet.
+
+        A list that the state keeps in a table is copied along.
+        """
         self.model.write().save(f"{path}/model")
-        spark.createDataFrame([(self.state_json,)], "state string").coalesce(1).write.mode(
+        state = json.loads(self.state_json)
+        if table := state.get("major_cities_table"):
+            state["major_cities_table"] = f"{path}/major_cities"
+            spark.read.parquet(table).write.parquet(state["major_cities_table"])
+        spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode(
             "errorifexists"
         ).json(f"{path}/state")
         row = tuple(self.card[f.name] for f in CARD_SCHEMA.fields)
