@@ -220,6 +220,26 @@ def test_passages_are_cut_wherever_they_stand(spark):
     assert len(found.get(3, "")) < len(shared) // 2
 
 
+def test_repeated_spans_equal_a_scan_of_all_chunks(spark):
+    rng = random.Random(14)
+    passages_seen = [sentence(rng, 60) for _ in range(3)]
+    texts = [" ".join(rng.sample(passages_seen, rng.randint(0, 2)) + [sentence(rng, 50)]) for _ in range(12)] + [None, "", "x"]
+    seen, expected = {}, {}
+    for i, text in enumerate(texts, 1):
+        data = (text or "").encode()
+        edges = passages.cuts(data).tolist()
+        edges = edges if len(edges) >= 3 or not data else [edges[0], edges[-1], edges[-1]]
+        own = set()
+        for a, b in zip(edges, edges[2:]):
+            if seen.setdefault(data[a:b], i) != i or data[a:b] in own:
+                expected.setdefault(i, set()).add((a, b))
+            own.add(data[a:b])
+    df = documents(spark, texts)
+    ids = {r.row: r.doc_id for r in df.select("doc_id", passages.row_key("doc_id", "text").alias("row")).collect()}
+    found = {ids[r.row]: {tuple(s) for s in r.spans} for r in passages.repeated_spans(df).collect()}
+    assert found == expected and len(found) > 4
+
+
 def test_cuts_depend_on_content_only():
     rng = random.Random(8)
     text = sentence(rng, 300).encode()

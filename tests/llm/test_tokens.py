@@ -15,7 +15,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from visitlens.llm import counts, packing, pieces, prints, scores, urls
+from visitlens.llm import counts, packing, pieces, prints, scores, shared, urls
 from visitlens.llm.tokens import byte_bpe
 
 ODD = [
@@ -143,6 +143,29 @@ def test_url_rules_equal_a_scan_of_all_rules(spark):
         assert (found[i].host, found[i].path, found[i].rule, found[i].verdict) == (host, path, rule, verdict)
 
 
+def test_second_run_encodes_nothing(spark, tmp_path, monkeypatch):
+    path, cache = model("piece_bpe_32k.model"), f"{tmp_path}/cache"
+    os.makedirs(f"{cache}/tokenizer={counts.tokenizer_version(path)}")  # as a failed first write leaves it
+    df = documents(spark, ODD)
+    first = sorted(counts.token_counts(df, path, cache).collect())
+
+    def refuse(path):
+        return lambda texts: [][len(texts)]
+
+    monkeypatch.setattr(counts, "piece_counts", refuse)
+    assert sorted(counts.token_counts(df, path, cache).collect()) == first
+
+
+def test_range_edges_sample_does_not_grow(spark):
+    taken = []
+    for rows in (2_000, 200_000):
+        df = spark.range(0, rows, 1, 40)
+        edges = shared.range_edges(df, "id", 8)
+        assert len(edges) == 7 and max(b - a for a, b in zip([0, *edges], [*edges, rows])) < rows / 4
+        taken.append(df.sample(min(1.0, 512 / rows), seed=7).count())
+    assert max(taken) < 700
+
+
 def test_empty_tables_stay_empty(spark, tmp_path):
     empty = documents(spark, ["x"]).where("doc_id < 0")
     assert packing.pack(empty, model("byte_bpe_50k.json")).count() == 0

@@ -19,6 +19,10 @@ from visitlens.llm.tokens import piece_counts
 from visitlens.storage import exists
 
 
+#: The columns of the cache.
+COUNTS = "digest binary, n_tokens bigint"
+
+
 def tokenizer_version(path: str) -> str:
     """A digest of the tokenizer file."""
     with open(path, "rb") as file:
@@ -37,8 +41,10 @@ def token_counts(docs: DataFrame, model: str, cache: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
     missing = keyed.groupBy("digest").agg(F.first("text").alias("text"))
+    # The schema is given, so a folder that a failed first write left empty does no harm.
+    stored = lambda: spark.read.schema(COUNTS).parquet(folder)
     if exists(spark, folder):
-        missing = missing.join(spark.read.parquet(folder).select("digest"), "digest", "left_anti")
+        missing = missing.join(stored().select("digest"), "digest", "left_anti")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = piece_counts(model)
@@ -47,10 +53,9 @@ def token_counts(docs: DataFrame, model: str, cache: str) -> DataFrame:
                 [batch.column(1), pa.array(count(batch.column(0)), pa.int64())], ["digest", "n_tokens"]
             )
 
-    counted = missing.select("text", "digest").mapInArrow(run, "digest binary, n_tokens bigint")
+    counted = missing.select("text", "digest").mapInArrow(run, COUNTS)
     counted.write.mode("append").parquet(folder)
-    known = spark.read.schema(counted.schema).parquet(folder)
     # Two jobs that ran at once may both have added a text.
-    known = known.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    known = stored().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     lengths = keyed.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
     return lengths.join(known, "digest").select("doc_id", "n_bytes", "n_tokens")

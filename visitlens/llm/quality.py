@@ -52,27 +52,23 @@ def policy_mask(names: Sequence[str], rules: Sequence[Rule] = RULES) -> int:
     return sum(1 << place[name] for name in set(names))
 
 
-def _repeat_words(words: Column, width: Column) -> Column:
+def _repeat_words(words: Column) -> Column:
     """Words that lie in a three-word window found twice or more in the document.
 
-    Each window becomes one integer: a hash above, its position in the lowest
-    ``width`` bits. Sorting brings equal windows together without comparing
-    every pair.
+    Windows are sorted by their hashes, which brings equal ones together
+    without comparing every pair.
     """
-    right = lambda x: F.call_function("shiftright", x, width)
-    left = lambda x: F.call_function("shiftleft", x, width)
     windows = F.transform(
         F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, i: left(
-            right(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
-        ).bitwiseOR(i.cast("long")),
+        lambda word, i: F.struct(
+            F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.cast("long").alias("at")
+        ),
     )
 
     def places(sorted_windows: Column) -> Column:
-        same = lambda x, i: F.coalesce(right(x) == right(F.get(sorted_windows, i)), F.lit(False))
+        same = lambda x, i: F.coalesce(x["hash"] == F.get(sorted_windows, i)["hash"], F.lit(False))
         repeated = F.filter(sorted_windows, lambda x, i: same(x, i + 1) | same(x, i - 1))
-        low = left(F.lit(1).cast("long")) - 1
-        return F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(low)))
+        return F.sort_array(F.transform(repeated, lambda x: x["at"]))
 
     def covered(found: Column) -> Column:
         three = F.lit(3).cast("long")
@@ -110,10 +106,7 @@ def measures(text: Column) -> Column:
                     (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
                 ),
             ).alias("lines"),
-            using(
-                F.length(F.bin(F.size(d["words"]).cast("long"))),
-                lambda width: _repeat_words(d["words"], width),
-            ).alias("n_repeat_words"),
+            _repeat_words(d["words"]).alias("n_repeat_words"),
         )
 
     measured_text = using(F.struct(content.alias("text"), words.alias("words")), measured)

@@ -21,7 +21,7 @@ from visitlens.llm import (
     simhash,
     urls,
 )
-from visitlens.storage import work_dir
+from visitlens.storage import stable_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,11 +87,14 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document, and whether they exceed a context of 4096."""
+    """Tokens of every document, and whether they exceed a context of 4096.
+
+    Later runs look up the texts that earlier ones have counted.
+    """
     found = counts.token_counts(
         _table(spark, folder, "documents"),
         tokenizer_path("piece_bpe_32k.model"),
-        work_dir(spark, "token-counts"),
+        stable_dir(spark, "token-counts"),
     )
     return found.withColumn("over_limit", F.col("n_tokens") > 4096)
 

@@ -72,10 +72,12 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 def range_edges(df: DataFrame, column: str, parts: int) -> list:
     """Values that cut ``column`` into at most ``parts`` ranges of about equal row counts.
 
-    They come from a sample of 64 rows for each range, taken by hash. They only
-    decide how evenly the work spreads, never a result.
+    They come from a sample of about 64 rows for each range, however long the
+    table. They only decide how evenly the work spreads, never a result.
     """
-    picked = df.select(column).orderBy(F.xxhash64(column, F.lit(7))).limit(64 * parts).collect()
+    wanted = 64 * parts
+    rows = df.count()
+    picked = df.select(column).sample(min(1.0, wanted / max(rows, 1)), seed=7).collect()
     values = sorted(row[0] for row in picked)
     return sorted({values[len(values) * i // parts] for i in range(1, parts)}) if values else []
 
