@@ -107,7 +107,7 @@ def _pieces(docs: DataFrame, a_path: str, b_path: str, work: int) -> DataFrame:
         tokens_a, tokens_b = byte_bpe_bytes(a_path), piece_bytes(b_path)
         sizes_a, sizes_b = _sizes(tokens_a), _sizes(tokens_b)
         number = TaskContext.get().partitionId() << 32
-        for batch in (part for whole in batches for part in by_size(whole, most=1 << 24)):
+        for batch in (part for whole in batches for part in by_size(whole, most=1 << 22)):
             texts, ids = pc.fill_null(batch.column(0), ""), batch.column(1)
             spaced = pc.binary_join_element_wise(" ", texts, "")
             (a, n_a), (b, n_b) = encode_a(spaced), encode_b(texts)
