@@ -19,7 +19,9 @@ from visitlens.operators import categories as C
 from visitlens.operators import outliers as O
 from visitlens.operators import quality as Q
 from visitlens.operators import rollup as R
+from visitlens.plans import clients as CL
 from visitlens.plans import features as FT
+from visitlens.plans import recommendations
 from visitlens.plans import reports as RP
 from visitlens.sources.readers import read_hits, read_sessions, tables
 from visitlens.sources.schemas import HIT_FEATURE_COLUMNS
@@ -491,3 +493,33 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     table, state = training_table_and_state(spark, data_dir)
     return RP.feature_drift(table, FT.build_scoring_table(t["new_sessions"], t["new_hits"], state, CFG))
+
+
+# ---------------------------------------------------------------- clients and cars
+
+
+def client_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about the client of every visit, old and new, from earlier days."""
+    t = _t(spark, data_dir)
+    return CL.client_history(t["sessions"].unionByName(t["new_sessions"]), t["hits"].unionByName(t["new_hits"]), CFG)
+
+
+def rolling_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients per day and over 7 and 28 days, from daily summaries that the new period is added to."""
+    t = _t(spark, data_dir)
+    path = f"{work_dir(spark, 'daily-clients')}/table"
+    for batch in ("sessions", "new_sessions"):
+        CL.add_daily_clients(t[batch], path, CFG)
+    return CL.rolling_audience(spark, path)
+
+
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions shared out among all traffic sources that led clients to them."""
+    t = _t(spark, data_dir)
+    return CL.channel_attribution(t["sessions"], t["hits"], CFG)
+
+
+def recommend_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three more cars for each new visit, learned from earlier visits."""
+    t = _t(spark, data_dir)
+    return recommendations.recommend_cars(t["hits"], t["new_hits"], cfg=CFG)

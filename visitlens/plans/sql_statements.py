@@ -573,3 +573,48 @@ converting AS (SELECT DISTINCT client_id FROM sessions JOIN labels USING (sessio
 SELECT utm_source, count(*)::BIGINT AS clients, count(c.client_id)::BIGINT AS converting_clients,
        count(c.client_id)::DOUBLE / count(*) AS conversion_rate
 FROM firsts f LEFT JOIN converting c ON c.client_id = f.client_id GROUP BY utm_source"""
+
+_ALL_VISITS = f"""both_sessions AS (SELECT {", ".join(_SESSION_COLS)} FROM sessions
+  UNION ALL SELECT {", ".join(_SESSION_COLS)} FROM new_sessions),
+visits AS (SELECT session_id, client_id, {VISIT_DAY} AS visit_day FROM both_sessions
+QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY
+  {" + ".join(f"({c} IS NULL)::INTEGER" for c in _SESSION_COLS)},
+  {", ".join(f"{c} DESC NULLS LAST" for c in _SESSION_COLS)}) = 1)"""
+
+SQL["client_history_features"] = f"""WITH {_ALL_VISITS},
+both_hits AS (SELECT session_id, hit_number, event_action, hit_page_path FROM hits
+  UNION ALL SELECT session_id, hit_number, event_action, hit_page_path FROM new_hits),
+{car_hits_cte("both_hits")},
+goals AS (SELECT DISTINCT session_id FROM both_hits WHERE event_action IN {GOALS}),
+seen AS (SELECT DISTINCT session_id, brand || ' ' || model AS car FROM car_hits),
+earlier AS (SELECT v.session_id, e.session_id AS earlier_id, v.visit_day - e.visit_day AS days
+  FROM visits v JOIN visits e ON e.client_id = v.client_id AND e.visit_day < v.visit_day),
+counted AS (SELECT e.session_id, count(DISTINCT earlier_id) AS n, count(DISTINCT g.session_id) AS conversions,
+    count(DISTINCT car) AS cars, min(days) AS days
+  FROM earlier e LEFT JOIN goals g ON g.session_id = earlier_id LEFT JOIN seen s ON s.session_id = earlier_id
+  GROUP BY e.session_id)
+SELECT v.session_id, client_id, {", ".join(
+    f"CASE WHEN visit_day IS NOT NULL THEN coalesce({c}, 0) END::BIGINT AS earlier_{name}"
+    for c, name in (("n", "visits"), ("conversions", "conversions"), ("cars", "cars"))
+)}, days::INTEGER AS days_since_last_visit
+FROM visits v LEFT JOIN counted c ON c.session_id = v.session_id"""
+
+
+def _viewed_cte(table: str, name: str) -> str:
+    return f"""{car_hits_cte(table, name + "_hits")},
+{name} AS (SELECT DISTINCT session_id, lower(split_part(brand || ' ' || model, '?', 1)) AS car
+  FROM {name}_hits WHERE session_id IS NOT NULL)"""
+
+
+SQL["recommend_cars"] = f"""WITH {_viewed_cte("hits", "old")}, {_viewed_cte("new_hits", "fresh")},
+totals AS (SELECT car, count(*) AS n FROM old GROUP BY car),
+pairs AS (SELECT a.car, b.car AS other, count(*) AS n
+  FROM old a JOIN old b ON a.session_id = b.session_id AND a.car <> b.car GROUP BY a.car, b.car),
+similar_cars AS (SELECT p.car, p.other, p.n::DOUBLE / (a.n + b.n - p.n) AS score
+  FROM pairs p JOIN totals a ON a.car = p.car JOIN totals b ON b.car = p.other),
+candidates AS (SELECT f.session_id, s.other AS car, max(score) AS score
+  FROM fresh f JOIN similar_cars s ON s.car = f.car
+  WHERE NOT EXISTS (SELECT 1 FROM fresh x WHERE x.session_id = f.session_id AND x.car = s.other)
+  GROUP BY f.session_id, s.other)
+SELECT session_id, (row_number() OVER (PARTITION BY session_id ORDER BY score DESC, car))::INTEGER AS rank, car, score
+FROM candidates QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY score DESC, car) <= 3"""
