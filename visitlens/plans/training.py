@@ -24,6 +24,7 @@ import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -162,6 +163,17 @@ def cross_validate(
     return spark.createDataFrame(rows, schema)
 
 
+def held_out_scores(folded: DataFrame, name: str, cfg: TrainingConfig = TrainingConfig()) -> DataFrame:
+    """Every row of ``folded`` with the probability that a model fitted on the other folds gives it."""
+    folds = sorted(r["fold"] for r in folded.select("fold").distinct().collect())
+
+    def run(fold: int) -> DataFrame:
+        model = fit_candidate(folded.where(F.col("fold") != fold), name, cfg)
+        return probability_of_one(model, folded.where(F.col("fold") == fold))
+
+    return reduce(DataFrame.unionByName, _map(run, folds, cfg.parallel_fits))
+
+
 def summarize(cv: DataFrame, candidates=CANDIDATES) -> DataFrame:
     """Mean and population standard deviation of the fold AUCs; flags the best.
 
