@@ -11,6 +11,7 @@ from visitlens.config import CAMPAIGN_COLUMNS, CATEGORICAL_FEATURES, NUMERIC_FEA
 from visitlens.functions.expressions import conversion_flag
 from visitlens.operators.categories import bucket, is_listed
 from visitlens.plans.features import date_columns
+from visitlens.storage import work_dir
 
 
 def conversion_rate(df: DataFrame, keys: Iterable[str]) -> DataFrame:
@@ -160,7 +161,9 @@ def feature_drift(training: DataFrame, new: DataFrame) -> DataFrame:
     ``drift`` is the largest gap between the cumulative shares of a numeric
     feature (nulls left out), and half the summed differences of the value
     shares of a text feature (null is a value). Both lie between 0 and 1. Rows
-    are counted by value first; the windows see distinct values only.
+    are counted by value first. Only numeric features are summed in order: they
+    are capped or parts of a date, so they have few values, while texts may have
+    any number.
     """
     nothing = F.lit(None)
     listed = F.array(
@@ -180,27 +183,34 @@ def feature_drift(training: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy("feature", "number", "text")
         .agg(F.sum("old").alias("train"), F.sum(1 - F.col("old")).alias("new"))
     )
-    everything = Window.partitionBy("feature")
-    up_to = everything.orderBy("number")
-    known = lambda side: F.when(F.col("number").isNotNull(), F.col(side))
-    running = lambda side: F.try_divide(F.sum(known(side)).over(up_to), F.sum(known(side)).over(everything))
-    share = lambda side: F.try_divide(F.col(side), F.sum(side).over(everything))
+    path = f"{work_dir(training.sparkSession, 'feature-values')}/counts"
+    counts.write.parquet(path)
+    counts = training.sparkSession.read.parquet(path)
+
+    # One row for each feature.
+    totals = counts.groupBy("feature").agg(F.sum("train").alias("all_train"), F.sum("new").alias("all_new"))
+    share = lambda side: F.try_divide(F.col(side), F.col(f"all_{side}"))
     empty = F.col("number").isNull() & F.col("text").isNull()
-    null_share = lambda side: F.coalesce(F.sum(F.when(empty, F.col(f"{side}_share"))), F.lit(0.0))
-    return (
-        counts.withColumns(
-            {
-                "gap": F.abs(running("train") - running("new")),
-                "train_share": share("train"),
-                "new_share": share("new"),
-            }
-        )
+    null_share = lambda side: F.coalesce(F.sum(F.when(empty, share(side))), F.lit(0.0))
+    shares = (
+        counts.join(F.broadcast(totals), "feature")
         .groupBy("feature")
         .agg(
             null_share("train").alias("train_null_share"),
             null_share("new").alias("new_null_share"),
-            F.when(F.col("feature").isin(list(NUMERIC_FEATURES)), F.max("gap"))
-            .otherwise(F.sum(F.abs(F.col("train_share") - F.col("new_share"))) / 2)
-            .alias("drift"),
+            (F.sum(F.abs(share("train") - share("new"))) / 2).alias("moved"),
         )
     )
+    everything = Window.partitionBy("feature")
+    up_to = everything.orderBy("number")
+    running = lambda side: F.try_divide(F.sum(side).over(up_to), F.sum(side).over(everything))
+    gaps = (
+        counts.where("number IS NOT NULL")
+        .select("feature", F.abs(running("train") - running("new")).alias("gap"))
+        .groupBy("feature")
+        .agg(F.max("gap").alias("gap"))
+    )
+    drift = F.when(F.col("feature").isin(list(NUMERIC_FEATURES)), F.col("gap")).otherwise(F.col("moved"))
+    return shares.join(gaps, "feature", "left").select(
+        "feature", "train_null_share", "new_null_share", drift.alias("drift")
+    )

@@ -95,17 +95,23 @@ def make_classifier(name: str, weight_total: float, cfg: TrainingConfig = Traini
     raise ValueError(f"unknown candidate {name!r}")
 
 
-def fit_candidate(train: DataFrame, name: str, cfg: TrainingConfig = TrainingConfig()) -> PipelineModel:
+def fit_encoders(train: DataFrame) -> PipelineModel:
+    """Fit the encoders alone. Every column but ids, label and split marks is a feature."""
+    return Pipeline(stages=encoder_stages(*feature_columns(train.schema, SPLIT_COLUMNS))).fit(train)
+
+
+def fit_candidate(
+    train: DataFrame, name: str, cfg: TrainingConfig = TrainingConfig(), encoders: PipelineModel | None = None
+) -> PipelineModel:
     """Fit encoders, class weights and the classifier on ``train``.
 
-    Every column but ids, label and split marks is a feature: numbers are
-    scaled, texts one-hot encoded.
+    Numbers are scaled, texts one-hot encoded. Pass ``encoders`` fitted on the
+    same rows to use them again.
     """
     weight, weight_total = class_weight_column(train, LABEL, cfg.class_weighting)
     weighted = train.withColumn(WEIGHT, weight).withColumn(LABEL, F.col(LABEL).cast("double"))
-    numeric, categorical = feature_columns(train.schema, SPLIT_COLUMNS)
-    stages = encoder_stages(numeric, categorical) + [make_classifier(name, weight_total, cfg)]
-    model = Pipeline(stages=stages).fit(weighted)
+    encoders = encoders or fit_encoders(train)
+    model = PipelineModel([*encoders.stages, make_classifier(name, weight_total, cfg).fit(encoders.transform(weighted))])
     if name == "logistic_regression" and model.stages[-1].summary.totalIterations >= cfg.logistic_max_iter:
         raise NotConvergedError(f"no minimum found within {cfg.logistic_max_iter} iterations")
     return model
@@ -142,17 +148,18 @@ def cross_validate(
 
     ``folded`` is the training table with a ``fold`` column. Fits run as
     concurrent Spark jobs from a small thread pool; each trains on the other
-    folds only.
+    folds only. The candidates of a fold share its encoders.
     """
     spark = folded.sparkSession
     folds = sorted(r["fold"] for r in folded.select("fold").distinct().collect())
+    others = {fold: folded.where(F.col("fold") != fold) for fold in folds}
+    encoders = dict(zip(folds, _map(fit_encoders, others.values(), cfg.parallel_fits)))
     tasks = [(c, f) for c in candidates for f in folds]
 
     def run(task):
         name, fold = task
-        train = folded.where(F.col("fold") != fold)
         test = folded.where(F.col("fold") == fold)
-        model = fit_candidate(train, name, cfg)
+        model = fit_candidate(others[fold], name, cfg, encoders[fold])
         held_out = test.count()
         auc = exact_auc(probability_of_one(model, test), PROBABILITY, LABEL)
         log.info("candidate %s fold %s: auc %s on %s rows", name, fold, auc, held_out)
