@@ -92,31 +92,39 @@ def edit_distance_within(longer: Column, shorter: Column, limit: int) -> Column:
     )
 
 
-def _ways(text: Column, min_chars: int) -> Column:
-    """How a line is compared: its ``units``, the ``edits`` allowed and the number of the ``way``.
+def _ways(length: Column, words: Column, min_chars: int) -> Column:
+    """How a line of so many characters and words is compared: ``way``, ``edits`` allowed, ``size`` in units.
 
     Way 0 takes characters and one edit, for lines of up to ``LONG`` of them.
     Longer lines take words: one edit (way 1), or two if the longer line of a
     pair has ``MANY_WORDS`` (way 2). Long lines that hardly have spaces take
     characters and two edits (way 3). Lines at a border take both ways.
     """
-    way = lambda number, edits, units: F.struct(
-        F.lit(number).alias("way"), F.lit(edits).alias("edits"), units.alias("units")
+    way = lambda number, edits, size: F.struct(
+        F.lit(number).alias("way"), F.lit(edits).alias("edits"), size.alias("size")
     )
-    characters = F.split(text, "")
-
-    def long_ways(words: Column) -> Column:
-        many = F.size(words)
-        return (
-            F.when(F.length(text) > 20 * many, F.array(way(3, 2, characters)))
-            .when(many >= MANY_WORDS, F.array(way(2, 2, words)))
-            .when(many >= MANY_WORDS - 2, F.array(way(1, 1, words), way(2, 2, words)))
-            .otherwise(F.array(way(1, 1, words)))
-        )
+    short = F.when(length.between(min_chars, LONG), F.array(way(0, 1, length)))
+    long = F.when(
+        length >= LONG,
+        F.when(length > 20 * words, F.array(way(3, 2, length)))
+        .when(words >= MANY_WORDS, F.array(way(2, 2, words)))
+        .when(words >= MANY_WORDS - 2, F.array(way(1, 1, words), way(2, 2, words)))
+        .otherwise(F.array(way(1, 1, words))),
+    )
+    return F.when(length == LONG, F.concat(short, long)).otherwise(F.coalesce(short, long))
 
-    short = F.when(F.length(text).between(min_chars, LONG), F.array(way(0, 1, characters)))
-    long = F.when(F.length(text) >= LONG, using(F.split(text, " "), long_ways))
-    return F.when(F.length(text) == LONG, F.concat(short, long)).otherwise(F.coalesce(short, long))
+
+def _with_ways(lines: DataFrame, min_chars: int) -> DataFrame:
+    """``lines`` once for each way of comparing their ``text``: with ``context``, ``edits`` and ``size``."""
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
+    measured = lines.withColumns({"length": F.length("text"), "words": spaces + 1})
+    return measured.withColumn("w", F.explode(_ways(F.col("length"), F.col("words"), min_chars))).select(
+        *lines.columns, F.col("w.way").cast("long").alias("context"), "w.edits", "w.size"
+    )
+
+
+def _by_character(way: Column) -> Column:
+    return way.isin(0, 3)
 
 
 def _probes(edits: int) -> Column:
@@ -130,38 +138,81 @@ def _probes(edits: int) -> Column:
     return F.array(*found)
 
 
-def _segments(texts: DataFrame) -> DataFrame:
-    """Segment keys of every text: ``segment``, ``own``, ``line``, and the ``rest`` of its units.
+def _parts(texts: DataFrame) -> DataFrame:
+    """The parts of every text that may be shared with a near one: ``taken`` units from ``at`` on.
 
-    ``own`` marks a text's own segments; the other keys are parts that may equal
-    a segment of a shorter text. ``texts`` has ``line``, ``context`` (what the
-    text shares with others already), ``edits`` and ``units``. Texts too short
-    to be cut share one key.
+    ``texts`` has ``edits`` and ``size``, its number of units. ``own`` marks a
+    text's own segments; the others may equal a segment of a shorter text.
+    ``length`` and ``part`` tell which one. Texts too short to be cut share one
+    part.
     """
-    pieces, size = F.col("edits") + 1, F.size("units")
+    pieces, size = F.col("edits") + 1, F.col("size")
     short = F.array(F.struct(F.lit(0).alias("shorter"), F.lit(-1).alias("part"), F.lit(0).alias("shift")))
     probes = F.when(F.col("edits") == 1, _probes(1)).otherwise(_probes(2))
     length = size - F.col("p.shorter")
     begin = F.floor(F.col("p.part") * length / pieces).cast("int")
     end = F.floor((F.col("p.part") + 1) * length / pieces).cast("int")
     whole = F.col("p.part") < 0
-    at = F.when(whole, 0).otherwise(begin + F.col("p.shift"))
-    taken = F.when(whole, 0).otherwise(end - begin)
     return (
         texts.withColumn("p", F.explode(F.when(size <= 2 * F.col("edits"), F.concat(short, probes)).otherwise(probes)))
-        .where(whole | ((length >= pieces) & (at >= 0) & (at + taken <= size)))
         .select(
-            F.xxhash64(
-                "context", F.when(whole, -1).otherwise(length), "p.part", F.slice("units", at + 1, taken)
-            ).alias("segment"),
+            *texts.columns,
+            F.col("p.part").alias("part"),
+            F.when(whole, -1).otherwise(length).alias("length"),
+            F.when(whole, 0).otherwise(begin + F.col("p.shift")).alias("at"),
+            F.when(whole, 0).otherwise(end - begin).alias("taken"),
             ((F.col("p.shorter") == 0) & (F.col("p.shift") == 0)).alias("own"),
-            "line",
-            "edits",
-            F.concat(F.slice("units", F.lit(1), at), F.slice("units", at + taken + 1, size)).alias("rest"),
         )
+        .where((F.col("part") < 0) | ((F.col("length") >= pieces) & (F.col("at") >= 0) & (F.col("at") + F.col("taken") <= size)))
+    )
+
+
+def _text_segments(lines: DataFrame) -> DataFrame:
+    """Segment keys (``segment``, ``own``, ``line``) cut from the ``text`` of every line.
+
+    Words are hashed once for each line, and characters are cut from the text
+    itself, so the many keys of a line cost little more than one.
+    """
+    by_character = _by_character(F.col("context"))
+    words = F.when(~by_character, F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+    at, taken = F.col("at"), F.col("taken")
+    characters = F.when(by_character, F.col("text"))
+    return _parts(lines.withColumns({"words": words, "text": characters})).select(
+        F.xxhash64(
+            "context", "length", "part", F.substring("text", at + 1, taken), F.slice("words", at + 1, taken)
+        ).alias("segment"),
+        "own",
+        "line",
+    )
+
+
+def _segments(texts: DataFrame) -> DataFrame:
+    """Segment keys of every text: ``segment``, ``own``, ``line``, and the ``rest`` of its units.
+
+    ``texts`` has ``line``, ``context`` (what the text shares with others
+    already), ``edits``, ``units`` and the ``sketch`` of the whole line.
+    """
+    at, taken = F.col("at"), F.col("taken")
+    return _parts(texts.withColumn("size", F.size("units"))).select(
+        F.xxhash64("context", "length", "part", F.slice("units", at + 1, taken)).alias("segment"),
+        "own",
+        "line",
+        "edits",
+        "sketch",
+        F.concat(F.slice("units", F.lit(1), at), F.slice("units", at + taken + 1, F.col("size"))).alias("rest"),
     )
 
 
+def _sketch(units: Column) -> Column:
+    """64 bits, each telling whether an odd number of units fall on it.
+
+    An edit changes two of them at most, so lines whose sketches differ in more
+    than twice the edits allowed are not near.
+    """
+    bit = lambda unit: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(unit, F.lit(64)).cast("int"))
+    return F.aggregate(units, F.lit(0).cast("long"), lambda bits, unit: bits.bitwiseXOR(bit(unit)))
+
+
 def _near_leaders(texts: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (``line``, ``other``) of near texts, ``other`` coming first, and lines not compared with all.
 
@@ -178,7 +229,10 @@ def _near_leaders(texts: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
         cut = _segments(active)
         ways = active.select("line", "way").distinct()
         members = saved(
-            cut.groupBy("segment", "line").agg(F.max("own").alias("own")), "segment-members"
+            cut.groupBy("segment", "line").agg(
+                F.max("own").alias("own"), F.max("edits").alias("edits"), F.max("sketch").alias("sketch")
+            ),
+            "segment-members",
         )
         groups = members.groupBy("segment").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own"))
         groups = saved(groups.where("n > 1 AND own").select("segment", "n"), "segment-sizes")
@@ -187,9 +241,15 @@ def _near_leaders(texts: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
         leaders = leaders.join(groups, "segment", "left_semi")
         met = (
             members.join(
-                leaders.select("segment", F.col("line").alias("other"), F.col("own").alias("other_own")), "segment"
+                leaders.select(
+                    "segment",
+                    F.col("line").alias("other"),
+                    F.col("own").alias("other_own"),
+                    F.col("sketch").alias("other_sketch"),
+                ),
+                "segment",
             )
-            .where("other < line AND (own OR other_own)")
+            .where("other < line AND (own OR other_own) AND bit_count(sketch ^ other_sketch) <= 2 * edits")
             .select("line", "other")
             .distinct()
         )
@@ -219,7 +279,7 @@ def _near_leaders(texts: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
         active = saved(
             waiting.join(late, "line", "left_anti")
             .join(ways, "line")
-            .select("line", F.col("segment").alias("context"), "edits", F.col("rest").alias("units"), "way")
+            .select("line", F.col("segment").alias("context"), "edits", "sketch", F.col("rest").alias("units"), "way")
             .distinct(),
             "crowded-lines",
         )
@@ -261,7 +321,8 @@ def near_repeats(texts: DataFrame, crowd: int = 50) -> DataFrame:
     """The ``line`` of all texts that go because a near one stays, as a rule the first.
 
     ``texts`` has ``line``, whose order is that of the texts, ``context`` (the
-    way of comparing), ``edits`` and ``units``, hashes of its characters or words.
+    way of comparing), ``edits``, ``units``, hashes of its characters or words,
+    and their ``sketch``.
     """
     found = None
     while True:
@@ -297,10 +358,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 
     # Half of the key names a line while partners are looked for; lines that share it only meet.
     compared = lines.where(F.length("text") >= min_chars)
-    ways = lambda df, *keep: df.select(*keep, F.explode(_ways(F.col("text"), min_chars)).alias("w")).select(
-        *keep, F.col("w.way").cast("long").alias("context"), "w.edits", "w.units"
-    )
-    keys = _segments(ways(compared.withColumn("line", F.col("key.a")), "line")).select("segment", "own", "line")
+    named = compared.select(F.col("key.a").alias("line"), "text")
+    keys = saved(_text_segments(_with_ways(named, min_chars)), "line-segments")
     shared = saved(
         keys.groupBy("segment")
         .agg(F.min("line").alias("low"), F.max("line").alias("high"), F.max("own").alias("own"))
@@ -324,8 +383,11 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
         .select("key", "text", F.monotonically_increasing_id().alias("line")),
         "candidate-lines",
     )
-    hashed = F.transform("units", lambda unit: F.xxhash64(unit))
-    late = near_repeats(saved(ways(ordered, "line").withColumn("units", hashed), "candidate-units"))
+    units = F.when(_by_character(F.col("context")), F.split("text", "")).otherwise(F.split("text", " "))
+    units = _with_ways(ordered, min_chars).select(
+        "line", "context", "edits", F.transform(units, lambda unit: F.xxhash64(unit)).alias("units")
+    )
+    late = near_repeats(saved(units.withColumn("sketch", _sketch(F.col("units"))), "candidate-units"))
     late = ordered.join(late, "line", "left_semi").select("key", F.lit(True).alias("near"))
     judged = firsts.join(late, "key", "left").where((F.col("n") > 1) | F.col("near"))
     return (
