@@ -79,3 +79,15 @@ def test_cross_validation_rows(planted):
 def test_logistic_fit_must_converge(planted):
     with pytest.raises(TR.NotConvergedError):
         TR.fit_candidate(planted, "logistic_regression", TR.TrainingConfig(logistic_max_iter=2))
+
+
+def test_final_model_is_fitted_beside_the_folds(planted, monkeypatch):
+    from visitlens.operators.sampling import stratified_folds
+
+    calls, fit = [], TR.fit_side_by_side
+    monkeypatch.setattr(TR, "fit_side_by_side", lambda tables, *a, **k: calls.append(len(tables)) or fit(tables, *a, **k))
+    cfg = TR.TrainingConfig(tree_count=2, tree_depth=2)
+    _, model = TR.held_out_scores(stratified_folds(planted), "boosted_trees", cfg, refit=True)
+    assert calls == [5]
+    alone = TR.fit_candidate(planted, "boosted_trees", cfg)
+    assert model.stages[-1].getStatement() == alone.stages[-1].getStatement()
