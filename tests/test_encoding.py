@@ -86,3 +86,13 @@ def test_unfitted_encoder_pipeline_saves_and_loads(spark, tmp_path):
     assert names == ["ExactRobustScaler", "SQLTransformer", "CategoryIndexer", "OneHotEncoder", "VectorAssembler"]
     train = spark.createDataFrame([(1.0, "a"), (2.0, "b")], "n double, c string")
     assert loaded.fit(train).transform(train).count() == 2
+
+
+def test_labels_reach_the_indexer_unchanged(spark):
+    # Made-up labels: empty, with control characters, quotes and marks of patterns.
+    labels = ["", "\x01", "\x01\x02|", "a.b*", "\\E\n", "\u00e9\U0001f600", E.NULL_TOKEN]
+    model = E.indexer_of(labels, "v", "i")
+    assert list(model.labels) == labels
+    df = spark.createDataFrame([(v,) for v in [*labels, "unseen"]], "v string")
+    assert [r.i for r in model.transform(df).collect()] == list(range(len(labels) + 1))
+    assert list(E.indexer_of([""], "v", "i").labels) == [""]
