@@ -63,6 +63,13 @@ def test_bundle_round_trip_scores_the_same(spark, planted):
     bundle.save(spark, path)
     loaded = TR.ModelBundle.load(spark, path)
     assert loaded.card == bundle.card and loaded.card["roc_auc"] == best["mean_auc"]
+    held_out = loaded.held_out
+    assert held_out.select("session_id", "client_id", "target", "fold").exceptAll(
+        folded.select("session_id", "client_id", "target", "fold")
+    ).isEmpty()
+    assert held_out.count() == planted.count()
+    aucs = [exact_auc(held_out.where(F.col("fold") == fold), TR.PROBABILITY) for fold in range(4)]
+    assert sum(aucs) / 4 == pytest.approx(best["mean_auc"])
     before = sorted(map(tuple, TR.predictions(bundle.model, planted).collect()))
     after = sorted(map(tuple, TR.predictions(loaded.model, planted).collect()))
     assert before == after
@@ -91,3 +98,14 @@ def test_final_model_is_fitted_beside_the_folds(planted, monkeypatch):
     assert calls == [5]
     alone = TR.fit_candidate(planted, "boosted_trees", cfg)
     assert model.stages[-1].getStatement() == alone.stages[-1].getStatement()
+
+
+def test_candidates_share_the_encoded_rows_of_a_fold(planted, monkeypatch):
+    from visitlens.operators.sampling import stratified_folds
+
+    fits, fit = [], TR.fit_encoders
+    reads, read = [], TR.encode
+    monkeypatch.setattr(TR, "fit_encoders", lambda train: fits.append(1) or fit(train))
+    monkeypatch.setattr(TR, "encode", lambda train, names, cfg: reads.append(tuple(names)) or read(train, names, cfg))
+    TR.cross_validate(stratified_folds(planted), TR.CANDIDATES, TR.TrainingConfig(tree_count=2, tree_depth=2))
+    assert len(fits) == 4 and reads == [TR.CANDIDATES] * 4
